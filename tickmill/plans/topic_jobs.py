@@ -104,9 +104,9 @@ def classify_messages(envelopes: DataFrame, feeds: dict[str, Feed]) -> DataFrame
         by_topic = (F.when(branch, reason) if by_topic is None
                     else by_topic.when(branch, reason))
     return envelopes.select(
-        "topic", "partition", "offset", "timestamp", by_topic.alias("reason"),
+        "*", by_topic.alias("reason"),
         F.when(parts.isNotNull(), F.size(parts)).cast("int").alias("elements"),
-        text.alias("payload"), "value")
+        text.alias("payload"))
 
 
 def message_quarantine(spark: SparkSession, tables: str) -> DataFrame:
