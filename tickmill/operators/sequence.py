@@ -71,3 +71,20 @@ def running_max_before(df: DataFrame, keys: list[str], order: str, block: Column
     return (rows.join(prior_blocks, [*keys, BLOCK], "left")
             .withColumn(name, F.greatest("_in_blk", "_prior"))
             .drop("_in_blk", "_prior", BLOCK))
+
+
+def running_sum(df: DataFrame, keys: list[str], order: list[str], block: Column, value: str,
+                name: str) -> DataFrame:
+    """Add `name` = sum of `value` over rows up to and including this one, per key, in `order`."""
+    blocked = _with_block(df, block)
+    upto = (Window.partitionBy(*keys, BLOCK).orderBy(*order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = blocked.withColumn("_in_blk", F.sum(value).over(upto))
+    totals = blocked.groupBy(*keys, BLOCK).agg(F.sum(value).alias("_blk_sum"))
+    earlier = (Window.partitionBy(*keys).orderBy(BLOCK)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    prior = totals.select(*keys, BLOCK,
+                          F.coalesce(F.sum("_blk_sum").over(earlier), F.lit(0)).alias("_prior"))
+    return (rows.join(prior, [*keys, BLOCK], "left")
+            .withColumn(name, F.col("_in_blk") + F.col("_prior"))
+            .drop("_in_blk", "_prior", BLOCK))
