@@ -24,7 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BinaryType, DoubleType, IntegerType, LongType, StringType,
+                               StructField, StructType, TimestampType)
 from pyspark.sql.window import Window
 
 from tickmill.feeds import Feed
@@ -34,6 +35,15 @@ from tickmill.operators.ingest import ingest
 from tickmill.operators.sequence import previous_in_order
 from tickmill.sources.topics import MESSAGE_ID
 
+_TYPES = {"string": StringType(), "double": DoubleType(), "int": IntegerType(),
+          "bigint": LongType(), "timestamp": TimestampType(), "binary": BinaryType()}
+
+
+def _schema(ddl: str) -> StructType:
+    """A schema from `name type, ...` text, built without a running session."""
+    fields = [f.strip().split() for f in ddl.split(",")]
+    return StructType([StructField(name, _TYPES[kind]) for name, kind in fields])
+
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
     try:
@@ -85,12 +95,12 @@ def priced_rows(envelopes: DataFrame, feed: Feed) -> DataFrame:
 
 # -- aggregations -----------------------------------------------------------------------------
 
-LATEST_SCHEMA = StructType.fromDDL("coin string, price double, date timestamp")
-BARS_SCHEMA = StructType.fromDDL(
+LATEST_SCHEMA = _schema("coin string, price double, date timestamp")
+BARS_SCHEMA = _schema(
     "coin string, hour timestamp, open double, high double, low double, close double, n bigint")
-DEDUP_SCHEMA = StructType.fromDDL(
+DEDUP_SCHEMA = _schema(
     "topic string, partition int, offset bigint, timestamp timestamp, value binary")
-COUNTS_SCHEMA = StructType.fromDDL(
+COUNTS_SCHEMA = _schema(
     "topic string, window_start timestamp, messages bigint, unreadable bigint, records bigint")
 
 
@@ -135,7 +145,7 @@ def start_message_dedup(envelopes: DataFrame, path: str, checkpoint: str,
             .agg(F.min(F.struct("partition", "offset", "value")).alias("m"))
             .select("topic", "poll", "m.partition", "m.offset", "timestamp", "m.value"))
     log = Changelog(spark, path, ["topic", "timestamp", "poll"],
-                    StructType(DEDUP_SCHEMA.fields + StructType.fromDDL("poll string").fields))
+                    StructType(DEDUP_SCHEMA.fields + _schema("poll string").fields))
     return _start(kept, "message-dedup", checkpoint, log.write_batch, trigger), log
 
 
@@ -235,10 +245,10 @@ class BlockAlerts:
                 .where(~F.col("_marker")).select(*cols))
 
 
-SPIKE_SCHEMA = StructType.fromDDL(
+SPIKE_SCHEMA = _schema(
     "coin string, date timestamp, partition int, offset bigint, pos int, price double, "
     "prev_date timestamp, prev_price double, ratio double")
-GAP_SCHEMA = StructType.fromDDL(
+GAP_SCHEMA = _schema(
     "coin string, gap_start timestamp, gap_end timestamp, minutes double")
 
 
