@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tickmill.feeds import PRICE_FIELD, Feed
 from tickmill.functions.calendar import feed_session
@@ -42,23 +43,52 @@ def selectors_of(feed_name: Column, feeds: dict[str, Feed]) -> Column:
     return out
 
 
-def field_names_of(feed_name: Column, feeds: dict[str, Feed]) -> Column:
+def field_specs_of(feed_name: Column, feeds: dict[str, Feed]) -> Column:
+    """The feed's fields as an array of (field, cleaner) structs, in the feed's field order."""
     out = None
     for feed in feeds.values():
-        arr = F.array(*[F.lit(f.name) for f in feed.fields])
+        arr = F.array(*[F.struct(F.lit(f.name).alias("field"), F.lit(f.cleaner).alias("cleaner"))
+                        for f in feed.fields])
         cond = feed_name == feed.name
         out = F.when(cond, arr) if out is None else out.when(cond, arr)
     return out
 
 
+def explode_fields(parsed: DataFrame, feeds: dict[str, Feed], keep: list[str]) -> DataFrame:
+    """One row per parsed page and field: `keep`, feed, field, cleaner and raw text.
+
+    A single generator over the zipped (field, text) arrays, so every page is parsed once even
+    when several feeds and fields are reported together.
+    """
+    zipped = F.arrays_zip(field_specs_of(F.col("feed"), feeds).alias("spec"),
+                          F.col("texts").alias("text"))
+    return (parsed.select(*keep, "feed", F.explode(zipped).alias("z"))
+            .select(*keep, "feed", F.col("z.spec.field").alias("field"),
+                    F.col("z.spec.cleaner").alias("cleaner"), F.col("z.text").alias("text")))
+
+
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy Python work at least one partition per core.
+
+    Large inputs already arrive in many splits and are left alone (no shuffle of page bodies);
+    a small input stored in a few row groups is spread over the cluster's default parallelism.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def with_field_texts(pages: DataFrame, feeds: dict[str, Feed], html: str = "html") -> DataFrame:
     """Add `feed` and `texts`: raw text of each of the feed's fields, one parse per page.
 
-    `html` is dropped afterwards so that the page bodies travel no further than the parse.
+    The parse runs where the pages are read, and `html` is dropped right after it, so page
+    bodies never travel through a shuffle.
     """
     with_feed = pages.withColumn("feed", feed_of_url(F.col("url"), feeds))
     texts = class_texts(F.col(html), selectors_of(F.col("feed"), feeds))
-    return with_feed.where(F.col("feed").isNotNull()).withColumn("texts", texts).drop(html)
+    return (spread_for_python(with_feed.where(F.col("feed").isNotNull()))
+            .withColumn("texts", texts).drop(html))
 
 
 def field_text(feed: Feed, name: str) -> Column:
@@ -87,12 +117,18 @@ def latest_fetch(pages: DataFrame) -> DataFrame:
             .select(*REQUEST, "f.*", "usable", "attempts"))
 
 
-def usable_pages(pages: DataFrame) -> DataFrame:
-    """The chosen usable page of every request that has one: REQUEST, fetch_id, url, html."""
+def parsed_usable_pages(pages: DataFrame, feeds: dict[str, Feed]) -> DataFrame:
+    """The usable page each request uses, with its field texts: REQUEST, fetch_id, url, feed, texts.
+
+    Every usable fetch is parsed where it is read; the choice (latest `fetched_at`, ties to the
+    highest `fetch_id`) is then made on the small parsed rows, so page bodies are never shuffled.
+    Retried or repeated fetches of a request cost one extra parse each.
+    """
+    fetched = pages.where(usable()).select(*REQUEST, "fetch_id", "url", "fetched_at", "html")
+    parsed = with_field_texts(fetched, feeds)
     rank = F.struct(F.col("fetched_at"), F.col("fetch_id"))
-    return (pages.where(usable())
-            .groupBy(*REQUEST)
-            .agg(F.max_by(F.struct("fetch_id", "url", "html"), rank).alias("p"))
+    return (parsed.groupBy(*REQUEST)
+            .agg(F.max_by(F.struct("fetch_id", "url", "feed", "texts"), rank).alias("p"))
             .select(*REQUEST, "p.*"))
 
 
@@ -110,8 +146,7 @@ def scrape_records(watchlists: DataFrame, pages: DataFrame, feed: Feed,
     feed_pages = pages.join(lists.select("list_id"), "list_id", "left_semi")
     if feed.in_session_hours():
         feed_pages = feed_pages.where(feed_session("poll_ts", feed))
-    chosen = usable_pages(feed_pages)
-    parsed = with_field_texts(chosen, {feed.name: feed})
+    parsed = parsed_usable_pages(feed_pages, {feed.name: feed})
     values = parsed.select(*REQUEST, *cleaned_fields(feed))
     name_key = feed.record_name_key
     valid = F.lit(True)
@@ -125,11 +160,10 @@ def scrape_records(watchlists: DataFrame, pages: DataFrame, feed: Feed,
         name = F.element_at("symbols", F.col("pos") + 1)
     rows = joined.select(*REQUEST, "n_symbols", valid.alias("valid"), name.alias(name_key),
                          *[F.col(n).alias(n) for n in feed.number_fields])
-    complete = (rows.groupBy("list_id", "poll_ts", "n_symbols")
-                .agg(F.count_if("valid").alias("n_valid"))
-                .where(F.col("n_valid") == F.col("n_symbols"))
-                .select("list_id", "poll_ts"))
-    return (rows.join(complete, ["list_id", "poll_ts"], "left_semi")
+    # A poll is one watchlist's positions at one tick, so this window is bounded by list length.
+    poll = Window.partitionBy("list_id", "poll_ts")
+    return (rows.withColumn("n_valid", F.count_if("valid").over(poll))
+            .where(F.col("n_valid") == F.col("n_symbols"))
             .select("list_id", "poll_ts", "pos", name_key, *feed.number_fields))
 
 

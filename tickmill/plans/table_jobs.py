@@ -171,9 +171,11 @@ def backfill_from_crawl(spark: SparkSession, tables: str, root: str) -> DataFram
                             *[F.col(k).alias(feed.column_for(k)) for k in feed.number_fields],
                             F.col("poll_ts").alias("date"))
         typed = conform_to_table(rows, feed, extra=("list_id", "poll_seq", "pos"))
-        ledger = fresh.select(F.lit(source).alias("source"), F.col("list_id").alias("part"),
-                              F.col("poll_seq").alias("seq")).distinct()
-        table.append(typed, segment, ledger, order=("list_id", "poll_seq", "pos"),
+
+        def polls(staged, source=source):
+            return staged.select(F.lit(source).alias("source"), F.col("list_id").alias("part"),
+                                 F.col("poll_seq").alias("seq")).distinct()
+        table.append(typed, segment, polls, order=("list_id", "poll_seq", "pos"),
                      origin=("list_id", "pos"))
         added = table.read_segment_output("origin", segment)
         if added is None:

@@ -183,25 +183,30 @@ class PriceTable:
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(*segs)
 
     # -- writes --------------------------------------------------------------------------------
-    def append(self, rows: DataFrame, segment: str, ledger: DataFrame | None = None,
+    def append(self, rows: DataFrame, segment: str, ledger=None,
                outputs: dict[str, DataFrame] | None = None, order=("partition", "offset", "pos"),
                origin: tuple[str, ...] = ()) -> int:
         """Append typed rows under new serial ids as one atomic, replayable write.
 
         `rows` carries the table columns except `id`, plus the three ordering columns that fix
-        the id order.  A segment that is already committed is skipped (a replayed batch is
-        written at most once); a segment that was written but not committed is rewritten with
-        the same ids, because ids start after the ids of the *other* committed writes.
-        With `origin`, the new ids and those input columns go to the `origin` output.
-        Returns the number of rows written.
+        the id order.  The rows are first staged as Parquet under the table folder, so whatever
+        produced them (parsing, scraping) runs once, however many passes numbering takes.
+        `ledger` is a DataFrame of loaded message identities, or a function building it from the
+        staged rows.  A segment that is already committed is skipped (a replayed batch is written
+        at most once); a segment that was written but not committed is rewritten with the same
+        ids, because ids start after the ids of the *other* committed writes.  With `origin`, the
+        new ids and those input columns go to the `origin` output.  Returns the rows written.
         """
         commits = self.commits()
         if any(c["segment"] == segment for c in commits):
             return 0
         others = [c for c in commits if c["segment"] != segment]
         base = self.max_id(others)
+        stage = f"{self.root}/{self.feed.table}.staging/{segment}"
+        rows.write.mode("overwrite").parquet(stage)
+        staged = self.spark.read.parquet(stage)
         p, o, s = order
-        with_ids = assign_serial_ids(rows, base, p, o, s)
+        with_ids = assign_serial_ids(staged, base, p, o, s)
         cols = ["id", self.feed.name_field, *self.feed.value_columns, "date"]
         path = f"{self.data}/{segment}"
         written = []
@@ -212,7 +217,8 @@ class PriceTable:
             with_ids = self.spark.read.parquet(f"{self.root}/{self.feed.table}.origin/{segment}")
         with_ids.select(*cols).write.mode("overwrite").parquet(path)
         if ledger is not None:
-            ledger.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields]) \
+            loaded = ledger(staged) if callable(ledger) else ledger
+            loaded.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields]) \
                 .write.mode("overwrite").parquet(f"{self.ledger_dir}/{segment}")
             written.append("loaded")
         for name, df in (outputs or {}).items():
