@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 9) if abs(v) < 1e12 else float(f"{v:.12g}")
+        return v
     if isinstance(v, decimal.Decimal):
         return _norm(float(v))
     if isinstance(v, pd.Timestamp):
@@ -48,9 +48,23 @@ def _norm(v):
     return v
 
 
+def _sort_key(x):
+    if isinstance(x, float):
+        return (False, f"{x:.6g}")
+    return (x is None, str(x))
+
+
 def rows_of(records, columns) -> list[tuple]:
     out = [tuple(_norm(r[c]) for c in columns) for r in records]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted(out, key=lambda t: tuple(_sort_key(x) for x in t))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -68,4 +82,4 @@ def duck_rows(con, sql: str, columns) -> list[tuple]:
 def assert_same_rows(actual: list[tuple], expected: list[tuple], label: str = "") -> None:
     assert len(actual) == len(expected), f"{label}: {len(actual)} rows, expected {len(expected)}"
     for a, e in zip(actual, expected):
-        assert a == e, f"{label}: first difference\n  got      {a}\n  expected {e}"
+        assert _same(a, e), f"{label}: first difference\n  got      {a}\n  expected {e}"

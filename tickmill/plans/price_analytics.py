@@ -9,8 +9,7 @@ from pyspark.sql.window import Window
 from tickmill.feeds import feeds_from
 from tickmill.functions.calendar import floor_ntz_to_minutes
 from tickmill.operators.sequence import running_sum
-from tickmill.operators.series import (coin_series, day_block, ewma, log_return,
-                                       with_previous)
+from tickmill.operators.series import coin_series, ewma, hour_block, log_return, with_previous
 from tickmill.plans.table_jobs import as_unified
 from tickmill.session import use_utc
 from tickmill.sources.catalog import TableFolder
@@ -19,8 +18,6 @@ from tickmill.sources.catalog import TableFolder
 SPIKE_RATIO = 1.2
 # Runs of at least this many equal consecutive prices are reported as stale.
 STALE_RUN = 6
-# Trailing window of the rolling volatility, in microseconds (24 hours).
-VOL_WINDOW_MICROS = 24 * 3600 * 1_000_000
 # Movers reported per day.
 TOP_MOVERS = 5
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
@@ -131,19 +128,52 @@ def price_spike_flags(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rolling_volatility(spark: SparkSession, tables: str) -> DataFrame:
-    """Trailing 24-hour sample standard deviation of each coin's log returns, at every return."""
-    r = _returns(spark, tables).select("coin", "date", "ret", day_block().alias("day"))
-    # A 24-hour window reaches back at most into the previous day: give every row to its own
-    # day and the next one, then evaluate each day's own rows over that two-day bucket.
-    doubled = r.select("*", F.explode(F.array(F.col("day"), F.col("day") + 1)).alias("bucket"))
+    """Trailing 24-hour sample standard deviation of each coin's log returns, at every return.
+
+    The window (t - 24h, t] is split by UTC hour: the 23 whole hours before the row's hour come
+    from a small per-(coin, hour) table of counts and sums, the row's own hour from a running
+    window, and the part of the hour 24 hours back from an as-of lookup inside that hour.  No
+    window ever holds more than one hour of one coin.
+    """
+    hour = 3600 * 1_000_000
+    r = _returns(spark, tables)
     t = F.unix_micros(F.col("date").cast("timestamp"))
-    w = (Window.partitionBy("coin", "bucket").orderBy(t)
-         .rangeBetween(-VOL_WINDOW_MICROS + 1, 0))
-    n = F.count("ret").over(w)
-    vol = F.stddev_samp("ret").over(w)
-    return (doubled.select("coin", "date", "day", "bucket", n.alias("n"), vol.alias("vol"))
-            .where(F.col("day") == F.col("bucket"))
-            .select("coin", "date", "n", F.when(F.col("n") >= 2, F.col("vol")).alias("vol")))
+    has = F.col("ret").isNotNull()
+    rows = r.select("coin", "date", t.alias("t"), F.floor(t / hour).alias("hb"),
+                    F.when(has, 1).otherwise(0).alias("x"),
+                    F.coalesce(F.col("ret"), F.lit(0.0)).alias("s"),
+                    F.coalesce(F.col("ret") * F.col("ret"), F.lit(0.0)).alias("q"))
+    sums = [F.sum(c) for c in ("x", "s", "q")]
+    blocks = rows.groupBy("coin", "hb").agg(*[a.alias(f"b{c}") for a, c in zip(sums, "xsq")])
+    # Per coin, one row per hour with rows: the sums of the 23 hours before it.
+    before = Window.partitionBy("coin").orderBy("hb").rangeBetween(-23, -1)
+    full = blocks.select("coin", "hb", *[F.coalesce(F.sum(f"b{c}").over(before), F.lit(0))
+                                         .alias(f"f{c}") for c in "xsq"])
+    upto = (Window.partitionBy("coin", "hb").orderBy("t")
+            .rangeBetween(Window.unboundedPreceding, 0))
+    current = rows.select("coin", "t", "hb", *[F.sum(c).over(upto).alias(f"c{c}") for c in "xsq"])
+    # The hour 24 hours back: its total minus what lies at or before t - 24h.
+    data = rows.select("coin", F.col("hb").alias("kb"), F.col("t").alias("pt"),
+                       F.lit(0).alias("kind"), F.lit(None).cast("long").alias("t"), "x", "s", "q")
+    probes = rows.select("coin", (F.col("hb") - 24).alias("kb"),
+                         (F.col("t") - 24 * hour).alias("pt"), F.lit(1).alias("kind"), "t",
+                         F.lit(0).alias("x"), F.lit(0.0).alias("s"), F.lit(0.0).alias("q"))
+    asof = (Window.partitionBy("coin", "kb").orderBy("pt", "kind")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cum = (data.unionByName(probes)
+           .select("coin", "kb", "kind", "t", *[F.sum(c).over(asof).alias(f"u{c}") for c in "xsq"])
+           .where(F.col("kind") == 1))
+    edge = (cum.join(blocks.withColumnRenamed("hb", "kb"), ["coin", "kb"], "left")
+            .select("coin", "t", *[(F.coalesce(F.col(f"b{c}"), F.lit(0)) - F.col(f"u{c}"))
+                                   .alias(f"e{c}") for c in "xsq"]))
+    joined = (current.join(full, ["coin", "hb"]).join(edge, ["coin", "t"])
+              .join(rows.select("coin", "t", "date"), ["coin", "t"]))
+    n = F.col("cx") + F.col("fx") + F.col("ex")
+    total = F.col("cs") + F.col("fs") + F.col("es")
+    squares = F.col("cq") + F.col("fq") + F.col("eq")
+    var = (squares - total * total / n) / (n - 1)
+    vol = F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
+    return joined.select("coin", "date", n.cast("long").alias("n"), vol.alias("vol"))
 
 
 def gap_fill_grid(spark: SparkSession, tables: str) -> DataFrame:
@@ -231,7 +261,7 @@ def stale_quotes(spark: SparkSession, tables: str) -> DataFrame:
     starts = linked.withColumn(
         "start", F.when(F.col("prev_price").isNull() | (F.col("prev_price") != F.col("price")), 1)
         .otherwise(0))
-    runs = running_sum(starts, ["coin"], ["date"], day_block(), "start", "run")
+    runs = running_sum(starts, ["coin"], ["date"], hour_block(), "start", "run")
     return (runs.groupBy("coin", "run")
             .agg(F.min("date").alias("run_start"), F.max("date").alias("run_end"),
                  F.count(F.lit(1)).alias("length"), F.first("price").alias("price"))

@@ -97,11 +97,12 @@ class PriceTable:
 
     def _commit(self, segment: str, kind: str, rows: int, first_id, last_id, max_id,
                 outputs: list[str] = ()) -> None:
-        seq = max([c["seq"] for c in self.commits()], default=-1) + 1
+        known = self.commits()
+        seq = max([c["seq"] for c in known], default=-1) + 1
         row = [(segment, kind, seq, rows, first_id, last_id, max_id, ",".join(outputs))]
-        (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.commit_dir}/{segment}"))
-        self._commit_cache = None
+        df = self.spark.createDataFrame(row, COMMIT_SCHEMA)
+        df.coalesce(1).write.mode("overwrite").parquet(f"{self.commit_dir}/{segment}")
+        self._commit_cache = known + df.collect()
 
     def is_committed(self, segment: str) -> bool:
         return any(c["segment"] == segment for c in self.commits())
@@ -175,12 +176,23 @@ class PriceTable:
             return None
         return self.spark.read.parquet(f"{self.root}/{self.feed.table}.{name}/{segment}")
 
-    def loaded(self, exclude: str | None = None) -> DataFrame:
-        """Identities of messages loaded by committed writes (other than `exclude`)."""
+    def loaded(self, exclude: str | None = None, ranges: list | None = None) -> DataFrame:
+        """Identities of messages loaded by committed writes (other than `exclude`).
+
+        `ranges` of (source, part, lowest seq, highest seq) restrict the read to those ranges;
+        the filter reaches the Parquet scan, whose statistics skip files outside them.
+        """
         segs = [f"{self.ledger_dir}/{seg}" for seg in self._with_output("loaded", exclude)]
         if not segs:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(*segs)
+        ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(*segs)
+        if ranges is not None:
+            cond = F.lit(False)
+            for source, part, lo, hi in ranges:
+                cond = cond | ((F.col("source") == source) & (F.col("part") == part) &
+                               F.col("seq").between(lo, hi))
+            ledger = ledger.where(cond)
+        return ledger
 
     # -- writes --------------------------------------------------------------------------------
     def append(self, rows: DataFrame, segment: str, ledger=None,
