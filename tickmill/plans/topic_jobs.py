@@ -67,11 +67,8 @@ def _other_feed_keys(feeds: dict[str, Feed], feed: Feed) -> tuple[str, list[str]
     return other.name, [k for k in other.record_keys if k not in feed.record_keys]
 
 
-def _bad_element(feed: Feed):
-    schema = feed.record_schema()
-
-    def check(e):
-        r = parse_record(e, schema)
+def _bad_record(feed: Feed):
+    def check(r):
         bad = r.getField(feed.record_name_key).isNull()
         for key in feed.number_fields:
             v = r.getField(key)
@@ -85,16 +82,25 @@ def classify_messages(envelopes: DataFrame, feeds: dict[str, Feed]) -> DataFrame
 
     Reasons, first that applies: null_value, not_array, empty, wrong_feed (an element carries the
     other feed's name key), bad_element (an element types to a null name or a null or NaN number).
+    The payload is split once, and each element is parsed once per feed, in projections that
+    the reason expressions then read.
     """
-    text = payload_text("value")
-    parts = split_elements(text)
+    split = envelopes.select("*", payload_text("value").alias("payload")) \
+        .withColumn("_parts", split_elements("payload"))
+    parts = F.col("_parts")
+    def parser(schema):
+        return lambda e: parse_record(e, schema)
+
+    parsed = split.select("*", F.transform(parts, lambda e: F.json_object_keys(e)).alias("_keys"),
+                          *[F.transform(parts, parser(f.record_schema())).alias(f"_rec_{f.name}")
+                            for f in feeds.values()])
     by_topic = None
     for feed in feeds.values():
         other_name, _ = _other_feed_keys(feeds, feed)
         other_key = feeds[other_name].record_name_key
-        wrong = F.exists(parts, lambda e: F.coalesce(
-            F.array_contains(F.json_object_keys(e), other_key), F.lit(False)))
-        bad = F.exists(parts, _bad_element(feed))
+        wrong = F.exists("_keys", lambda k: F.coalesce(F.array_contains(k, other_key),
+                                                       F.lit(False)))
+        bad = F.exists(f"_rec_{feed.name}", _bad_record(feed))
         reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
                   .when(parts.isNull(), F.lit("not_array"))
                   .when(F.size(parts) == 0, F.lit("empty"))
@@ -103,10 +109,9 @@ def classify_messages(envelopes: DataFrame, feeds: dict[str, Feed]) -> DataFrame
         branch = F.col("topic") == feed.topic
         by_topic = (F.when(branch, reason) if by_topic is None
                     else by_topic.when(branch, reason))
-    return envelopes.select(
-        "*", by_topic.alias("reason"),
-        F.when(parts.isNotNull(), F.size(parts)).cast("int").alias("elements"),
-        text.alias("payload"))
+    out = parsed.select(*envelopes.columns, "payload", by_topic.alias("reason"),
+                        F.when(parts.isNotNull(), F.size(parts)).cast("int").alias("elements"))
+    return out
 
 
 def message_quarantine(spark: SparkSession, tables: str) -> DataFrame:
@@ -217,3 +222,27 @@ def serial_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 
 __all__ = ["ENVELOPE"]
+
+
+def poll_latency(spark: SparkSession, tables: str, accuracy: int = 10_000) -> DataFrame:
+    """Seconds from each poll's scheduled tick to its message timestamp, per topic and UTC day.
+
+    The tick is the message timestamp floored to the feed's poll interval; late appends stamped
+    hours early fall into their own tick, so this measures how long a poll took to publish.
+    Median and 95th percentile come from a sketch with rank error at most n / accuracy.
+    """
+    use_utc(spark)
+    feeds = feeds_from(spark, tables)
+    out = None
+    for feed in feeds.values():
+        msgs = _messages(spark, tables, feed.topic).select("topic", "timestamp")
+        step = feed.poll_minutes * 60_000_000
+        t = F.unix_micros("timestamp")
+        lag = ((t - F.floor(t / step) * step) / 1e6).alias("lag")
+        part = msgs.select("topic", F.to_date("timestamp").alias("day"), lag)
+        out = part if out is None else out.unionByName(part)
+    q = F.percentile_approx("lag", [0.5, 0.95], accuracy)
+    return (out.groupBy("topic", "day")
+            .agg(F.count(F.lit(1)).alias("messages"), q.alias("q"), F.max("lag").alias("max_s"))
+            .select("topic", "day", "messages", F.col("q")[0].alias("p50_seconds"),
+                    F.col("q")[1].alias("p95_seconds"), F.col("max_s").alias("max_seconds")))
