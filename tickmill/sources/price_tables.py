@@ -1,13 +1,17 @@
 """Append-only price tables with serial ids and writes that are safe to replay.
 
-A table lives in a folder as Parquet *segments*, one per write, plus three small side folders:
+A table lives in a folder as Parquet *segments*, one per write, plus small side folders:
 
-* `<table>.commits/<segment>`: one row per committed write (rows, id range, kind, sequence).
-  A segment is part of the table only once its commit row exists, so a write that crashed
-  half-way is invisible, and a replay of the same write rewrites the same segment.
-* `<table>.loaded/<segment>`: the identities of the messages a write loaded, so that a later
-  batch replay or a restarted stream skips messages already in the table.
-* `<table>.<output>/<segment>`: extra outputs committed together with the rows (a quarantine).
+* `<table>.commits/`: one row per committed write (segment, folder, rows, id range, kind,
+  sequence).  A write is part of the table only once its commit row exists.
+* `<table>.loaded/`: the identities of the messages a write loaded, so that a later batch
+  replay or a restarted stream skips messages already in the table.
+* `<table>.<output>/`: extra outputs committed together with the rows (a quarantine).
+
+Every attempt at a write goes to its own folder `<segment>.<attempt>`, and the commit row names
+the folder that counts.  A write that crashed half-way is never read, and nothing is deleted:
+a replay of the same segment writes a new folder (with the same ids, because ids start after
+the ids of the *other* committed writes) or is skipped when the segment is already committed.
 
 Existing rows can sit in a read-only `base` location (an existing Parquet table).  Ids continue
 after the highest id committed so far; the commit log keeps that number, so no write scans the
@@ -28,6 +32,7 @@ from tickmill.operators.ids import assign_serial_ids
 
 COMMIT_SCHEMA = StructType([
     StructField("segment", StringType()),
+    StructField("folder", StringType()),  # the attempt folder holding the committed files
     StructField("kind", StringType()),  # "base", "append" or "snapshot"
     StructField("seq", LongType()),
     StructField("rows", LongType()),
@@ -53,6 +58,10 @@ def _exists(path: str) -> bool:
     return os.path.exists(local)
 
 
+def _attempt(segment: str) -> str:
+    return f"{segment}.{uuid.uuid4().hex[:12]}"
+
+
 class PriceTable:
     def __init__(self, spark: SparkSession, feed: Feed, root: str, base: str | None = None):
         self.spark = spark
@@ -64,6 +73,9 @@ class PriceTable:
         self.ledger_dir = f"{self.root}/{feed.table}.loaded"
         self._commit_cache: list | None = None
 
+    def _side(self, name: str, folder: str) -> str:
+        return f"{self.root}/{self.feed.table}.{name}/{folder}"
+
     # -- commit log ----------------------------------------------------------------------------
     def commits(self) -> list:
         """Committed writes in commit order (a small table: one row per write).
@@ -85,7 +97,10 @@ class PriceTable:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return []
             raise
-        return sorted(rows, key=lambda r: r["seq"])
+        first = {}
+        for r in sorted(rows, key=lambda r: r["seq"]):
+            first.setdefault(r["segment"], r)
+        return sorted(first.values(), key=lambda r: r["seq"])
 
     def _live(self, commits: list) -> list:
         """Commits whose segments make up the table: the latest snapshot (or base) onwards."""
@@ -95,17 +110,20 @@ class PriceTable:
                 start = i
         return commits[start:]
 
-    def _commit(self, segment: str, kind: str, rows: int, first_id, last_id, max_id,
-                outputs: list[str] = ()) -> None:
+    def _commit(self, segment: str, folder: str, kind: str, rows: int, first_id, last_id,
+                max_id, outputs: list[str] = ()) -> None:
         known = self.commits()
         seq = max([c["seq"] for c in known], default=-1) + 1
-        row = [(segment, kind, seq, rows, first_id, last_id, max_id, ",".join(outputs))]
+        row = [(segment, folder, kind, seq, rows, first_id, last_id, max_id, ",".join(outputs))]
         df = self.spark.createDataFrame(row, COMMIT_SCHEMA)
-        df.coalesce(1).write.mode("overwrite").parquet(f"{self.commit_dir}/{segment}")
+        df.coalesce(1).write.parquet(f"{self.commit_dir}/{folder}")
         self._commit_cache = known + df.collect()
 
+    def _committed(self, segment: str):
+        return next((c for c in self.commits() if c["segment"] == segment), None)
+
     def is_committed(self, segment: str) -> bool:
-        return any(c["segment"] == segment for c in self.commits())
+        return self._committed(segment) is not None
 
     def max_id(self, commits: list | None = None) -> int:
         commits = self.commits() if commits is None else commits
@@ -117,29 +135,26 @@ class PriceTable:
         if self.commits():
             return
         schema = self.feed.table_schema()
+        folder = _attempt(BASE_SEGMENT)
         if self.base is not None:
             stats = (self.spark.read.parquet(self.base)
                      .agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).first())
-            self._commit(BASE_SEGMENT, "base", stats["n"], None, None, stats["m"])
+            self._commit(BASE_SEGMENT, folder, "base", stats["n"], None, None, stats["m"])
         else:
-            (self.spark.createDataFrame([], schema).write.mode("overwrite")
-             .parquet(f"{self.data}/{BASE_SEGMENT}"))
-            self._commit(BASE_SEGMENT, "base", 0, None, None, None)
+            self.spark.createDataFrame([], schema).write.parquet(f"{self.data}/{folder}")
+            self._commit(BASE_SEGMENT, folder, "base", 0, None, None, None)
 
     def read(self) -> DataFrame:
         """The committed rows, with the declared schema."""
         schema = self.feed.table_schema()
-        live = self._live(self.commits())
-        parts = []
-        for c in live:
-            if c["segment"] == BASE_SEGMENT and c["kind"] == "base":
+        frames, paths = [], []
+        for c in self._live(self.commits()):
+            if c["kind"] == "base":
                 if self.base is not None:
-                    parts.append(self.spark.read.parquet(self.base).select(
+                    frames.append(self.spark.read.parquet(self.base).select(
                         *[F.col(f.name).cast(f.dataType) for f in schema.fields]))
             elif c["rows"]:
-                parts.append(f"{self.data}/{c['segment']}")
-        paths = [p for p in parts if isinstance(p, str)]
-        frames = [p for p in parts if not isinstance(p, str)]
+                paths.append(f"{self.data}/{c['folder']}")
         if paths:
             frames.append(self.spark.read.schema(schema).parquet(*paths))
         if not frames:
@@ -155,26 +170,28 @@ class PriceTable:
     def read_segment(self, segment: str) -> DataFrame:
         """Rows one committed write added (empty when it added none)."""
         schema = self.feed.table_schema()
-        if any(c["segment"] == segment and c["rows"] for c in self.commits()):
-            return self.spark.read.schema(schema).parquet(f"{self.data}/{segment}")
+        c = self._committed(segment)
+        if c is not None and c["rows"]:
+            return self.spark.read.schema(schema).parquet(f"{self.data}/{c['folder']}")
         return self.spark.createDataFrame([], schema)
 
     def _with_output(self, name: str, exclude: str | None = None) -> list[str]:
-        return [c["segment"] for c in self.commits()
+        return [c["folder"] for c in self.commits()
                 if c["segment"] != exclude and name in (c["outputs"] or "").split(",")]
 
     def read_output(self, name: str) -> DataFrame | None:
         """Rows of an extra output committed with the table's writes."""
-        segs = [f"{self.root}/{self.feed.table}.{name}/{seg}" for seg in self._with_output(name)]
-        if not segs:
+        folders = [self._side(name, f) for f in self._with_output(name)]
+        if not folders:
             return None
-        return self.spark.read.parquet(*segs)
+        return self.spark.read.parquet(*folders)
 
     def read_segment_output(self, name: str, segment: str) -> DataFrame | None:
         """One committed write's extra output, or None when that write has none."""
-        if segment not in self._with_output(name):
+        c = self._committed(segment)
+        if c is None or name not in (c["outputs"] or "").split(","):
             return None
-        return self.spark.read.parquet(f"{self.root}/{self.feed.table}.{name}/{segment}")
+        return self.spark.read.parquet(self._side(name, c["folder"]))
 
     def loaded(self, exclude: str | None = None, ranges: list | None = None) -> DataFrame:
         """Identities of messages loaded by committed writes (other than `exclude`).
@@ -182,10 +199,10 @@ class PriceTable:
         `ranges` of (source, part, lowest seq, highest seq) restrict the read to those ranges;
         the filter reaches the Parquet scan, whose statistics skip files outside them.
         """
-        segs = [f"{self.ledger_dir}/{seg}" for seg in self._with_output("loaded", exclude)]
-        if not segs:
+        folders = [f"{self.ledger_dir}/{f}" for f in self._with_output("loaded", exclude)]
+        if not folders:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(*segs)
+        ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(*folders)
         if ranges is not None:
             cond = F.lit(False)
             for source, part, lo, hi in ranges:
@@ -205,42 +222,40 @@ class PriceTable:
         produced them (parsing, scraping) runs once, however many passes numbering takes.
         `ledger` is a DataFrame of loaded message identities, or a function building it from the
         staged rows.  A segment that is already committed is skipped (a replayed batch is written
-        at most once); a segment that was written but not committed is rewritten with the same
-        ids, because ids start after the ids of the *other* committed writes.  With `origin`, the
-        new ids and those input columns go to the `origin` output.  Returns the rows written.
+        at most once); otherwise this attempt writes its own folders and commits them.  With
+        `origin`, the new ids and those input columns go to the `origin` output.  Returns the
+        number of rows written.
         """
         commits = self.commits()
         if any(c["segment"] == segment for c in commits):
             return 0
-        others = [c for c in commits if c["segment"] != segment]
-        base = self.max_id(others)
-        stage = f"{self.root}/{self.feed.table}.staging/{segment}"
-        rows.write.mode("overwrite").parquet(stage)
-        staged = self.spark.read.parquet(stage)
+        base = self.max_id([c for c in commits if c["segment"] != segment])
+        folder = _attempt(segment)
+        rows.write.parquet(self._side("staging", folder))
+        staged = self.spark.read.parquet(self._side("staging", folder))
         p, o, s = order
         with_ids = assign_serial_ids(staged, base, p, o, s)
         cols = ["id", self.feed.name_field, *self.feed.value_columns, "date"]
-        path = f"{self.data}/{segment}"
         written = []
         if origin:
-            with_ids.select(*cols, *origin).write.mode("overwrite").parquet(
-                f"{self.root}/{self.feed.table}.origin/{segment}")
+            with_ids.select(*cols, *origin).write.parquet(self._side("origin", folder))
             written.append("origin")
-            with_ids = self.spark.read.parquet(f"{self.root}/{self.feed.table}.origin/{segment}")
-        with_ids.select(*cols).write.mode("overwrite").parquet(path)
+            with_ids = self.spark.read.parquet(self._side("origin", folder))
+        path = f"{self.data}/{folder}"
+        with_ids.select(*cols).write.parquet(path)
         if ledger is not None:
             loaded = ledger(staged) if callable(ledger) else ledger
             loaded.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields]) \
-                .write.mode("overwrite").parquet(f"{self.ledger_dir}/{segment}")
+                .write.parquet(f"{self.ledger_dir}/{folder}")
             written.append("loaded")
         for name, df in (outputs or {}).items():
-            df.write.mode("overwrite").parquet(f"{self.root}/{self.feed.table}.{name}/{segment}")
+            df.write.parquet(self._side(name, folder))
             written.append(name)
         stats = (self.spark.read.parquet(path)
                  .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lo"),
                       F.max("id").alias("hi")).first())
         n = int(stats["n"])
-        self._commit(segment, "append", n, stats["lo"], stats["hi"],
+        self._commit(segment, folder, "append", n, stats["lo"], stats["hi"],
                      max(base, stats["hi"] or 0) if (n or base) else None, written)
         return n
 
@@ -250,14 +265,16 @@ class PriceTable:
         Earlier segments stay on disk but are no longer part of the table.
         """
         segment = f"snapshot-{uuid.uuid4().hex[:12]}"
+        folder = _attempt(segment)
         cols = ["id", self.feed.name_field, *self.feed.value_columns, "date"]
-        path = f"{self.data}/{segment}"
-        rows.select(*cols).write.mode("overwrite").parquet(path)
+        path = f"{self.data}/{folder}"
+        rows.select(*cols).write.parquet(path)
         stats = (self.spark.read.parquet(path)
                  .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lo"),
                       F.max("id").alias("hi")).first())
         keep_max = max(self.max_id(), stats["hi"] or 0)
-        self._commit(segment, "snapshot", int(stats["n"]), stats["lo"], stats["hi"], keep_max)
+        self._commit(segment, folder, "snapshot", int(stats["n"]), stats["lo"], stats["hi"],
+                     keep_max)
         return segment
 
 

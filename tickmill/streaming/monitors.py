@@ -60,7 +60,9 @@ class Changelog:
         self.spark, self.path, self.keys, self.schema = spark, path.rstrip("/"), keys, schema
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        # Appending never deletes; a replayed batch adds the same versions again, which the
+        # read treats as one.
+        batch.write.mode("append").parquet(f"{self.path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         cols = [f.name for f in self.schema.fields]
@@ -203,13 +205,14 @@ class BlockAlerts:
             touched_days = new.select(key, "_day").distinct()
             earlier = seen.join(touched_days, [key, "_day"], "left_semi").select(*self.identity)
             new = new.join(earlier, self.identity, "left_anti")
-        new.write.mode("overwrite").partitionBy("_day").parquet(f"{self.rows_path}/batch={batch_id}")
-        fresh = self.spark.read.parquet(f"{self.rows_path}/batch={batch_id}").drop("batch") \
-            if _path_exists(self.spark, f"{self.rows_path}/batch={batch_id}") else None
+        new.write.mode("append").partitionBy("_day").parquet(f"{self.rows_path}/batch={batch_id}")
+        fresh = (self.spark.read.parquet(f"{self.rows_path}/batch={batch_id}").drop("batch")
+                 .dropDuplicates(self.identity)
+                 if _path_exists(self.spark, f"{self.rows_path}/batch={batch_id}") else None)
         if fresh is None:
             return
         touched = fresh.select(key, "_day").distinct()
-        touched.write.mode("overwrite").parquet(f"{self.blocks_path}/batch={batch_id}")
+        touched.write.mode("append").parquet(f"{self.blocks_path}/batch={batch_id}")
         # All non-empty blocks (one small row per coin and day), linked to their neighbours.
         blocks = self.spark.read.parquet(self.blocks_path).where(F.col("batch") <= batch_id) \
             .select(key, "_day").distinct()
@@ -225,7 +228,8 @@ class BlockAlerts:
                                         .select(key, F.col("_prev_day").alias("_day")))
                   .distinct())
         stored = (self.spark.read.parquet(self.rows_path).where(F.col("batch") <= batch_id)
-                  .drop("batch").join(needed, [key, "_day"], "left_semi"))
+                  .drop("batch").join(needed, [key, "_day"], "left_semi")
+                  .dropDuplicates(self.identity))
         with_prev = previous_in_order(stored, [key], self.order, F.col("_day"), self.carry)
         found = self.alerts(with_prev.join(recompute, [key, "_day"], "left_semi"))
         cols = [f.name for f in self.schema.fields]
@@ -233,7 +237,7 @@ class BlockAlerts:
         version = (found.select(key, "_day", *[c for c in cols if c != key])
                    .withColumn("_marker", F.lit(False))
                    .unionByName(markers, allowMissingColumns=True))
-        version.write.mode("overwrite").parquet(f"{self.alerts_path}/batch={batch_id}")
+        version.write.mode("append").parquet(f"{self.alerts_path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         cols = [f.name for f in self.schema.fields]
@@ -242,7 +246,7 @@ class BlockAlerts:
         versions = self.spark.read.parquet(self.alerts_path)
         newest = versions.groupBy(self.key, "_day").agg(F.max("batch").alias("batch"))
         return (versions.join(newest, [self.key, "_day", "batch"], "left_semi")
-                .where(~F.col("_marker")).select(*cols))
+                .where(~F.col("_marker")).select(*cols).distinct())
 
 
 SPIKE_SCHEMA = _schema(
