@@ -52,6 +52,8 @@ def fetch_pages(requests: DataFrame, fetcher: Fetcher = http_fetch,
     """Requests with a live fetch of their `url`: + http_status, html, error, fetched_at.
 
     `partitions` sets how many fetch tasks run at once (default: the cluster's parallelism).
+    A fetch is not repeatable, so write the result out (a crawl archive) before using it more
+    than once; a lost executor would otherwise fetch its pages again.
     """
     n = partitions or requests.sparkSession.sparkContext.defaultParallelism
     schema = (requests.schema.simpleString()[len("struct<"):-1] +
