@@ -265,3 +265,20 @@ def test_stream_message_dedup(spark, tables, messages, export):
 
 
 __all__ = ["dt"]
+
+
+def test_quarantine_stream_splits_every_coin_message(spark, tables, messages):
+    from tickmill.plans import topic_jobs
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    quarantined = table_jobs.coin_stream_with_quarantine(spark, tables, root=root)
+    expected = topic_jobs.message_quarantine(spark, tables).where(F.col("topic") == "coin_quotes")
+    assert_same_rows(spark_rows(quarantined), spark_rows(expected), "quarantine table")
+    bad = {(r["partition"], r["offset"]) for r in expected.collect()}
+    good = messages[messages["topic"] == "coin_quotes"]
+    good = good[[(p, o) not in bad for p, o in zip(good["partition"], good["offset"])]]
+    want = ingest_rows(good, "coin_quotes", "coin_name", ["current_price"])
+    table = table_jobs.price_tables(spark, tables, root)["coin"]
+    base_max = spark.read.parquet(f"{tables}/coin_records.parquet").agg(F.max("id")).first()[0]
+    new = table.read().where(F.col("id") > base_max)
+    assert new.count() == len(want)
+    assert new.where(F.col("coin").isNull() | F.col("price").isNull()).count() == 0
