@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import os
 import tempfile
@@ -264,8 +263,6 @@ def test_stream_message_dedup(spark, tables, messages, export):
     assert_same_rows(spark_rows(got.select(*cols)), expected, "message dedup")
 
 
-__all__ = ["dt"]
-
 
 def test_quarantine_stream_splits_every_coin_message(spark, tables, messages):
     from tickmill.plans import topic_jobs

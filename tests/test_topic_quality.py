@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import math
 
-import numpy as np
 import pandas as pd
 import pytest
 from brute import _record, f32, ingest_rows
@@ -210,8 +209,6 @@ def test_watchlist_audit(spark, data_root, folder):
     assert_same_rows(spark_rows(got), rows_of(want, got.columns), "audit")
 
 
-__all__ = ["np"]
-
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_poll_latency(spark, data_root, folder):

@@ -18,7 +18,7 @@ from tickmill.operators.ingest import ingest
 from tickmill.operators.sequence import next_in_order, running_max_before
 from tickmill.session import use_utc
 from tickmill.sources.catalog import TableFolder
-from tickmill.sources.topics import ENVELOPE, ENVELOPE_COLUMNS, read_topic_export
+from tickmill.sources.topics import ENVELOPE_COLUMNS, read_topic_export
 
 # A message is late when its timestamp is this far before an earlier offset's timestamp.
 LATE_AFTER_SECONDS = 600
@@ -221,8 +221,6 @@ def serial_ids(spark: SparkSession, tables: str) -> DataFrame:
     return assign_serial_ids(rows, base).select("partition", "offset", "pos", "id")
 
 
-__all__ = ["ENVELOPE"]
-
 
 def poll_latency(spark: SparkSession, tables: str, accuracy: int = 10_000) -> DataFrame:
     """Seconds from each poll's scheduled tick to its message timestamp, per topic and UTC day.

@@ -16,7 +16,6 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Ship this module's code to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -68,6 +67,3 @@ def fetch_pages(requests: DataFrame, fetcher: Fetcher = http_fetch,
                 html=[r[1] for r in results], error=[r[2] for r in results],
                 fetched_at=pd.Timestamp(now))
     return requests.repartition(n).mapInPandas(fetch_all, schema)
-
-
-__all__ = ["F"]
