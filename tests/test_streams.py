@@ -279,3 +279,22 @@ def test_quarantine_stream_splits_every_coin_message(spark, tables, messages):
     new = table.read().where(F.col("id") > base_max)
     assert new.count() == len(want)
     assert new.where(F.col("coin").isNull() | F.col("price").isNull()).count() == 0
+
+
+def test_compaction_keeps_rows_and_ids(spark, tables, export):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = _staged_runs(lambda topic: table_jobs.stream_feed_to_table(
+        spark, tables, "coin", root=root, topic_path=topic, max_files_per_trigger=1), export)
+    before = spark_rows(table.read())
+    appended = [c for c in table.commits() if c["kind"] == "append" and c["rows"]]
+    assert len(appended) >= 2
+    assert table.compact() is not None
+    assert spark_rows(table.read()) == before
+    reopened = table_jobs.price_tables(spark, tables, root)["coin"]
+    assert spark_rows(reopened.read()) == before
+    assert reopened.compact() is None
+    # The ledger still knows every coin message after compaction: a backfill adds no coin rows
+    # (the stock topic was never streamed here, so its rows are loaded now).
+    added = table_jobs.backfill_from_topic(spark, tables, root)
+    assert added.where(F.col("feed") == "coin").count() == 0
+    assert added.where(F.col("feed") == "stock").count() > 0

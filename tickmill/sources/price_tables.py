@@ -40,6 +40,7 @@ COMMIT_SCHEMA = StructType([
     StructField("last_id", LongType()),
     StructField("max_id", LongType()),  # highest id in the table once this write is in
     StructField("outputs", StringType()),  # side outputs written, comma-separated
+    StructField("replaces", StringType()),  # segments a compaction rewrote, comma-separated
 ])
 # Identity of a loaded message: topic (or another source name), partition, offset.
 LEDGER_SCHEMA = StructType([
@@ -103,18 +104,22 @@ class PriceTable:
         return sorted(first.values(), key=lambda r: r["seq"])
 
     def _live(self, commits: list) -> list:
-        """Commits whose segments make up the table: the latest snapshot (or base) onwards."""
+        """Commits whose files make up the table: the latest snapshot (or base) onwards, less
+        the segments a later compaction rewrote."""
         start = 0
         for i, c in enumerate(commits):
             if c["kind"] == "snapshot":
                 start = i
-        return commits[start:]
+        live = commits[start:]
+        replaced = {seg for c in live for seg in (c["replaces"] or "").split(",") if seg}
+        return [c for c in live if c["segment"] not in replaced]
 
     def _commit(self, segment: str, folder: str, kind: str, rows: int, first_id, last_id,
-                max_id, outputs: list[str] = ()) -> None:
+                max_id, outputs: list[str] = (), replaces: list[str] = ()) -> None:
         known = self.commits()
         seq = max([c["seq"] for c in known], default=-1) + 1
-        row = [(segment, folder, kind, seq, rows, first_id, last_id, max_id, ",".join(outputs))]
+        row = [(segment, folder, kind, seq, rows, first_id, last_id, max_id, ",".join(outputs),
+                ",".join(replaces))]
         df = self.spark.createDataFrame(row, COMMIT_SCHEMA)
         df.coalesce(1).write.parquet(f"{self.commit_dir}/{folder}")
         self._commit_cache = known + df.collect()
@@ -259,6 +264,40 @@ class PriceTable:
                      max(base, stats["hi"] or 0) if (n or base) else None, written)
         return n
 
+    def compact(self, max_segments: int = 256, files: int | None = None) -> str | None:
+        """Rewrite up to `max_segments` of the oldest live append segments as one segment.
+
+        Streams leave one small folder per micro-batch; compaction keeps reads from listing and
+        opening thousands of them.  Rows and ids are unchanged, the ledger is untouched, and the
+        old folders stay on disk but are no longer read.  Returns the new segment, or None when
+        fewer than two segments qualify.
+        """
+        live = [c for c in self._live(self.commits()) if c["kind"] in ("append", "compact")
+                and c["rows"]]
+        chosen = live[:max_segments]
+        if len(chosen) < 2:
+            return None
+        schema = self.feed.table_schema()
+        rows = self.spark.read.schema(schema).parquet(
+            *[f"{self.data}/{c['folder']}" for c in chosen])
+        if files:
+            rows = rows.repartition(files)
+        segment = f"compact-{uuid.uuid4().hex[:12]}"
+        folder = _attempt(segment)
+        path = f"{self.data}/{folder}"
+        rows.write.parquet(path)
+        stats = (self.spark.read.parquet(path)
+                 .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lo"),
+                      F.max("id").alias("hi")).first())
+        if int(stats["n"]) != sum(c["rows"] for c in chosen):
+            raise RuntimeError(f"compaction of {len(chosen)} segments lost rows; not committed")
+        replaced = [c["segment"] for c in chosen]
+        for c in chosen:
+            replaced += [seg for seg in (c["replaces"] or "").split(",") if seg]
+        self._commit(segment, folder, "compact", int(stats["n"]), stats["lo"], stats["hi"],
+                     self.max_id(), replaces=replaced)
+        return segment
+
     def replace(self, rows: DataFrame) -> str:
         """Replace the table's contents with `rows` (ids kept) as one committed snapshot.
 

@@ -70,10 +70,20 @@ def _is_dir(path: str) -> bool:
     return "://" not in local and os.path.isdir(local)
 
 
-def kafka_options(bootstrap_servers: str, topic: str, **extra: str) -> dict[str, str]:
-    """Options that read one topic from its earliest retained offset."""
-    return {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic,
+def kafka_options(bootstrap_servers: str, topic: str, max_offsets_per_trigger: int | None = None,
+                  min_partitions: int | None = None, **extra: str) -> dict[str, str]:
+    """Options that read one topic from its earliest retained offset.
+
+    `max_offsets_per_trigger` bounds a micro-batch (the first batch would otherwise be the whole
+    backlog); `min_partitions` splits a few busy topic partitions over more tasks.
+    """
+    opts = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic,
             "startingOffsets": "earliest", **extra}
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
+    return opts
 
 
 def read_kafka(spark: SparkSession, options: dict[str, str]) -> DataFrame:
