@@ -4,16 +4,18 @@ counts, price-spike alerts and quote-gap alerts.
 Two shapes of stateful job are used:
 
 * **Aggregations** (latest price, hourly bars, message de-duplication, counts) are streaming
-  `groupBy` aggregations in update mode.  Each micro-batch's changed groups are written by
-  `foreachBatch` to `<path>/batch=<id>`, overwriting that folder, so a replayed batch writes the
-  same files again.  The current result is the newest version of every key (`Changelog.read`).
+  `groupBy` aggregations in update mode.  Each micro-batch's changed groups are appended by
+  `foreachBatch` to `<path>/batch=<id>`; a replayed batch appends the same versions again, and
+  nothing is ever deleted.  The current result is the newest version of every key
+  (`Changelog.read`).
   No watermark is set: a late message still updates its group, as the results require.
 * **Order-dependent alerts** (spikes, gaps) compare each row with the previous row of its coin in
   message time, and a late message can change that predecessor.  Each batch stores its new rows
   partitioned by day, then recomputes the alerts of the (coin, day) blocks it touched, and of
   the next non-empty block of each, from the stored rows of those blocks and their predecessors.
   The result per block is replaced as a whole (`batch=<id>` versions again), so the work per
-  batch follows the batch, not the history.
+  batch follows the batch, not the history.  Inside the loaded days the walk runs in hour
+  blocks, so one busy coin's day is still spread over many tasks.
 
 Exported copies of a message (same topic, partition and offset) are dropped with streaming
 de-duplication on the message identity.
@@ -230,7 +232,8 @@ class BlockAlerts:
         stored = (self.spark.read.parquet(self.rows_path).where(F.col("batch") <= batch_id)
                   .drop("batch").join(needed, [key, "_day"], "left_semi")
                   .dropDuplicates(self.identity))
-        with_prev = previous_in_order(stored, [key], self.order, F.col("_day"), self.carry)
+        hour = F.floor(F.unix_seconds(F.col(self.order[0]).cast("timestamp")) / 3600)
+        with_prev = previous_in_order(stored, [key], self.order, hour, self.carry)
         found = self.alerts(with_prev.join(recompute, [key, "_day"], "left_semi"))
         cols = [f.name for f in self.schema.fields]
         markers = recompute.select(key, "_day", F.lit(True).alias("_marker"))
