@@ -13,7 +13,7 @@ from tickmill.functions.html_text import class_text, first_class_texts
 from tickmill.functions.numbers import (currency_to_number, float_price_to_decimal,
                                         plain_number, strip_text)
 
-# Text, currency cleaner result, plain cleaner result.
+# Made-up price texts for the test: text, currency cleaner result, plain cleaner result.
 NUMBER_TEXTS = [
     ("$22,470.52", 22470.52, None),
     ("154.82", 154.82, 154.82),
@@ -64,7 +64,7 @@ def test_nan_and_overflow_prices_are_null(spark):
     assert [r["d"] for r in rows] == [None, None, None]
 
 
-# Selector, page, expected text.
+# Made-up page fragments for the test: selector, page, expected text.
 HTML_CASES = [
     ("p", '<div class="x p"><b>$1</b>,200</div>', "$1,200"),
     ("p", '<i class="p">1</i><i class="p">2</i>', "1"),

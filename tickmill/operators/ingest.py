@@ -54,7 +54,7 @@ def ingest(envelopes: DataFrame, feed: Feed,
 
 
 def conform_to_table(rows: DataFrame, feed: Feed, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Apply the table contract: decimal prices from their shortest float text, UTC ntz dates.
+    """Apply the declared table schema: decimal prices from their shortest float text, UTC dates.
 
     `date` is required by the table; a row without one fails the write instead of being stored.
     """
