@@ -8,7 +8,10 @@ a work folder, a fresh one is made under the session's shared checkpoint folder,
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -42,6 +45,25 @@ def price_tables(spark: SparkSession, tables: str, root: str,
             for name, feed in feeds.items()}
 
 
+def for_each_feed(spark: SparkSession, feeds: dict[str, Feed],
+                  work: Callable[[str, Feed], DataFrame | None]) -> DataFrame | None:
+    """Run `work(name, feed)` for every feed at once and union the frames it returns.
+
+    Each feed writes its own table, so the feeds' Spark jobs can share the executors instead of
+    one feed's small staging, numbering and commit jobs waiting behind the other's.  The first
+    failure is raised once every feed has stopped.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(feeds), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), name, feed)
+                   for name, feed in feeds.items()]
+        parts = [f.result() for f in futures]
+    out = None
+    for part in parts:
+        if part is not None:
+            out = part if out is None else out.unionByName(part)
+    return out
+
+
 def as_unified(df: DataFrame, feed: Feed) -> DataFrame:
     """A feed's table rows in the shared quote layout: feed, id, name, price, previous_close, date."""
     prev = (F.col("previous_close") if "previous_close" in feed.value_columns
@@ -127,14 +149,13 @@ def backfill_from_topic(spark: SparkSession, tables: str, root: str,
     messages = read_topic_export(spark, topic_path or TableFolder(spark, tables).path(
         "topic_messages"), distinct=False)
     segment = f"backfill-{uuid.uuid4().hex[:12]}"
-    out = None
-    for name, feed in feeds.items():
+
+    def load(name: str, feed: Feed) -> DataFrame:
         table = targets[name]
         table.ensure()
         load_messages(table, messages.where(F.col("topic") == feed.topic), segment)
-        part = as_unified(table.read_segment(segment), feed)
-        out = part if out is None else out.unionByName(part)
-    return out
+        return as_unified(table.read_segment(segment), feed)
+    return for_each_feed(spark, feeds, load)
 
 
 def topic_backfill_to_tables(spark: SparkSession, tables: str) -> DataFrame:
@@ -156,8 +177,8 @@ def backfill_from_crawl(spark: SparkSession, tables: str, root: str) -> DataFram
     feeds = feeds_from(spark, tables)
     targets = price_tables(spark, tables, root, feeds)
     segment = f"crawl-{uuid.uuid4().hex[:12]}"
-    out = None
-    for name, feed in feeds.items():
+
+    def load(name: str, feed: Feed) -> DataFrame | None:
         table = targets[name]
         table.ensure()
         records = scrape_records(folder.read("watchlists"), folder.read("quote_pages"), feed, feeds)
@@ -172,21 +193,20 @@ def backfill_from_crawl(spark: SparkSession, tables: str, root: str) -> DataFram
                             F.col("poll_ts").alias("date"))
         typed = conform_to_table(rows, feed, extra=("list_id", "poll_seq", "pos"))
 
-        def polls(staged, source=source):
+        def polls(staged):
             return staged.select(F.lit(source).alias("source"), F.col("list_id").alias("part"),
                                  F.col("poll_seq").alias("seq")).distinct()
         table.append(typed, segment, polls, order=("list_id", "poll_seq", "pos"),
                      origin=("list_id", "pos"))
         added = table.read_segment_output("origin", segment)
         if added is None:
-            continue
+            return None
         prev = (F.col("previous_close") if "previous_close" in feed.value_columns
                 else F.lit(None).cast("decimal(31,16)"))
-        part = added.select(F.lit(feed.name).alias("feed"), "list_id", F.col("pos").cast("int"),
+        return added.select(F.lit(feed.name).alias("feed"), "list_id", F.col("pos").cast("int"),
                             "id", F.col(feed.name_field).alias("name"), "price",
                             prev.alias("previous_close"), "date")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return for_each_feed(spark, feeds, load)
 
 
 def crawl_backfill_to_tables(spark: SparkSession, tables: str) -> DataFrame:
