@@ -286,10 +286,14 @@ def test_compaction_keeps_rows_and_ids(spark, tables, export):
     table = _staged_runs(lambda topic: table_jobs.stream_feed_to_table(
         spark, tables, "coin", root=root, topic_path=topic, max_files_per_trigger=1), export)
     before = spark_rows(table.read())
+    ledger_before = spark_rows(table.loaded())
     appended = [c for c in table.commits() if c["kind"] == "append" and c["rows"]]
     assert len(appended) >= 2
     assert table.compact() is not None
     assert spark_rows(table.read()) == before
+    # The batch ledgers are now one folder holding the same message identities.
+    assert len(table._ledger_entries()) == 1
+    assert spark_rows(table.loaded()) == ledger_before
     reopened = table_jobs.price_tables(spark, tables, root)["coin"]
     assert spark_rows(reopened.read()) == before
     assert reopened.compact() is None
@@ -298,3 +302,29 @@ def test_compaction_keeps_rows_and_ids(spark, tables, export):
     added = table_jobs.backfill_from_topic(spark, tables, root)
     assert added.where(F.col("feed") == "coin").count() == 0
     assert added.where(F.col("feed") == "stock").count() > 0
+
+
+def test_stream_compacts_batches_and_resumes(spark, tables, export):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed = feeds_from(spark, tables)["coin"]
+
+    def run(topic):
+        table = PriceTable(spark, feed, root, base=f"{tables}/coin_records.parquet")
+        query = start_table_stream(
+            stream_topic_export(spark, topic, "coin_quotes", max_files_per_trigger=1), table,
+            "coin-stream", f"{root}/coin.checkpoint", {"availableNow": True}, compact_every=2)
+        await_all(spark, [query])
+        return table
+    table = _staged_runs(run, export)
+    assert any(c["kind"] == "compact" for c in table.commits())
+    assert table.live_appends() < 2
+    result = table.read()
+    base = spark.read.parquet(f"{tables}/coin_records.parquet")
+    base_max = base.agg(F.max("id")).first()[0]
+    want = ingest_rows(export.to_pandas(), "coin_quotes", "coin_name", ["current_price"])
+    new = result.where(F.col("id") > base_max)
+    assert new.count() == len(want)
+    assert new.select("id").distinct().count() == len(want)
+    # Every coin message is in the ledger once, so a batch backfill adds no coin rows.
+    added = table_jobs.backfill_from_topic(spark, tables, root)
+    assert added.where(F.col("feed") == "coin").count() == 0

@@ -198,13 +198,23 @@ class PriceTable:
             return None
         return self.spark.read.parquet(self._side(name, c["folder"]))
 
+    def _ledger_entries(self, exclude: str | None = None) -> list[tuple[str, str]]:
+        """(segment, ledger folder) of committed writes, less the segments a compaction folded
+        into its own ledger."""
+        commits = self.commits()
+        folded = {seg for c in commits if "loaded" in (c["outputs"] or "").split(",")
+                  for seg in (c["replaces"] or "").split(",") if seg}
+        return [(c["segment"], f"{self.ledger_dir}/{c['folder']}") for c in commits
+                if c["segment"] != exclude and c["segment"] not in folded
+                and "loaded" in (c["outputs"] or "").split(",")]
+
     def loaded(self, exclude: str | None = None, ranges: list | None = None) -> DataFrame:
         """Identities of messages loaded by committed writes (other than `exclude`).
 
         `ranges` of (source, part, lowest seq, highest seq) restrict the read to those ranges;
         the filter reaches the Parquet scan, whose statistics skip files outside them.
         """
-        folders = [f"{self.ledger_dir}/{f}" for f in self._with_output("loaded", exclude)]
+        folders = [folder for _, folder in self._ledger_entries(exclude)]
         if not folders:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(*folders)
@@ -216,6 +226,10 @@ class PriceTable:
             ledger = ledger.where(cond)
         return ledger
 
+    def live_appends(self) -> int:
+        """Live segments written by appends (not yet compacted)."""
+        return sum(1 for c in self._live(self.commits()) if c["kind"] == "append")
+
     # -- writes --------------------------------------------------------------------------------
     def append(self, rows: DataFrame, segment: str, ledger=None,
                outputs: dict[str, DataFrame] | None = None, order=("partition", "offset", "pos"),
@@ -264,22 +278,26 @@ class PriceTable:
                      max(base, stats["hi"] or 0) if (n or base) else None, written)
         return n
 
-    def compact(self, max_segments: int = 256, files: int | None = None) -> str | None:
-        """Rewrite up to `max_segments` of the oldest live append segments as one segment.
+    def compact(self, max_segments: int = 256, files: int | None = None,
+                kinds: tuple[str, ...] = ("append", "compact")) -> str | None:
+        """Rewrite up to `max_segments` of the oldest live segments of `kinds` as one segment.
 
-        Streams leave one small folder per micro-batch; compaction keeps reads from listing and
-        opening thousands of them.  Rows and ids are unchanged, the ledger is untouched, and the
-        old folders stay on disk but are no longer read.  Returns the new segment, or None when
+        Streams leave one small folder per micro-batch, for rows and for the ledger of loaded
+        messages; compaction keeps reads and the per-batch ledger lookup from listing and
+        opening thousands of them.  Rows and ids are unchanged; the ledgers of the rewritten
+        segments are merged into one ledger sorted by (source, part, seq), so range lookups skip
+        most of its files.  Side outputs (quarantine, origin) stay where they are.  The old
+        folders stay on disk but are no longer read.  Returns the new segment, or None when
         fewer than two segments qualify.
         """
-        live = [c for c in self._live(self.commits()) if c["kind"] in ("append", "compact")
-                and c["rows"]]
+        live = [c for c in self._live(self.commits()) if c["kind"] in kinds]
         chosen = live[:max_segments]
         if len(chosen) < 2:
             return None
         schema = self.feed.table_schema()
-        rows = self.spark.read.schema(schema).parquet(
-            *[f"{self.data}/{c['folder']}" for c in chosen])
+        with_rows = [f"{self.data}/{c['folder']}" for c in chosen if c["rows"]]
+        rows = (self.spark.read.schema(schema).parquet(*with_rows) if with_rows
+                else self.spark.createDataFrame([], schema))
         if files:
             rows = rows.repartition(files)
         segment = f"compact-{uuid.uuid4().hex[:12]}"
@@ -289,13 +307,21 @@ class PriceTable:
         stats = (self.spark.read.parquet(path)
                  .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lo"),
                       F.max("id").alias("hi")).first())
-        if int(stats["n"]) != sum(c["rows"] for c in chosen):
+        if int(stats["n"]) != sum(c["rows"] or 0 for c in chosen):
             raise RuntimeError(f"compaction of {len(chosen)} segments lost rows; not committed")
         replaced = [c["segment"] for c in chosen]
         for c in chosen:
             replaced += [seg for seg in (c["replaces"] or "").split(",") if seg]
+        # Every ledger still read on its own whose segment this write replaces moves into it.
+        ledgers = [folder for seg, folder in self._ledger_entries() if seg in set(replaced)]
+        outputs = []
+        if ledgers:
+            (self.spark.read.schema(LEDGER_SCHEMA).parquet(*ledgers)
+             .orderBy("source", "part", "seq")
+             .write.parquet(f"{self.ledger_dir}/{folder}"))
+            outputs.append("loaded")
         self._commit(segment, folder, "compact", int(stats["n"]), stats["lo"], stats["hi"],
-                     self.max_id(), replaces=replaced)
+                     self.max_id(), outputs, replaces=replaced)
         return segment
 
     def replace(self, rows: DataFrame) -> str:
