@@ -11,7 +11,7 @@ from tickmill.functions.calendar import floor_ntz_to_minutes
 from tickmill.operators.sequence import running_sum
 from tickmill.operators.series import coin_series, ewma, hour_block, log_return, with_previous
 from tickmill.plans.table_jobs import as_unified
-from tickmill.session import use_utc
+from tickmill.session import shared_dir, use_utc
 from tickmill.sources.catalog import TableFolder
 
 # A price jump beyond this ratio (or below its inverse) is flagged as a spike.
@@ -133,16 +133,19 @@ def rolling_volatility(spark: SparkSession, tables: str) -> DataFrame:
     The window (t - 24h, t] is split by UTC hour: the 23 whole hours before the row's hour come
     from a small per-(coin, hour) table of counts and sums, the row's own hour from a running
     window, and the part of the hour 24 hours back from an as-of lookup inside that hour.  No
-    window ever holds more than one hour of one coin.
+    window ever holds more than one hour of one coin.  The returns feed four branches, so they
+    are computed once and checkpointed to the shared folder instead of being recomputed from
+    the table by each branch.
     """
     hour = 3600 * 1_000_000
+    shared_dir(spark)
     r = _returns(spark, tables)
     t = F.unix_micros(F.col("date").cast("timestamp"))
     has = F.col("ret").isNotNull()
     rows = r.select("coin", "date", t.alias("t"), F.floor(t / hour).alias("hb"),
                     F.when(has, 1).otherwise(0).alias("x"),
                     F.coalesce(F.col("ret"), F.lit(0.0)).alias("s"),
-                    F.coalesce(F.col("ret") * F.col("ret"), F.lit(0.0)).alias("q"))
+                    F.coalesce(F.col("ret") * F.col("ret"), F.lit(0.0)).alias("q")).checkpoint()
     sums = [F.sum(c) for c in ("x", "s", "q")]
     blocks = rows.groupBy("coin", "hb").agg(*[a.alias(f"b{c}") for a, c in zip(sums, "xsq")])
     # Per coin, one row per hour with rows: the sums of the 23 hours before it.
@@ -151,7 +154,8 @@ def rolling_volatility(spark: SparkSession, tables: str) -> DataFrame:
                                          .alias(f"f{c}") for c in "xsq"])
     upto = (Window.partitionBy("coin", "hb").orderBy("t")
             .rangeBetween(Window.unboundedPreceding, 0))
-    current = rows.select("coin", "t", "hb", *[F.sum(c).over(upto).alias(f"c{c}") for c in "xsq"])
+    current = rows.select("coin", "date", "t", "hb",
+                          *[F.sum(c).over(upto).alias(f"c{c}") for c in "xsq"])
     # The hour 24 hours back: its total minus what lies at or before t - 24h.
     data = rows.select("coin", F.col("hb").alias("kb"), F.col("t").alias("pt"),
                        F.lit(0).alias("kind"), F.lit(None).cast("long").alias("t"), "x", "s", "q")
@@ -166,8 +170,8 @@ def rolling_volatility(spark: SparkSession, tables: str) -> DataFrame:
     edge = (cum.join(blocks.withColumnRenamed("hb", "kb"), ["coin", "kb"], "left")
             .select("coin", "t", *[(F.coalesce(F.col(f"b{c}"), F.lit(0)) - F.col(f"u{c}"))
                                    .alias(f"e{c}") for c in "xsq"]))
-    joined = (current.join(full, ["coin", "hb"]).join(edge, ["coin", "t"])
-              .join(rows.select("coin", "t", "date"), ["coin", "t"]))
+    # The series holds one row per (coin, date), so (coin, t) identifies a row.
+    joined = current.join(full, ["coin", "hb"]).join(edge, ["coin", "t"])
     n = F.col("cx") + F.col("fx") + F.col("ex")
     total = F.col("cs") + F.col("fs") + F.col("es")
     squares = F.col("cq") + F.col("fq") + F.col("eq")
@@ -258,9 +262,12 @@ def stale_quotes(spark: SparkSession, tables: str) -> DataFrame:
     """Runs of six or more consecutive series rows of a coin with an unchanged price."""
     series = coin_series(_coins(spark, tables))
     linked = with_previous(series, ["price"])
+    # The running sum reads its input twice; checkpoint the linked series so that the table
+    # and the neighbour walk are not computed twice.
+    shared_dir(spark)
     starts = linked.withColumn(
         "start", F.when(F.col("prev_price").isNull() | (F.col("prev_price") != F.col("price")), 1)
-        .otherwise(0))
+        .otherwise(0)).checkpoint()
     runs = running_sum(starts, ["coin"], ["date"], hour_block(), "start", "run")
     return (runs.groupBy("coin", "run")
             .agg(F.min("date").alias("run_start"), F.max("date").alias("run_end"),
