@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints that cut lineage inside a job are removed once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming de-duplication and aggregation state can be large; keep it on disk.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
