@@ -214,6 +214,60 @@ def crawl_backfill_to_tables(spark: SparkSession, tables: str) -> DataFrame:
     return backfill_from_crawl(spark, tables, work_dir(spark, "crawl-backfill"))
 
 
+AUDIT_COLUMNS = ["table_name", "rows", "distinct_ids", "min_id", "max_id", "repeated_rows",
+                 "missing_ids", "gap_runs", "null_ids", "null_dates"]
+
+
+def id_audit(rows: DataFrame, table_name: str) -> DataFrame:
+    """Continuity of a price table's serial ids, as one row of counts.
+
+    Serial ids are unique and dense, so repeated ids point to a write loaded twice and missing
+    ids to a write lost or rolled back.  `missing_ids` counts ids absent between the lowest and
+    highest id; `gap_runs` counts the runs they form.  Each row marks its own id and tells the
+    next id that it has a predecessor; one grouping of the marks by id (partial aggregation
+    first, so a repeated id cannot overload a task) gives copies and predecessors together.  The
+    table is read once and nothing orders it as a whole.
+    """
+    def mark(id_col: Column, copy: int, no_date: Column, succ: int) -> Column:
+        return F.struct(id_col.alias("id"), F.lit(copy).alias("copy"),
+                        no_date.cast("int").alias("no_date"), F.lit(succ).alias("succ"))
+    marks = rows.select(F.explode(F.array(
+        mark(F.col("id"), 1, F.col("date").isNull(), 0),
+        mark(F.col("id") + 1, 0, F.lit(False), 1))).alias("m")).select("m.*")
+    per_id = marks.groupBy("id").agg(F.sum("copy").alias("copies"),
+                                     F.sum("no_date").alias("no_date"),
+                                     F.max("succ").alias("has_prev"))
+    has_id = F.col("id").isNotNull()
+    present = has_id & (F.col("copies") > 0)
+    totals = per_id.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("rows"),
+        F.count_if(present).alias("distinct_ids"),
+        F.min(F.when(present, F.col("id"))).alias("min_id"),
+        F.max(F.when(present, F.col("id"))).alias("max_id"),
+        F.coalesce(F.sum(F.when(present, F.col("copies") - 1)), F.lit(0)).alias("repeated_rows"),
+        F.count_if(present & (F.col("has_prev") == 0)).alias("starts"),
+        F.coalesce(F.sum(F.when(~has_id, F.col("copies"))), F.lit(0)).alias("null_ids"),
+        F.coalesce(F.sum("no_date"), F.lit(0)).alias("null_dates"))
+    return totals.select(
+        F.lit(table_name).alias("table_name"), F.col("rows").cast("long"),
+        F.col("distinct_ids").cast("long"), "min_id", "max_id",
+        F.col("repeated_rows").cast("long"),
+        F.coalesce(F.col("max_id") - F.col("min_id") + 1 - F.col("distinct_ids"), F.lit(0))
+        .cast("long").alias("missing_ids"),
+        F.greatest(F.col("starts") - 1, F.lit(0)).cast("long").alias("gap_runs"),
+        F.col("null_ids").cast("long"), F.col("null_dates").cast("long"))
+
+
+def serial_id_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Id continuity of the stored coin_records and stock_records, one row per table."""
+    folder = TableFolder(spark, tables)
+    out = None
+    for feed in feeds_from(spark, tables).values():
+        part = id_audit(folder.read(feed.table), feed.table)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def dedup_copies(rows: DataFrame, feed: Feed) -> DataFrame:
     """Keep the lowest id of every group of rows equal in name, values and date (nulls equal)."""
     keys = [feed.name_field, *feed.value_columns, "date"]
