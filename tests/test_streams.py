@@ -328,3 +328,27 @@ def test_stream_compacts_batches_and_resumes(spark, tables, export):
     # Every coin message is in the ledger once, so a batch backfill adds no coin rows.
     added = table_jobs.backfill_from_topic(spark, tables, root)
     assert added.where(F.col("feed") == "coin").count() == 0
+
+
+def test_changelog_snapshots_keep_the_newest_version(spark):
+    from pyspark.sql.types import StructType
+    from tickmill.streaming.monitors import Changelog
+    schema = StructType.fromDDL("coin string, price double")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = Changelog(spark, f"{root}/latest", ["coin"], schema, snapshot_every=2)
+    batches = [[("a", 1.0), ("b", 2.0)], [("a", 3.0)], [("c", 4.0), ("b", 5.0)], [("a", 6.0)],
+               [("d", 7.0)]]
+    newest = {}
+    for batch_id, rows in enumerate(batches):
+        log.write_batch(spark.createDataFrame(rows, schema), batch_id)
+        newest.update(dict(rows))
+        assert sorted(tuple(r) for r in log.read().collect()) == sorted(newest.items())
+    # Snapshots after batches 1 and 3; the read starts from the newer one.
+    assert log._latest_snapshot()["upto"] == 3
+    # A replayed batch writes the same versions again and changes nothing.
+    log.write_batch(spark.createDataFrame(batches[4], schema), 4)
+    assert sorted(tuple(r) for r in log.read().collect()) == sorted(newest.items())
+    # A snapshot without its pointer (a crash before the pointer) is never read.
+    log._newest(4).write.parquet(f"{log.snapshot_dir}/orphan")
+    assert log._latest_snapshot()["upto"] == 3
+    assert sorted(tuple(r) for r in log.read().collect()) == sorted(newest.items())

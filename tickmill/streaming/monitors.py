@@ -7,7 +7,7 @@ Two shapes of stateful job are used:
   `groupBy` aggregations in update mode.  Each micro-batch's changed groups are appended by
   `foreachBatch` to `<path>/batch=<id>`; a replayed batch appends the same versions again, and
   nothing is ever deleted.  The current result is the newest version of every key
-  (`Changelog.read`).
+  (`Changelog.read`), read from the latest snapshot of all keys plus the batches after it.
   No watermark is set: a late message still updates its group, as the results require.
 * **Order-dependent alerts** (spikes, gaps) compare each row with the previous row of its coin in
   message time, and a late message can change that predecessor.  Each batch stores its new rows
@@ -23,6 +23,8 @@ de-duplication on the message identity.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,25 +58,67 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class Changelog:
-    """Versions of keyed rows written per micro-batch; reading gives the newest per key."""
+    """Versions of keyed rows written per micro-batch; reading gives the newest per key.
+
+    Every `snapshot_every` batches the newest version of every key is also written as a
+    snapshot, and a pointer row naming it is written once the snapshot is complete.  A read
+    takes the newest complete snapshot and only the batches after it (pruned on the `batch`
+    folder), so its work follows the result and the recent batches, not the whole history.
+    A crash while snapshotting leaves no pointer, and the read falls back to the older one.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: StructType,
+                 snapshot_every: int | None = 256):
         self.spark, self.path, self.keys, self.schema = spark, path.rstrip("/"), keys, schema
+        self.snapshot_every = snapshot_every
+        self.snapshot_dir = f"{self.path}.snapshots"
+        self.pointer_dir = f"{self.path}.snapshot-pointers"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Appending never deletes; a replayed batch adds the same versions again, which the
         # read treats as one.
         batch.write.mode("append").parquet(f"{self.path}/batch={batch_id}")
-
-    def read(self) -> DataFrame:
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            self.snapshot(batch_id)
+
+    def _latest_snapshot(self):
+        """The newest complete snapshot's pointer row (upto, folder), or None."""
+        try:
+            return (self.spark.read.schema("upto long, folder string")
+                    .option("recursiveFileLookup", "true").parquet(self.pointer_dir)
+                    .orderBy(F.col("upto").desc()).first())
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+
+    def _newest(self, upto: int | None = None) -> DataFrame:
         cols = [f.name for f in self.schema.fields]
-        if not _path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema)
-        versions = self.spark.read.parquet(self.path)
+        versions = (self.spark.read.parquet(self.path).select(
+            *cols, F.col("batch").cast("long").alias("batch")))
+        if upto is not None:
+            versions = versions.where(F.col("batch") <= upto)
+        snap = self._latest_snapshot()
+        if snap is not None and (upto is None or snap["upto"] <= upto):
+            stored = (self.spark.read.schema(self.schema).parquet(snap["folder"])
+                      .select(*cols, F.lit(snap["upto"]).cast("long").alias("batch")))
+            versions = stored.unionByName(versions.where(F.col("batch") > snap["upto"]))
         values = [c for c in cols if c not in self.keys]
         newest = F.max_by(F.struct(*values), F.col("batch")).alias("v")
         return versions.groupBy(*self.keys).agg(newest).select(*self.keys, "v.*").select(*cols)
 
+    def snapshot(self, upto: int) -> None:
+        """Write the newest version of every key as of batch `upto`, then its pointer."""
+        folder = f"{self.snapshot_dir}/{upto:012d}.{uuid.uuid4().hex[:12]}"
+        self._newest(upto).write.parquet(folder)
+        (self.spark.createDataFrame([(upto, folder)], "upto long, folder string")
+         .coalesce(1).write.parquet(f"{self.pointer_dir}/{upto:012d}.{uuid.uuid4().hex[:12]}"))
+
+    def read(self) -> DataFrame:
+        if not _path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        return self._newest()
+
 
 def _start(df: DataFrame, name: str, checkpoint: str, write, trigger: dict | None,
            mode: str = "update") -> StreamingQuery:
