@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tickmill.feeds import Feed, feeds_from
 from tickmill.functions.json_messages import (element_kind, element_text, parse_record,
@@ -147,13 +146,17 @@ def misrouted_messages(spark: SparkSession, tables: str) -> DataFrame:
 def duplicate_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Producer retries: later copies of a message with the same topic, payload and timestamp."""
     msgs = _messages(spark, tables).where(F.col("value").isNotNull())
-    poll = Window.partitionBy("topic", "timestamp", "value")
-    first = F.min(F.struct("partition", "offset")).over(poll)
-    marked = msgs.select("topic", "partition", "offset", first.alias("orig"),
-                         F.count(F.lit(1)).over(poll).alias("copies"))
-    return (marked.where((F.col("copies") > 1) &
-                         ((F.col("partition") != F.col("orig.partition")) |
-                          (F.col("offset") != F.col("orig.offset"))))
+    key = ["topic", "timestamp", "value"]
+    # Copies are counted by a partial aggregation and joined back, so one message retried very
+    # often is reduced inside each task and its rows can be split by the skew-join handling,
+    # instead of meeting in one window task.
+    groups = (msgs.groupBy(*key)
+              .agg(F.min(F.struct("partition", "offset")).alias("orig"),
+                   F.count(F.lit(1)).alias("copies"))
+              .where(F.col("copies") > 1))
+    marked = msgs.select(*key, "partition", "offset").join(groups, key)
+    return (marked.where((F.col("partition") != F.col("orig.partition")) |
+                         (F.col("offset") != F.col("orig.offset")))
             .select("topic", "partition", "offset",
                     F.col("orig.partition").alias("original_partition"),
                     F.col("orig.offset").alias("original_offset"), "copies"))
