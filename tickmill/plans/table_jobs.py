@@ -14,7 +14,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tickmill.feeds import Feed, feeds_from
 from tickmill.functions.numbers import repair_decimal_price
@@ -271,8 +270,10 @@ def serial_id_audit(spark: SparkSession, tables: str) -> DataFrame:
 def dedup_copies(rows: DataFrame, feed: Feed) -> DataFrame:
     """Keep the lowest id of every group of rows equal in name, values and date (nulls equal)."""
     keys = [feed.name_field, *feed.value_columns, "date"]
-    first = Window.partitionBy(*keys).orderBy("id")
-    return (rows.withColumn("_rn", F.row_number().over(first)).where("_rn = 1").drop("_rn"))
+    # Every column but the (never null) id is part of the key, so the kept row is the group's
+    # lowest id: a partial aggregation, which reduces a much-copied row inside each task
+    # instead of sending all its copies to one window task.
+    return rows.groupBy(*keys).agg(F.min("id").alias("id")).select(*rows.columns)
 
 
 def record_dedup(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
