@@ -23,7 +23,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -63,6 +63,43 @@ def _attempt(segment: str) -> str:
     return f"{segment}.{uuid.uuid4().hex[:12]}"
 
 
+def any_of(conditions: list[Column]) -> Column:
+    """OR of the conditions as a balanced tree, so a thousand ranges nest ten levels deep
+    instead of a thousand (deep expression trees overflow the optimizer's recursion)."""
+    if not conditions:
+        return F.lit(False)
+    while len(conditions) > 1:
+        paired = [a | b for a, b in zip(conditions[0::2], conditions[1::2])]
+        conditions = paired + ([conditions[-1]] if len(conditions) % 2 else [])
+    return conditions[0]
+
+
+# Most ranges tested as one filter expression; beyond it, very wide expressions compile slowly
+# (or not at all), and the ranges are joined as a small table instead.
+FILTER_RANGES = 32
+
+
+def within_ranges(spark: SparkSession, ledger: DataFrame, ranges: list) -> DataFrame:
+    """Ledger rows inside one of the (source, part, lowest seq, highest seq) ranges.
+
+    A few ranges become one filter that reaches the Parquet scan.  Many ranges keep a coarse
+    filter (their sources and overall seq span) at the scan and are matched by a semi-join
+    with the ranges as a broadcast table; the caller passes at most one range per topic
+    partition of a batch, so that table has a known, small bound.
+    """
+    if len(ranges) <= FILTER_RANGES:
+        return ledger.where(any_of([
+            (F.col("source") == source) & (F.col("part") == part) & F.col("seq").between(lo, hi)
+            for source, part, lo, hi in ranges]))
+    bounds = spark.createDataFrame([tuple(r) for r in ranges],
+                                   "r_source string, r_part long, r_lo long, r_hi long")
+    coarse = (F.col("source").isin(sorted({r[0] for r in ranges})) &
+              F.col("seq").between(min(r[2] for r in ranges), max(r[3] for r in ranges)))
+    inside = ((F.col("source") == F.col("r_source")) & (F.col("part") == F.col("r_part")) &
+              F.col("seq").between(F.col("r_lo"), F.col("r_hi")))
+    return ledger.where(coarse).join(F.broadcast(bounds), inside, "left_semi")
+
+
 class PriceTable:
     def __init__(self, spark: SparkSession, feed: Feed, root: str, base: str | None = None):
         self.spark = spark
@@ -219,11 +256,7 @@ class PriceTable:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(*folders)
         if ranges is not None:
-            cond = F.lit(False)
-            for source, part, lo, hi in ranges:
-                cond = cond | ((F.col("source") == source) & (F.col("part") == part) &
-                               F.col("seq").between(lo, hi))
-            ledger = ledger.where(cond)
+            ledger = within_ranges(self.spark, ledger, ranges)
         return ledger
 
     def live_appends(self) -> int:
