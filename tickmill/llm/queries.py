@@ -5,10 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmill.llm import quality, sharding, top_k
+from tickmill.llm import personal_data, quality, secret_scan, sharding, top_k
 from tickmill.llm.common import read_table
 
 
+def span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts per known kind, a digest of the known spans, and all spans as text.
+
+    `found` has doc_id and spans; a span reads kind:start:end, and spans are joined by commas.
+    """
+    known = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"],
+                                                                     s["end"])), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(joined(known).cast("binary"), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: known formats, and strings the character models call random."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    ratios = secret_scan.likelihood_ratios(
+        secret_scan.transition_counts(secret_scan.labelled_strings(docs)))
+    return span_report(docs.select("doc_id", secret_scan.secret_spans(ratios).alias("spans")),
+                       secret_scan.KINDS[:-1])
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: known formats, and tokens linked to them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    weights = personal_data.train(docs)
+    return span_report(docs.select("doc_id", personal_data.personal_spans(weights).alias("spans")),
+                       personal_data.KINDS[:-1])
+
+
 def document_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
     """Every document's shard and slot; the shards' row counts differ by one at most."""
     rows = read_table(spark, tables_dir, "documents").select(
