@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmill.llm import personal_data, quality, secret_scan, sharding, top_k
+from tickmill.llm import near_dedup, personal_data, quality, secret_scan, sharding, top_k
 from tickmill.llm.common import read_table
 
 
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and component of every document: 4-word shingles, at most 4 differing bits."""
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), 4, 4)
+
+
 def span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """Counts per known kind, a digest of the known spans, and all spans as text.
 
