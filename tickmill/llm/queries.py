@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmill.llm import near_dedup, personal_data, quality, secret_scan, sharding, top_k
+from tickmill.llm import (contamination, near_dedup, packing, personal_data, quality, secret_scan,
+                          sharding, top_k)
 from tickmill.llm.common import read_table
 
 
@@ -51,6 +54,29 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
                        personal_data.KINDS[:-1])
 
 
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None,
+                     size: int = 2048) -> DataFrame:
+    """All documents as pieces of token sequences that keep the corpus's mixture of sources.
+
+    The tokenizer folder defaults to the environment variable TOKENIZER_DIR.
+    """
+    return packing.pack(read_table(spark, tables_dir, "documents"),
+                        tokenizer_dir or os.environ["TOKENIZER_DIR"], size)
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of 10 and more benchmark words."""
+    found = contamination.contaminated_words(
+        read_table(spark, tables_dir, "documents").select("doc_id", "text"),
+        read_table(spark, tables_dir, "benchmark"), 10)
+    ids = F.array_sort(F.transform("hit_items", lambda i: i.cast("string")))
+    return found.select(
+        "doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("hit_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(ids, ",").cast("binary"), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"))
+
+
 def document_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
     """Every document's shard and slot; the shards' row counts differ by one at most."""
     rows = read_table(spark, tables_dir, "documents").select(
