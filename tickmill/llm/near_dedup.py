@@ -141,6 +141,20 @@ def fingerprint_links(prints: DataFrame, radius: int, tile_rows: int = 2048) ->
     return blocked.groupBy("tile", "block_a", "block_b").applyInPandas(compare, "a long, b long")
 
 
+def fingerprint_groups(prints: DataFrame, radius: int) -> DataFrame:
+    """print, root and component_id of every distinct fingerprint in `prints` (doc_id, print).
+
+    `root` names the group and is never null; component_id is its smallest doc_id.
+    """
+    distinct = materialise(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")),
+                           "distinct-fingerprints")
+    roots = connected_components(fingerprint_links(distinct.select("print"), radius))
+    rooted = (distinct.join(roots.withColumnRenamed("node", "print"), "print", "left")
+              .withColumn("root", F.coalesce("root", "print")))
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return rooted.join(smallest, "root").select("print", "root", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id of every document.
 
@@ -151,12 +165,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
     """
     marked = materialise(
         docs.select("doc_id", fingerprint("text", shingle_words).alias("print")), "fingerprints")
-    distinct = materialise(marked.groupBy("print").agg(F.min("doc_id").alias("first_id")),
-                           "distinct-fingerprints")
-    roots = connected_components(fingerprint_links(distinct.select("print"), radius))
-    rooted = (distinct.join(roots.withColumnRenamed("node", "print"), "print", "left")
-              .withColumn("root", F.coalesce("root", "print")))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = rooted.join(smallest, "root").select("print", "component_id")
-    return marked.join(members, "print").select(
+    return marked.join(fingerprint_groups(marked, radius), "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_first(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """One row of every group of near-duplicates, with all its columns: the smallest doc_id.
+
+    Of several rows with that doc_id one stays; a row without doc_id stays only in a group that
+    has no other rows.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "dedup_row")
+    marked = materialise(docs.select("*", fingerprint("text", shingle_words).alias("print"),
+                                     F.monotonically_increasing_id().alias("dedup_row")), "marked")
+    prints = marked.select("doc_id", "print", "dedup_row")
+    grouped = materialise(prints.join(fingerprint_groups(prints, radius), "print")
+                          .select("root", "doc_id", "dedup_row"), "grouped")
+    first = grouped.groupBy("root").agg(F.min(row)["dedup_row"].alias("first_row"))
+    # The copies are the smaller part, and written: if few, they are broadcast.
+    copies = materialise(grouped.join(first, "root").where("dedup_row != first_row")
+                         .select("dedup_row"), "copies")
+    return marked.join(copies, "dedup_row", "left_anti").select(*docs.columns)

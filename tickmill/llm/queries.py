@@ -8,9 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmill.llm import (contamination, near_dedup, packing, personal_data, quality, secret_scan,
-                          sharding, top_k)
+                          sharding, top_k, url_trust)
 from tickmill.llm.common import read_table
 
+#: What the crawl's owner decided by hand; all other pages are judged by the hosts' links.
+URL_RULES = (url_trust.Rule("block", "net", "/"), url_trust.Rule("allow", "example.net", "/en/"),
+             url_trust.Rule("block", "example.com", "/de/"), url_trust.Rule("allow", "org", "/fr/"))
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL."""
+    return url_trust.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and component of every document: 4-word shingles, at most 4 differing bits."""
