@@ -140,8 +140,10 @@ def contaminated_words(docs: DataFrame, items: DataFrame, window_words: int = 10
     return (docs.join(places, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
             .withColumn("n_words", F.size(split_words("text")).cast("long"))
             .withColumn("words", F.when(F.col("places").isNotNull(), words))
-            .withColumn("found", F.when(F.col("places").isNull(), none)
-                        .otherwise(F.filter(compared, lambda f: F.size(f["hit"]) > 0)))
+            # Generated, so that a filter on the result doesn't compare the words once more.
+            .select("*", F.inline(F.array(F.struct(
+                F.when(F.col("places").isNull(), none)
+                .otherwise(F.filter(compared, lambda f: F.size(f["hit"]) > 0)).alias("found")))))
             .withColumn("hit_words", F.array_distinct(F.flatten(F.col("found.hit"))))
             .withColumn("hit_items", F.array_distinct(F.col("found.item")))
             .drop("found_id", "places", "words", "found"))

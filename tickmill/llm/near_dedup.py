@@ -176,9 +176,9 @@ def keep_first(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> Data
     has no other rows.
     """
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "dedup_row")
-    marked = materialise(docs.select("*", fingerprint("text", shingle_words).alias("print"),
+    marked = materialise(docs.select("*", fingerprint("text", shingle_words).alias("dedup_print"),
                                      F.monotonically_increasing_id().alias("dedup_row")), "marked")
-    prints = marked.select("doc_id", "print", "dedup_row")
+    prints = marked.select("doc_id", F.col("dedup_print").alias("print"), "dedup_row")
     grouped = materialise(prints.join(fingerprint_groups(prints, radius), "print")
                           .select("root", "doc_id", "dedup_row"), "grouped")
     first = grouped.groupBy("root").agg(F.min(row)["dedup_row"].alias("first_row"))

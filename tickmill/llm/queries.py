@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmill.llm import (contamination, near_dedup, packing, personal_data, quality, secret_scan,
-                          sharding, top_k, url_trust)
+                          sharding, suffix_dedup, top_k, url_trust)
 from tickmill.llm.common import read_table
 
 #: What the crawl's owner decided by hand; all other pages are judged by the hosts' links.
@@ -26,6 +26,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), 4, 4)
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 100 bytes and more that also start earlier."""
+    return suffix_dedup.remove_repeated(read_table(spark, tables_dir, "documents"), 100)
+
+
 def span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """Counts per known kind, a digest of the known spans, and all spans as text.
 

@@ -81,12 +81,15 @@ def transition_counts(samples: DataFrame) -> np.ndarray:
 
 
 def likelihood_ratios(counts: np.ndarray) -> np.ndarray:
-    """log P(next | current, random) - log P(next | current, ordinary), smoothed by one count.
+    """log P(next | current, random) - log P(next | current, ordinary).
 
+    Pairs seen rarely fall back on how common the next character is in the label's samples.
     Without samples both models are uniform and every ratio is zero, so nothing is reported.
     """
-    smooth = counts + 1.0
-    logs = np.log(smooth / smooth.sum(axis=2, keepdims=True))
+    n = counts.shape[1]
+    single = counts.sum(axis=1, keepdims=True) + 1.0
+    single /= single.sum(axis=2, keepdims=True)
+    logs = np.log((counts + n * single) / (counts.sum(axis=2, keepdims=True) + n))
     return logs[1] - logs[0]
 
 
