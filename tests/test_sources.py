@@ -66,15 +66,3 @@ def test_jdbc_append_keeps_rows_and_ignores_existing_table(spark, sf001):
     expected = sorted(r["price"] for r in rows.collect()) * 2
     assert sorted(prices) == sorted(expected)
     assert all(isinstance(p, decimal.Decimal) for p in prices)
-
-
-@pytest.mark.parametrize("n", [0, 5, 1024])
-def test_ledger_rows_within_ranges(spark, n):
-    from tickmill.sources.price_tables import within_ranges
-    rows = [(src, p, s) for src in ("t", "u") for p in range(1024) for s in range(0, 40, 3)]
-    ledger = spark.createDataFrame(rows, "source string, part long, seq long")
-    ranges = [("t", p, p % 7, p % 7 + 10) for p in range(n)]
-    got = sorted(tuple(r) for r in within_ranges(spark, ledger, ranges).collect())
-    want = sorted(r for r in rows if any(r[0] == src and r[1] == part and lo <= r[2] <= hi
-                                         for src, part, lo, hi in ranges))
-    assert got == want

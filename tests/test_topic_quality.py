@@ -208,24 +208,3 @@ def test_watchlist_audit(spark, data_root, folder):
     got = schedule_jobs.watchlist_audit(spark, tables)
     assert_same_rows(spark_rows(got), rows_of(want, got.columns), "audit")
 
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_poll_latency(spark, data_root, folder):
-    tables = f"{data_root}/{folder}"
-    lags = {}
-    for r in _distinct(tables).itertuples():
-        if r.topic not in KEYS:
-            continue
-        ts = pd.Timestamp(r.timestamp)
-        lag = (ts - ts.floor("5min")).total_seconds()
-        lags.setdefault((r.topic, ts.date()), []).append(lag)
-    got = {(r["topic"], r["day"]): r for r in topic_jobs.poll_latency(spark, tables).collect()}
-    assert set(got) == set(lags)
-    for key, values in lags.items():
-        values.sort()
-        row, n = got[key], len(values)
-        assert row["messages"] == n and math.isclose(row["max_seconds"], values[-1])
-        for q, v in ((0.5, row["p50_seconds"]), (0.95, row["p95_seconds"])):
-            ranks = [i + 1 for i, x in enumerate(values) if math.isclose(x, v)]
-            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1

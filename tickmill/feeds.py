@@ -17,8 +17,6 @@ from pyspark.sql.types import (DecimalType, FloatType, LongType, StringType, Str
 PRICE_TYPE = DecimalType(31, 16)
 # The price field every feed records; it becomes the table's `price` column.
 PRICE_FIELD = "current_price"
-# Most feed_config rows we accept; the table is configuration, one row per feed.
-MAX_FEEDS = 64
 
 
 @dataclass(frozen=True)
@@ -103,11 +101,8 @@ def _feed_from_row(row) -> Feed:
 
 
 def load_feeds(feed_config: DataFrame) -> dict[str, Feed]:
-    """Read the feed configuration table (a handful of rows) into feed definitions."""
-    rows = feed_config.limit(MAX_FEEDS + 1).collect()
-    if len(rows) > MAX_FEEDS:
-        raise ValueError(f"feed_config has more than {MAX_FEEDS} rows; it should hold one per feed")
-    return {r["feed"]: _feed_from_row(r) for r in rows}
+    """Read the feed configuration table (one row per feed) into feed definitions."""
+    return {r["feed"]: _feed_from_row(r) for r in feed_config.collect()}
 
 
 _LOADED: dict[tuple[str, str], dict[str, Feed]] = {}

@@ -8,9 +8,11 @@ records and turn the bad element into a row of nulls.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FloatType, StructField, StructType
 
 # Key used to wrap a payload in an object, so that text after the array makes the parse fail.
 _WRAP_KEY = "m"
@@ -29,6 +31,16 @@ def _wrapped(text: Column) -> Column:
     return F.concat(F.lit('{"%s":' % _WRAP_KEY), text, F.lit("}"))
 
 
+def _one_value(text: Column) -> Column:
+    """Whether text that parses inside an object is one JSON value, and doesn't leave that object.
+
+    Only text where something follows a closed array can do so; it must also parse as the single
+    element of an array.
+    """
+    inside = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return ~text.rlike(r"\]\s*[,}]") | F.coalesce(F.size(inside) == 1, F.lit(False))
+
+
 def split_elements(text: Column | str) -> Column:
     """Raw text of each element when the text is one JSON array; null otherwise.
 
@@ -36,13 +48,13 @@ def split_elements(text: Column | str) -> Column:
     A bare object, truncated text, or anything after the closing bracket gives null.
     """
     parsed = F.from_json(_wrapped(_col(text)), f"struct<{_WRAP_KEY}:array<string>>")
-    return parsed.getField(_WRAP_KEY)
+    return F.when(_one_value(_col(text)), parsed.getField(_WRAP_KEY))
 
 
 def split_variants(text: Column | str) -> Column:
     """The elements of one JSON array as variants, which keep each element's JSON type."""
     parsed = F.from_json(_wrapped(_col(text)), f"struct<{_WRAP_KEY}:array<variant>>")
-    return parsed.getField(_WRAP_KEY)
+    return F.when(_one_value(_col(text)), parsed.getField(_WRAP_KEY))
 
 
 def element_kind(variant: Column | str) -> Column:
@@ -70,11 +82,22 @@ def parse_record(element: Column | str, schema: StructType) -> Column:
 
     Only objects (or strings holding one) are read.  Keys match case-sensitively, other keys
     are ignored, a missing key or a wrongly typed value gives null, and a non-string name gives
-    its JSON text.  Numbers, nulls and arrays give a struct of nulls.
+    its JSON text.  Numbers, nulls and arrays give a struct of nulls.  Quoted numbers give null,
+    also "NaN" and "Infinity", which the parser itself would accept.
     """
     e = _col(element)
     nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.when(e.rlike(r"^\s*\{"), F.from_json(e, schema)).otherwise(nulls)
+    parsed = F.from_json(e, schema)
+
+    def value(f: StructField) -> Column:
+        v = parsed.getField(f.name)
+        if not isinstance(f.dataType, FloatType):
+            return v.alias(f.name)
+        odd = F.isnan(v) | (F.abs(v) == float("inf"))
+        quoted = e.rlike(rf'"{re.escape(f.name)}"\s*:\s*"')
+        return F.when(~(odd & quoted), v).alias(f.name)
+
+    return F.when(e.rlike(r"^\s*\{"), F.struct(*map(value, schema.fields))).otherwise(nulls)
 
 
 def encode_records(records: Column | str) -> Column:

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tickmill.feeds import PRICE_TYPE
 
 # A plain decimal number: optional sign, digits with an optional point, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Leading or trailing white space: Unicode white space and the ASCII separator controls.
-EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
+EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+\z"
 # Dollar signs at either end of a price text.
-EDGE_DOLLARS = r"^\$+|\$+$"
+EDGE_DOLLARS = r"^\$+|\$+\z"
 
 
 def _col(c: Column | str) -> Column:

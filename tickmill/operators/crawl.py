@@ -67,18 +67,6 @@ def explode_fields(parsed: DataFrame, feeds: dict[str, Feed], keep: list[str]) -
                     F.col("z.spec.cleaner").alias("cleaner"), F.col("z.text").alias("text")))
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy Python work at least one partition per core.
-
-    Large inputs already arrive in many splits and are left alone (no shuffle of page bodies);
-    a small input stored in a few row groups is spread over the cluster's default parallelism.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def with_field_texts(pages: DataFrame, feeds: dict[str, Feed], html: str = "html") -> DataFrame:
     """Add `feed` and `texts`: raw text of each of the feed's fields, one parse per page.
 
@@ -87,8 +75,7 @@ def with_field_texts(pages: DataFrame, feeds: dict[str, Feed], html: str = "html
     """
     with_feed = pages.withColumn("feed", feed_of_url(F.col("url"), feeds))
     texts = class_texts(F.col(html), selectors_of(F.col("feed"), feeds))
-    return (spread_for_python(with_feed.where(F.col("feed").isNotNull()))
-            .withColumn("texts", texts).drop(html))
+    return (with_feed.where(F.col("feed").isNotNull()).withColumn("texts", texts).drop(html))
 
 
 def field_text(feed: Feed, name: str) -> Column:
@@ -108,11 +95,12 @@ def latest_fetch(pages: DataFrame) -> DataFrame:
     The usable fetch with the latest `fetched_at` (ties to the highest `fetch_id`) wins; a request
     with none falls back to its latest fetch of any status.
     """
-    rank = F.struct(usable().alias("u"), F.col("fetched_at"), F.col("fetch_id"))
+    rank = F.struct("ok", "fetched_at", "fetch_id")
     pick = F.struct("fetch_id", "url", "fetched_at", "http_status")
-    return (pages.select(*REQUEST, "fetch_id", "url", "fetched_at", "http_status", "html")
+    return (pages.select(*REQUEST, "fetch_id", "url", "fetched_at", "http_status",
+                         usable().alias("ok"))
             .groupBy(*REQUEST)
-            .agg(F.max_by(pick, rank).alias("f"), F.max(usable()).alias("usable"),
+            .agg(F.max_by(pick, rank).alias("f"), F.max("ok").alias("usable"),
                  F.count_distinct("fetch_id").alias("attempts"))
             .select(*REQUEST, "f.*", "usable", "attempts"))
 
@@ -143,7 +131,7 @@ def scrape_records(watchlists: DataFrame, pages: DataFrame, feed: Feed,
     lists = (watchlists.where(F.col("feed") == feed.name)
              .select("list_id", "symbols", F.size("symbols").alias("n_symbols"))
              .where(F.col("n_symbols") > 0))
-    feed_pages = pages.join(lists.select("list_id"), "list_id", "left_semi")
+    feed_pages = pages
     if feed.in_session_hours():
         feed_pages = feed_pages.where(feed_session("poll_ts", feed))
     parsed = parsed_usable_pages(feed_pages, {feed.name: feed})

@@ -1,9 +1,9 @@
 """Dense, reproducible row numbers without gathering rows into one partition.
 
 Rows are cut into blocks by a coarse key that is a prefix of the ordering (for messages, the
-topic partition and `offset div BLOCK`).  Only the per-block counts, one small row per block,
-are ordered as a whole to get each block's starting number; rows are then numbered inside their
-own block.  Every block holds a bounded number of messages, so a hot instrument or a large
+topic partition and `offset div BLOCK`).  Only counts are added up in order, per block inside the
+first key and then over the first keys, to get each block's starting number; rows are then numbered
+inside their own block.  Every block holds a bounded number of messages, so a hot instrument or a large
 topic never lands in one task, and the numbers depend only on the data, so a replayed batch
 gets the same ids.
 """
@@ -28,10 +28,16 @@ def dense_numbering(df: DataFrame, block_cols: list[Column], order_cols: list[st
     keys = [f"_blk{i}" for i in range(len(block_cols))]
     blocked = df.select("*", *[c.alias(k) for c, k in zip(block_cols, keys)])
     counts = blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_blk_rows"))
-    # One row per block: small enough to order as a whole.
-    running = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = counts.select(*keys, (F.sum("_blk_rows").over(running) - F.col("_blk_rows"))
-                           .alias("_blk_start"))
+    # Blocks are ordered inside their first key; only one row per first key is ordered as a whole.
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy(keys[0]).orderBy(*keys).rowsBetween(*so_far)
+    whole = Window.orderBy(keys[0]).rowsBetween(*so_far)
+    firsts = (counts.groupBy(keys[0]).agg(F.sum("_blk_rows").alias("_n"))
+              .select(F.col(keys[0]).alias("_first"), (F.sum("_n").over(whole) - F.col("_n"))
+                      .alias("_before")))
+    starts = (counts.join(firsts, F.col(keys[0]).eqNullSafe(F.col("_first")))
+              .select(*keys, (F.col("_before") + F.sum("_blk_rows").over(inside)
+                              - F.col("_blk_rows")).alias("_blk_start")))
     within = Window.partitionBy(*keys).orderBy(*order_cols)
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (blocked.join(starts, keys)

@@ -119,16 +119,28 @@ def run_feed_streams(spark: SparkSession, tables: str, root: str, topic_path: st
     feeds = feeds_from(spark, tables)
     targets = price_tables(spark, tables, root, feeds)
     path = topic_path or TableFolder(spark, tables).path("topic_messages")
-    queries = []
-    for name, feed in feeds.items():
-        source = stream_topic_export(spark, path, feed.topic, max_files_per_trigger)
-        queries.append(start_table_stream(source, targets[name], f"{name}-stream",
-                                          f"{root}/{name}.checkpoint",
-                                          trigger or {"availableNow": True}))
-    await_all(spark, queries)
+    sources = {name: stream_topic_export(spark, path, feed.topic, max_files_per_trigger)
+               for name, feed in feeds.items()}
+    stream_topics(spark, list(feeds.values()), sources, targets, root,
+                  trigger or {"availableNow": True})
     return targets
 
 
+def stream_topics(spark: SparkSession, feeds: list[Feed], sources: dict[str, DataFrame],
+                  write: dict[str, PriceTable], checkpoints: str,
+                  trigger: dict | None = None) -> None:
+    """Stream any number of topics into their tables until every stream ends.
+
+    `sources` (streaming envelopes, from Kafka or an export) and `write` (target tables) are keyed
+    by feed name, so broker, topics and targets are the caller's choice.  Without a `trigger` the
+    streams run on; a failure of one stops the others and raises.
+    """
+    use_utc(spark)
+    await_all(spark, [start_table_stream(sources[f.name], write[f.name], f"{f.name}-stream",
+                                         f"{checkpoints}/{f.name}.checkpoint", trigger)
+                      for f in feeds])
+
+
 def both_feeds_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Both feeds streamed side by side; the final tables as one result with a feed column."""
     targets = run_feed_streams(spark, tables, work_dir(spark, "feeds-stream"))
@@ -162,6 +174,10 @@ def topic_backfill_to_tables(spark: SparkSession, tables: str) -> DataFrame:
     return backfill_from_topic(spark, tables, work_dir(spark, "topic-backfill"))
 
 
+# Poll times count microseconds; the rows of one list and day are numbered together.
+DAY_MICROS = 86_400_000_000
+
+
 def _poll_seq(ts: Column) -> Column:
     return F.unix_micros(ts.cast("timestamp"))
 
@@ -182,7 +198,7 @@ def backfill_from_crawl(spark: SparkSession, tables: str, root: str) -> DataFram
         table.ensure()
         records = scrape_records(folder.read("watchlists"), folder.read("quote_pages"), feed, feeds)
         source = f"crawl:{feed.name}"
-        loaded = table.loaded(exclude=segment).where(F.col("source") == source)
+        loaded = table.loaded().where(F.col("source") == source)
         fresh = records.join(loaded, (records["list_id"] == loaded["part"]) &
                              (_poll_seq(records["poll_ts"]) == loaded["seq"]), "left_anti")
         fresh = fresh.withColumn("poll_seq", _poll_seq(F.col("poll_ts")))
@@ -196,7 +212,7 @@ def backfill_from_crawl(spark: SparkSession, tables: str, root: str) -> DataFram
             return staged.select(F.lit(source).alias("source"), F.col("list_id").alias("part"),
                                  F.col("poll_seq").alias("seq")).distinct()
         table.append(typed, segment, polls, order=("list_id", "poll_seq", "pos"),
-                     origin=("list_id", "pos"))
+                     origin=("list_id", "pos"), block=DAY_MICROS)
         added = table.read_segment_output("origin", segment)
         if added is None:
             return None

@@ -51,6 +51,11 @@ def topic_read(spark: SparkSession, tables: str, topic: str = "coin_quotes") ->
     return _messages(spark, tables, topic).select(*ENVELOPE_COLUMNS)
 
 
+def stock_topic_read(spark: SparkSession, tables: str) -> DataFrame:
+    """The stock topic as the seven-column envelope."""
+    return topic_read(spark, tables, "stock_quotes")
+
+
 def message_elements(spark: SparkSession, tables: str) -> DataFrame:
     """Raw array elements of every message with position and JSON kind, before any typing."""
     msgs = _messages(spark, tables)
@@ -222,28 +227,3 @@ def serial_ids(spark: SparkSession, tables: str) -> DataFrame:
     stored = TableFolder(spark, tables).read("coin_records")
     base = stored.select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
     return assign_serial_ids(rows, base).select("partition", "offset", "pos", "id")
-
-
-
-def poll_latency(spark: SparkSession, tables: str, accuracy: int = 10_000) -> DataFrame:
-    """Seconds from each poll's scheduled tick to its message timestamp, per topic and UTC day.
-
-    The tick is the message timestamp floored to the feed's poll interval; late appends stamped
-    hours early fall into their own tick, so this measures how long a poll took to publish.
-    Median and 95th percentile come from a sketch with rank error at most n / accuracy.
-    """
-    use_utc(spark)
-    feeds = feeds_from(spark, tables)
-    out = None
-    for feed in feeds.values():
-        msgs = _messages(spark, tables, feed.topic).select("topic", "timestamp")
-        step = feed.poll_minutes * 60_000_000
-        t = F.unix_micros("timestamp")
-        lag = ((t - F.floor(t / step) * step) / 1e6).alias("lag")
-        part = msgs.select("topic", F.to_date("timestamp").alias("day"), lag)
-        out = part if out is None else out.unionByName(part)
-    q = F.percentile_approx("lag", [0.5, 0.95], accuracy)
-    return (out.groupBy("topic", "day")
-            .agg(F.count(F.lit(1)).alias("messages"), q.alias("q"), F.max("lag").alias("max_s"))
-            .select("topic", "day", "messages", F.col("q")[0].alias("p50_seconds"),
-                    F.col("q")[1].alias("p95_seconds"), F.col("max_s").alias("max_seconds")))

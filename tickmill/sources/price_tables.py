@@ -23,12 +23,13 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tickmill.feeds import Feed
-from tickmill.operators.ids import assign_serial_ids
+from tickmill.operators.ids import MESSAGE_BLOCK, assign_serial_ids
 
 COMMIT_SCHEMA = StructType([
     StructField("segment", StringType()),
@@ -59,45 +60,18 @@ def _exists(path: str) -> bool:
     return os.path.exists(local)
 
 
-def _attempt(segment: str) -> str:
-    return f"{segment}.{uuid.uuid4().hex[:12]}"
-
-
-def any_of(conditions: list[Column]) -> Column:
-    """OR of the conditions as a balanced tree, so a thousand ranges nest ten levels deep
-    instead of a thousand (deep expression trees overflow the optimizer's recursion)."""
-    if not conditions:
-        return F.lit(False)
-    while len(conditions) > 1:
-        paired = [a | b for a, b in zip(conditions[0::2], conditions[1::2])]
-        conditions = paired + ([conditions[-1]] if len(conditions) % 2 else [])
-    return conditions[0]
-
-
-# Most ranges tested as one filter expression; beyond it, very wide expressions compile slowly
-# (or not at all), and the ranges are joined as a small table instead.
-FILTER_RANGES = 32
-
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at a path, or None when nothing is there; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
-def within_ranges(spark: SparkSession, ledger: DataFrame, ranges: list) -> DataFrame:
-    """Ledger rows inside one of the (source, part, lowest seq, highest seq) ranges.
 
-    A few ranges become one filter that reaches the Parquet scan.  Many ranges keep a coarse
-    filter (their sources and overall seq span) at the scan and are matched by a semi-join
-    with the ranges as a broadcast table; the caller passes at most one range per topic
-    partition of a batch, so that table has a known, small bound.
-    """
-    if len(ranges) <= FILTER_RANGES:
-        return ledger.where(any_of([
-            (F.col("source") == source) & (F.col("part") == part) & F.col("seq").between(lo, hi)
-            for source, part, lo, hi in ranges]))
-    bounds = spark.createDataFrame([tuple(r) for r in ranges],
-                                   "r_source string, r_part long, r_lo long, r_hi long")
-    coarse = (F.col("source").isin(sorted({r[0] for r in ranges})) &
-              F.col("seq").between(min(r[2] for r in ranges), max(r[3] for r in ranges)))
-    inside = ((F.col("source") == F.col("r_source")) & (F.col("part") == F.col("r_part")) &
-              F.col("seq").between(F.col("r_lo"), F.col("r_hi")))
-    return ledger.where(coarse).join(F.broadcast(bounds), inside, "left_semi")
+def _attempt(segment: str) -> str:
+    return f"{segment}.{uuid.uuid4().hex[:12]}"
 
 
 class PriceTable:
@@ -176,15 +150,15 @@ class PriceTable:
         """Create the table when absent; an existing table, rows included, is left as it is."""
         if self.commits():
             return
-        schema = self.feed.table_schema()
         folder = _attempt(BASE_SEGMENT)
-        if self.base is not None:
-            stats = (self.spark.read.parquet(self.base)
-                     .agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).first())
+        stored = read_if_present(self.spark, self.base) if self.base is not None else None
+        if stored is not None:
+            stats = stored.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).first()
             self._commit(BASE_SEGMENT, folder, "base", stats["n"], None, None, stats["m"])
         else:
-            self.spark.createDataFrame([], schema).write.parquet(f"{self.data}/{folder}")
-            self._commit(BASE_SEGMENT, folder, "base", 0, None, None, None)
+            (self.spark.createDataFrame([], self.feed.table_schema())
+             .write.parquet(f"{self.data}/{folder}"))
+            self._commit(BASE_SEGMENT, folder, "created", 0, None, None, None)
 
     def read(self) -> DataFrame:
         """The committed rows, with the declared schema."""
@@ -235,29 +209,27 @@ class PriceTable:
             return None
         return self.spark.read.parquet(self._side(name, c["folder"]))
 
-    def _ledger_entries(self, exclude: str | None = None) -> list[tuple[str, str]]:
+    def _ledger_entries(self) -> list[tuple[str, str]]:
         """(segment, ledger folder) of committed writes, less the segments a compaction folded
         into its own ledger."""
         commits = self.commits()
         folded = {seg for c in commits if "loaded" in (c["outputs"] or "").split(",")
                   for seg in (c["replaces"] or "").split(",") if seg}
         return [(c["segment"], f"{self.ledger_dir}/{c['folder']}") for c in commits
-                if c["segment"] != exclude and c["segment"] not in folded
+                if c["segment"] not in folded
                 and "loaded" in (c["outputs"] or "").split(",")]
 
-    def loaded(self, exclude: str | None = None, ranges: list | None = None) -> DataFrame:
-        """Identities of messages loaded by committed writes (other than `exclude`).
+    def loaded(self, between: tuple[int | None, int | None] | None = None) -> DataFrame:
+        """Identities of messages loaded by committed writes.
 
-        `ranges` of (source, part, lowest seq, highest seq) restrict the read to those ranges;
-        the filter reaches the Parquet scan, whose statistics skip files outside them.
+        `between` (lowest and highest seq) restricts the read; the filter reaches the Parquet
+        scan, whose statistics skip files outside it.
         """
-        folders = [folder for _, folder in self._ledger_entries(exclude)]
+        folders = [folder for _, folder in self._ledger_entries()]
         if not folders:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(*folders)
-        if ranges is not None:
-            ledger = within_ranges(self.spark, ledger, ranges)
-        return ledger
+        return ledger if between is None else ledger.where(F.col("seq").between(*between))
 
     def live_appends(self) -> int:
         """Live segments written by appends (not yet compacted)."""
@@ -266,7 +238,7 @@ class PriceTable:
     # -- writes --------------------------------------------------------------------------------
     def append(self, rows: DataFrame, segment: str, ledger=None,
                outputs: dict[str, DataFrame] | None = None, order=("partition", "offset", "pos"),
-               origin: tuple[str, ...] = ()) -> int:
+               origin: tuple[str, ...] = (), block: int = MESSAGE_BLOCK) -> int:
         """Append typed rows under new serial ids as one atomic, replayable write.
 
         `rows` carries the table columns except `id`, plus the three ordering columns that fix
@@ -275,8 +247,9 @@ class PriceTable:
         `ledger` is a DataFrame of loaded message identities, or a function building it from the
         staged rows.  A segment that is already committed is skipped (a replayed batch is written
         at most once); otherwise this attempt writes its own folders and commits them.  With
-        `origin`, the new ids and those input columns go to the `origin` output.  Returns the
-        number of rows written.
+        `origin`, the new ids and those input columns go to the `origin` output.  `block` is the
+        span of the second ordering column whose rows one task numbers.  Returns the number of
+        rows written.
         """
         commits = self.commits()
         if any(c["segment"] == segment for c in commits):
@@ -286,7 +259,7 @@ class PriceTable:
         rows.write.parquet(self._side("staging", folder))
         staged = self.spark.read.parquet(self._side("staging", folder))
         p, o, s = order
-        with_ids = assign_serial_ids(staged, base, p, o, s)
+        with_ids = assign_serial_ids(staged, base, p, o, s, block)
         cols = ["id", self.feed.name_field, *self.feed.value_columns, "date"]
         written = []
         if origin:

@@ -100,14 +100,20 @@ def publish_to_export(messages: DataFrame, path: str, topic: str) -> None:
     """Append unkeyed messages (`value` binary, `timestamp`) to a Parquet topic export.
 
     A file export has no broker to hand out offsets, so this publish numbers its messages in
-    partition 0 in (timestamp, value) order, in hourly blocks (see `dense_numbering`), which keeps
-    a replay of the same messages identical.
+    partition 0, after the topic's highest offset there.  They are numbered by minute, and inside
+    a minute by a hash of the message, so no task gets all messages of a busy time.
     """
     from tickmill.operators.ids import dense_numbering
-
-    hour = F.floor(F.unix_seconds(F.col("timestamp").cast("timestamp")) / 3600)
-    numbered = dense_numbering(messages.select("value", "timestamp"), [hour],
-                               ["timestamp", "value"], start=-1, name="offset")
+    from tickmill.sources.price_tables import read_if_present
+
+    stored = read_if_present(messages.sparkSession, path)
+    last = None if stored is None else stored.where(
+        (F.col("topic") == topic) & (F.col("partition") == 0)).agg(F.max("offset")).first()[0]
+    minute = F.floor(F.unix_seconds(F.col("timestamp").cast("timestamp")) / 60)
+    numbered = dense_numbering(messages.select("value", "timestamp"),
+                               [minute, F.pmod(F.xxhash64("value"), F.lit(64))],
+                               ["timestamp", "value"], start=-1 if last is None else last,
+                               name="offset")
     (numbered.select(F.lit(None).cast("binary").alias("key"), "value",
                      F.lit(topic).alias("topic"), F.lit(0).alias("partition"), "offset",
                      F.col("timestamp").cast("timestamp").alias("timestamp"),

@@ -37,6 +37,7 @@ from tickmill.functions.calendar import floor_to_minutes
 from tickmill.functions.json_messages import payload_text, split_elements
 from tickmill.operators.ingest import ingest
 from tickmill.operators.sequence import previous_in_order
+from tickmill.sources.price_tables import read_if_present
 from tickmill.sources.topics import MESSAGE_ID
 
 _TYPES = {"string": StringType(), "double": DoubleType(), "int": IntegerType(),
@@ -50,11 +51,7 @@ def _schema(ddl: str) -> StructType:
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+    return read_if_present(spark, path) is not None
 
 
 class Changelog:
