@@ -74,7 +74,7 @@ def _encoded(text: str | None) -> bytes:
 
 
 def repeated_names(docs: DataFrame, length: int) -> np.ndarray:
-    """The bitmap (64-bit words) of the names that stand in more than one place.
+    """The bitmap (as bytes) of the names that stand in more than one place.
 
     Names are counted in Spark; what reaches the driver is the bitmap, whose size is fixed.
     """
@@ -85,13 +85,15 @@ def repeated_names(docs: DataFrame, length: int) -> np.ndarray:
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     repeated = (texts.select(F.explode(names("text")).alias("name")).groupBy("name")
                 .agg(F.count("*").alias("n")).where("n > 1"))
-    bit = F.pmod("name", F.lit(BITMAP_BITS))
-    words = (repeated.select(F.shiftright(bit, 6).alias("word"),
-                             F.expr(f"shiftleft(1L, cast(pmod(name, {BITMAP_BITS}) % 64 as int))")
-                             .alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
-    bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
-    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    # Positions count from 1 here; a row of the result holds the bits of one bucket.
+    bit = F.pmod("name", F.lit(BITMAP_BITS)) + 1
+    buckets = (repeated.select(F.bitmap_bucket_number(bit).alias("bucket"),
+                               F.bitmap_bit_position(bit).alias("bit"))
+               .repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
+    for row in buckets.toLocalIterator():
+        bits = np.frombuffer(row["bits"], np.uint8)
+        bitmap[(row["bucket"] - 1) * len(bits): row["bucket"] * len(bits)] = bits
     return bitmap
 
 
@@ -103,7 +105,7 @@ def candidate_runs(docs: DataFrame, length: int) -> DataFrame:
         data = _encoded(text)
         names, starts, counts = name_runs(data, length)
         at = names % BITMAP_BITS
-        hit = np.flatnonzero(bitmap.value[at >> 6] >> (at & 63) & 1)
+        hit = np.flatnonzero(bitmap.value[at >> 3] >> (at & 7) & 1)
         return [{"name": n, "start": s, "bytes": data[s: s + c + length - 1]}
                 for n, s, c in zip(names[hit].tolist(), starts[hit].tolist(), counts[hit].tolist())]
 
@@ -139,11 +141,11 @@ def sort_passages(data: np.ndarray, at: np.ndarray, group: np.ndarray, length: i
     return first
 
 
-def _spans(rows: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Repeated bytes of one partition's runs (in name and document order).
+def _spans(rows: pd.DataFrame, outermost: list[int], length: int) -> pd.DataFrame:
+    """Repeated bytes of the runs of whole names (in name and document order).
 
-    Rows with a passage are those of the outermost names that were first here; they may still
-    be repeated from an earlier partition.
+    Rows with a passage are those of the partition's outermost names that were first here; they
+    may still be repeated from an earlier partition.
     """
     names, starts = rows.name.to_numpy(), rows.start.to_numpy()
     docs = pd.factorize(rows.doc_id, use_na_sentinel=False)[0]
@@ -168,7 +170,7 @@ def _spans(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     begins = np.flatnonzero(repeated & ~(np.append(False, repeated[:-1]) & (shift > 0)))
     goes_on = np.append(repeated[1:] & (shift[1:] > 0), False)[: len(run)]
     ends = np.flatnonzero(repeated & ~goes_on)
-    outer = np.flatnonzero(np.isin(names[run], names[[0, -1]]) & ~repeated)
+    outer = np.flatnonzero(np.isin(names[run], outermost) & ~repeated)
 
     source = np.concatenate([here[whole], run[begins], run[outer]])
     out = rows.iloc[source][["doc_id", "text_hash"]].reset_index(drop=True)
@@ -185,9 +187,9 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     order = [F.col("doc_id").isNull(), F.col("doc_id"), F.col("start")]
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [b for b in batches if len(b)]
-        if rows:
-            yield _spans(pd.concat(rows, ignore_index=True), length)
+        rows = pd.concat(list(batches), ignore_index=True)
+        if len(rows):
+            yield _spans(rows, rows.name.iloc[[0, -1]].tolist(), length)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = materialise(
