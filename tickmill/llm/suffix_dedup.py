@@ -187,9 +187,17 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     order = [F.col("doc_id").isNull(), F.col("doc_id"), F.col("start")]
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if len(rows):
-            yield _spans(rows, rows.name.iloc[[0, -1]].tolist(), length)
+        first, held = None, None
+        for batch in batches:
+            if len(batch):
+                rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+                first = rows.name.iloc[0] if first is None else first
+                last = (rows.name == rows.name.iloc[-1]).to_numpy()  # may go on in the next batch
+                if not last.all():
+                    yield _spans(rows[~last], [first], length)
+                held = rows[last]
+        if held is not None:
+            yield _spans(held, [first, held.name.iloc[0]], length)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = materialise(
