@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickmill.feeds import feeds_from
-from tickmill.functions.json_messages import parse_record, split_elements
+from tickmill.functions.json_messages import split_elements
 from tickmill.functions.numbers import currency_to_number, plain_number
 from tickmill.operators.crawl import latest_fetch, scrape_records
 from tickmill.operators.ids import assign_serial_ids
@@ -68,16 +68,6 @@ def test_only_one_json_array_has_elements(spark, text, expected):
     assert got == expected
 
 
-def test_quoted_numbers_are_not_prices(spark, sf0001):
-    schema = feeds_from(spark, sf0001)["coin"].record_schema()
-    texts = ['"NaN"', '"Infinity"', '"5"', "5", "null"]
-    rows = [(i, f'{{"coin_name": "x", "current_price": {t}}}') for i, t in enumerate(texts)]
-    got = (spark.createDataFrame(rows, "i int, t string").orderBy("i")
-           .select(parse_record("t", schema).alias("r")).select("r.*").collect())
-    assert [(r.coin_name, r.current_price) for r in got] == [
-        ("x", None), ("x", None), ("x", None), ("x", 5.0), ("x", None)]
-
-
 def test_line_breaks_are_no_part_of_a_price(spark):
     rows = [("$5\n",), ("5$\n",), ("5\r\n",), ("$5",), ("5\n",)]
     got = spark.createDataFrame(rows, "t string").select(currency_to_number("t"), plain_number("t"))

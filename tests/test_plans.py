@@ -49,9 +49,9 @@ def test_scrape_parses_once_and_never_shuffles_page_bodies(spark, sf001):
 def test_serial_ids_order_only_the_block_table(spark, sf001):
     plan = _plan(topic_jobs.serial_ids(spark, sf001))
     inputs = re.findall(r"Input \[\d+\]: \[(.*?)\]\nArguments: SinglePartition", plan)
-    # Only the block counts (one row per block) and the one-value partial max(id) are gathered.
-    assert sum("_blk_rows" in i for i in inputs) == 1
-    assert all("_blk_rows" in i or re.fullmatch(r"max#\d+L?", i) for i in inputs)
+    # Only the counts per topic partition and the one-value partial max(id) are gathered.
+    assert sum("_n#" in i for i in inputs) == 1
+    assert all("_n#" in i or re.fullmatch(r"max#\d+L?", i) for i in inputs)
 
 
 def test_series_walk_has_no_window_over_a_whole_coin(spark, sf001):
