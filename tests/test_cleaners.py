@@ -78,9 +78,23 @@ HTML_CASES = [
     ("A(1) B(2)", '<h1 class="A(1) B(2) C">x</h1>', None),
     ("p", '<span class="p">&#36;1&nbsp;000</span>', "$1 000"),
     ("p", '<p class="p">open <b>bold', "open bold"),
-    ("p", '<div class="p"><style>.a{}</style>9<script>x</script></div>', "9"),
+    ("p", '<div class="p"><style>.a{}</style>9<script>x</script></div>', ".a{}9x"),
     ("p", '<img class="p"><i class="p">2</i>', ""),
     ("p", '<div class="P">1</div>', None),
+    ("p", '<p class="p">one<p>two', "one"),
+    ("p", '<p class="p">one<b>bold<div>two</div>', "onebold"),
+    ("p", '<p class="p">one<button><p>in</p></button>two<h2>three</h2>', "oneintwo"),
+    ("p", '<ul><li class="p">one<ul><li>in<li>ner</ul>more<li>two</ul>', "oneinnermore"),
+    ("p", '<dl><dt class="p">term<dd>text</dl>', "term"),
+    ("p", '<table><tr><td class="p">1<td>2<tr><td>3</table>4', "1"),
+    ("p", '<table><tr class="p"><td>1<td>2<tr><td>3</table>4', "12"),
+    ("p", '<div class="p"><table><td>1</div>2</table>3</div>4', "123"),
+    ("p", '<select><option class="p">1<option>2</select>', "1"),
+    ("p", '<div class="p"/>x</div>y', "x"),
+    ("p", '<svg><g class="p"/>x</svg>', ""),
+    ("p", '<span class="p">a<div>b</span>c</div>d</span>e', "abcd"),
+    ("p", '<div class="p">1<b><p>2</b>3</p>4</div>5', "1234"),
+    ("p", '<a class="p">one<a>two</a>', "one"),
 ]
 
 

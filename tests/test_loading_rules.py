@@ -10,13 +10,16 @@ import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickmill.feeds import feeds_from
-from tickmill.functions.json_messages import split_elements
+from tickmill.functions.json_messages import (element_kind, element_text, parse_record,
+                                              split_elements, split_variants)
 from tickmill.functions.numbers import currency_to_number, plain_number
 from tickmill.operators.crawl import latest_fetch, scrape_records
 from tickmill.operators.ids import assign_serial_ids
 from tickmill.plans import table_jobs
+from tickmill.session import keep_last_of_repeated_keys
 from tickmill.sources.price_tables import PriceTable
 from tickmill.sources.topics import publish_to_export, read_topic_export, stream_topic_export
 
@@ -68,6 +71,39 @@ def test_only_one_json_array_has_elements(spark, text, expected):
     assert got == expected
 
 
+# Made-up elements for the test: the element, what kind it is, and the price read from it.
+WORDS = [
+    ('{"coin_name": "a", "current_price": NaN}', "object", "nan"),
+    ('{"coin_name": "a", "current_price": "NaN"}', "object", None),
+    ('{"coin_name": "NaN", "current_price": "Infinity"}', "object", None),
+    ('{"coin_name": "a", "current_price": -Infinity}', "object", "-inf"),
+    ('{"coin_name": "a", "current_price": 1, "current_price": 2}', "object", "2.0"),
+    (json.dumps('{"coin_name": "a", "current_price": "NaN"}'), "string", None),
+    (json.dumps('{"coin_name": "a", "current_price": NaN}'), "string", "nan"),
+    ("NaN", "number", None), ('"NaN"', "string", None),
+]
+
+
+def test_bare_words_are_numbers_and_quoted_ones_text(spark):
+    keep_last_of_repeated_keys(spark)
+    text = spark.createDataFrame([(f"[{', '.join(w for w, _, _ in WORDS)}]",)], "t string")
+    variants = text.select(F.posexplode(split_variants("t")).alias("pos", "v")).select(
+        "pos", element_kind("v").alias("kind"), element_text("v").alias("element"))
+    for row in variants.collect():
+        word, kind, _ = WORDS[row["pos"]]
+        value = json.loads(word)
+        assert row["kind"] == kind
+        got = row["element"] if kind == "string" else json.loads(row["element"])
+        assert repr(got) == repr(value)
+    schema = StructType().add("coin_name", "string").add("current_price", "float")
+    records = text.select(F.posexplode(split_elements("t")).alias("pos", "e")).select(
+        "pos", parse_record("e", schema).alias("r"))
+    for row in records.collect():
+        price = row["r"]["current_price"]
+        assert (None if price is None else repr(price)) == WORDS[row["pos"]][2], WORDS[row["pos"]]
+        assert row["pos"] != 2 or row["r"]["coin_name"] == "NaN"
+
+
 def test_line_breaks_are_no_part_of_a_price(spark):
     rows = [("$5\n",), ("5$\n",), ("5\r\n",), ("$5",), ("5\n",)]
     got = spark.createDataFrame(rows, "t string").select(currency_to_number("t"), plain_number("t"))

@@ -10,10 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # Key used to wrap a payload in an object, so that text after the array makes the parse fail.
 _WRAP_KEY = "m"
+# Words that stand for numbers in payloads.  Spark's parser quotes them when it copies JSON text, and
+# reads quoted ones as numbers, so words that were quoted from the start get a mark while it works.
+_NOT_FINITE = r"([+-]?(?:NaN|INF|Infinity))"
+_MARK = "\ufdd0"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,6 +29,21 @@ def payload_text(value: Column | str) -> Column:
     return _col(value).cast("string")
 
 
+def _has_words(text: Column) -> Column:
+    return text.contains("NaN") | text.contains("INF") | text.contains("Infinity")
+
+
+def _marked(text: Column) -> Column:
+    """The text with a mark in front of every quoted NaN or infinity."""
+    marked = F.regexp_replace(text, rf'"{_NOT_FINITE}(\\*")', f'"{_MARK}$1$2')
+    return F.when(_has_words(text), marked).otherwise(text)
+
+
+def _restored(json: Column) -> Column:
+    """JSON text copied by the parser with the words as they were: bare, or quoted if marked."""
+    return F.translate(F.regexp_replace(json, f'"{_NOT_FINITE}"', "$1"), _MARK, "")
+
+
 def _wrapped(text: Column) -> Column:
     return F.concat(F.lit('{"%s":' % _WRAP_KEY), text, F.lit("}"))
 
@@ -45,13 +64,18 @@ def split_elements(text: Column | str) -> Column:
     Objects and arrays keep their JSON text, strings give their content, `null` gives null.
     A bare object, truncated text, or anything after the closing bracket gives null.
     """
-    parsed = F.from_json(_wrapped(_col(text)), f"struct<{_WRAP_KEY}:array<string>>")
-    return F.when(_one_value(_col(text)), parsed.getField(_WRAP_KEY))
+    text = _col(text)
+    parsed = F.from_json(_wrapped(_marked(text)), f"struct<{_WRAP_KEY}:array<string>>")[_WRAP_KEY]
+    return F.when(_one_value(text), F.when(_has_words(text), F.transform(parsed, _restored))
+                  .otherwise(parsed))
 
 
 def split_variants(text: Column | str) -> Column:
-    """The elements of one JSON array as variants, which keep each element's JSON type."""
-    parsed = F.from_json(_wrapped(_col(text)), f"struct<{_WRAP_KEY}:array<variant>>")
+    """The elements of one JSON array as variants, which keep each element's JSON type.
+
+    `element_text` gives their text.  Objects with a repeated key need a session that allows them.
+    """
+    parsed = F.from_json(_wrapped(_marked(_col(text))), f"struct<{_WRAP_KEY}:array<variant>>")
     return F.when(_one_value(_col(text)), parsed.getField(_WRAP_KEY))
 
 
@@ -71,8 +95,8 @@ def element_text(variant: Column | str) -> Column:
     v = _col(variant)
     kind = element_kind(v)
     return (F.when(kind == "null", F.lit(None).cast("string"))
-            .when(kind == "string", v.cast("string"))
-            .otherwise(F.to_json(v)))
+            .when(kind == "string", F.translate(v.cast("string"), _MARK, ""))
+            .otherwise(_restored(F.to_json(v))))
 
 
 def parse_record(element: Column | str, schema: StructType) -> Column:
@@ -84,7 +108,14 @@ def parse_record(element: Column | str, schema: StructType) -> Column:
     """
     e = _col(element)
     nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.when(e.rlike(r"^\s*\{"), F.from_json(e, schema)).otherwise(nulls)
+
+    def unmarked(record: Column) -> Column:
+        return F.struct(*[(F.translate(record[f.name], _MARK, "") if f.dataType == StringType()
+                           else record[f.name]).alias(f.name) for f in schema.fields])
+
+    strict = F.transform(F.array(F.from_json(_marked(e), schema)), unmarked)[0]
+    return (F.when(~e.rlike(r"^\s*\{"), nulls).when(_has_words(e), strict)
+            .when(e.isNotNull(), F.from_json(e, schema)).otherwise(nulls))
 
 
 def encode_records(records: Column | str) -> Column:

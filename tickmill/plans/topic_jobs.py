@@ -15,7 +15,7 @@ from tickmill.functions.json_messages import (element_kind, element_text, parse_
 from tickmill.operators.ids import MESSAGE_BLOCK, assign_serial_ids
 from tickmill.operators.ingest import ingest
 from tickmill.operators.sequence import next_in_order, running_max_before
-from tickmill.session import use_utc
+from tickmill.session import keep_last_of_repeated_keys, use_utc
 from tickmill.sources.catalog import TableFolder
 from tickmill.sources.topics import ENVELOPE_COLUMNS, read_topic_export
 
@@ -58,6 +58,7 @@ def stock_topic_read(spark: SparkSession, tables: str) -> DataFrame:
 
 def message_elements(spark: SparkSession, tables: str) -> DataFrame:
     """Raw array elements of every message with position and JSON kind, before any typing."""
+    keep_last_of_repeated_keys(spark)
     msgs = _messages(spark, tables)
     exploded = msgs.select("topic", "partition", "offset", F.posexplode(
         split_variants(payload_text("value"))).alias("pos", "v"))

@@ -42,6 +42,12 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def keep_last_of_repeated_keys(spark: SparkSession) -> SparkSession:
+    """Read JSON objects that repeat a key with its last value instead of rejecting them."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return spark
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
