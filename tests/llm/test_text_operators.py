@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -160,6 +161,26 @@ def test_personal_formats():
     assert [k for *_, k in personal_data.known_formats("é 4111-1111-1111-1111, ok")] == ["card"]
 
 
+def test_addresses_are_found_as_by_one_pattern():
+    # Random strings of the characters that addresses are made of.
+    pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    chance = random.Random(5)
+    for _ in range(20_000):
+        text = "".join(chance.choices("ab1@._ ", k=chance.randint(1, 30)))
+        assert ([s[:2] for s in personal_data.mail_addresses(text)]
+                == [m.span() for m in pattern.finditer(text)]), text
+
+
+@pytest.mark.parametrize("text", ["a" * 400_000 + " 5@", "1" * 400_000 + " a@b.c.", "a@" * 100_000,
+                                  "token=abcdefghij1 " * 40_000], ids=["letters", "digits", "at", "keys"])
+def test_long_runs_take_no_longer_than_texts_of_words(text):
+    started = time.process_time()
+    weights = personal_data.Weights(np.ones(personal_data.FEATURES), 1.0, 1.0)
+    personal_data.find_personal(text, weights, 0.9)
+    secret_scan.find_secrets(text, np.zeros((len(secret_scan.ALPHABET),) * 2), 15.0)
+    assert time.process_time() - started < 10
+
+
 def test_repeated_entities_get_one_label(spark):
     rng = random.Random(4)
     texts = []

@@ -12,6 +12,7 @@ are fixed as personal, and every other token whose belief is high enough is repo
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,13 +20,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Patterns start only where a run of their first characters starts, so that a text's time grows with
+# its length also when it is one long run.
+MAILBOX = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@")
+MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KINDS = ("email", "ip", "card", "phone", "linked")
 
-TOKEN = re.compile(r"[^\s,;:!?\"'<>|]*[0-9@][^\s,;:!?\"'<>|]*")
+#: A token with a digit or an @.
+TOKEN = re.compile(r"(?<![^\s,;:!?\"'<>|])[^\s,;:!?\"'<>|0-9@]*+[0-9@][^\s,;:!?\"'<>|]*")
 _EVIDENCE = re.compile(r"[0-9@]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 FEATURES = 7
@@ -41,11 +46,21 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def mail_addresses(text: str) -> Iterator[Span]:
+    """Leftmost, non-overlapping addresses; one may start inside a run where another ended."""
+    free = 0
+    for m in MAILBOX.finditer(text):
+        start, host = max(free, m.start()), MAIL_HOST.match(text, m.end())
+        if host and start < m.end() - 1:
+            free = host.end()
+            yield start, free, "email"
+
+
 def known_formats(text: str) -> list[Span]:
     """(start, end, kind) of the known formats, leftmost and non-overlapping within a kind."""
     spans = []
     if "@" in text:
-        spans += [(*m.span(), "email") for m in EMAIL.finditer(text)]
+        spans += mail_addresses(text)
     if text.count(".") > 2:
         spans += [(*m.span(), "ip") for m in IP.finditer(text)
                   if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
@@ -100,7 +115,8 @@ def build_field(text: str, known: list[Span]) -> Field:
         at = max(at, end)
     for start, end in [*reach, (at, len(text))]:
         if start < end:
-            pieces += [(*m.span(), False) for m in TOKEN.finditer(text, start, end)]
+            pieces += [(start + m.start(), start + m.end(), False)
+                       for m in TOKEN.finditer(text[start:end])]
     pieces.sort()
     features, near, skip, last = [], [], [], {}
     for i, (start, end, _) in enumerate(pieces):

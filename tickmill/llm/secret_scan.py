@@ -8,7 +8,9 @@ explains it much better: the log-likelihood ratio of the two models is the evide
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -125,9 +127,11 @@ def find_secrets(text: str | None, ratios: np.ndarray, evidence: float) -> list[
     if not text:
         return []
     spans = known_secrets(text)
-    known = [(start, end) for start, end, _ in spans]
+    starts = [start for start, _, _ in spans]
+    reach = list(accumulate((end for _, end, _ in spans), max))
     for m in RUN.finditer(text):
-        if any(start < m.end() and m.start() < end for start, end in known):
+        before = bisect_left(starts, m.end())
+        if before and reach[before - 1] > m.start():  # touches a known secret
             continue
         codes = _codes(m[0])
         if ratios[codes[:-1], codes[1:]].sum() >= evidence:
