@@ -57,6 +57,8 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 class Changelog:
     """Versions of keyed rows written per micro-batch; reading gives the newest per key.
 
+    With `prefer`, an expression over the rows, reading gives the version where it's highest instead.
+
     Every `snapshot_every` batches the newest version of every key is also written as a
     snapshot, and a pointer row naming it is written once the snapshot is complete.  A read
     takes the newest complete snapshot and only the batches after it (pruned on the `batch`
@@ -65,7 +67,8 @@ class Changelog:
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: StructType,
-                 snapshot_every: int | None = 256):
+                 snapshot_every: int | None = 256, prefer: str = "batch"):
+        self.prefer = prefer
         self.spark, self.path, self.keys, self.schema = spark, path.rstrip("/"), keys, schema
         self.snapshot_every = snapshot_every
         self.snapshot_dir = f"{self.path}.snapshots"
@@ -101,7 +104,7 @@ class Changelog:
                       .select(*cols, F.lit(snap["upto"]).cast("long").alias("batch")))
             versions = stored.unionByName(versions.where(F.col("batch") > snap["upto"]))
         values = [c for c in cols if c not in self.keys]
-        newest = F.max_by(F.struct(*values), F.col("batch")).alias("v")
+        newest = F.max_by(F.struct(*values), F.expr(self.prefer)).alias("v")
         return versions.groupBy(*self.keys).agg(newest).select(*self.keys, "v.*").select(*cols)
 
     def snapshot(self, upto: int) -> None:
@@ -180,18 +183,25 @@ def start_hourly_bars(envelopes: DataFrame, feed: Feed, path: str, checkpoint: s
 def start_message_dedup(envelopes: DataFrame, path: str, checkpoint: str,
                         trigger: dict | None = None) -> tuple[StreamingQuery, Changelog]:
     """Each poll message once: of messages equal in topic, payload and timestamp, the lowest
-    (partition, offset) passes; messages without a payload all pass."""
+    (partition, offset) passes; messages without a payload all pass.
+
+    The stream itself keeps no state.  Every micro-batch adds its own first messages to the changelog,
+    which gives the lowest of all batches, so retries may arrive however late.
+    """
     spark = envelopes.sparkSession
-    poll_key = F.when(F.col("value").isNull(),
-                      F.concat_ws(":", F.col("partition").cast("string"),
-                                  F.col("offset").cast("string"))) \
-        .otherwise(F.sha2(F.col("value"), 256))
-    kept = (envelopes.groupBy("topic", "timestamp", poll_key.alias("poll"))
-            .agg(F.min(F.struct("partition", "offset", "value")).alias("m"))
-            .select("topic", "poll", "m.partition", "m.offset", "timestamp", "m.value"))
-    log = Changelog(spark, path, ["topic", "timestamp", "poll"],
-                    StructType(DEDUP_SCHEMA.fields + _schema("poll string").fields))
-    return _start(kept, "message-dedup", checkpoint, log.write_batch, trigger), log
+    own = F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string"))
+    marked = envelopes.select("*", F.when(F.col("value").isNull(), own)
+                              .otherwise(F.sha2("value", 256)).alias("poll"))
+    key = ["topic", "timestamp", "poll"]
+    log = Changelog(spark, path, key, StructType(DEDUP_SCHEMA.fields + _schema("poll string").fields),
+                    prefer="struct(-partition, -offset)")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = batch.groupBy(*key).agg(F.min(F.struct("partition", "offset", "value")).alias("m"))
+        log.write_batch(first.select("topic", "m.partition", "m.offset", "timestamp", "m.value",
+                                     "poll"), batch_id)
+
+    return _start(marked, "message-dedup", checkpoint, write, trigger, "append"), log
 
 
 def start_poll_counts(envelopes: DataFrame, path: str, checkpoint: str,
