@@ -71,6 +71,12 @@ def test_top_k_equals_a_full_scan(spark):
     assert sorted(map(tuple, got.collect())) == sorted(expected)
 
 
+def test_top_k_can_be_counted(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(30)]
+    vectors = top_k.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    assert top_k.search_top_k(vectors.where("vec_id < 3"), vectors, 5).count() == 15
+
+
 def test_top_k_of_few_or_no_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     two = top_k.integer_vectors(spark.createDataFrame([(1, [0.5]), (2, [-0.5, 0.1])], schema))

@@ -110,8 +110,9 @@ def search_top_k(queries: DataFrame, vectors: DataFrame, k: int = 10, shard_rows
     asked = queries.select(
         "vec_id", "v", "row", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int").alias("block"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
-    hits = (asked.groupBy("shard", "block").cogroup(dealt.groupBy("shard", "block"))
-            .applyInPandas(_search(k), HIT_SCHEMA))
+    # Written, since Spark takes away the searched columns when only some of the result is read.
+    hits = materialise(asked.groupBy("shard", "block").cogroup(dealt.groupBy("shard", "block"))
+                       .applyInPandas(_search(k), HIT_SCHEMA), "shard-hits")
     best = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return (hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
