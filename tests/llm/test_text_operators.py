@@ -263,6 +263,15 @@ def test_windows_hold_the_target_mixture(spark, tokenizers):
     assert len(mixed) > 5 and (abs(mixed / 1024 - 0.5) < 0.01).all()
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000, "a" + "\n \t" * 500_000 + "b", "x" * 300_000])
+def test_token_ids_of_very_long_runs(tokenizers, text):
+    from tokenizers import Tokenizer
+
+    full = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    assert packing.token_ids(text, tokenizers).tolist() == [
+        *full.encode(text, add_special_tokens=False).ids, packing.END_OF_DOCUMENT]
+
+
 def test_packing_an_empty_table(spark, tokenizers):
     assert packing.pack(spark.createDataFrame([], DOCS), tokenizers).collect() == []
 

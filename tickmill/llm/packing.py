@@ -34,6 +34,8 @@ SCALE = 1 << 16
 #: Sources hash into so many queues at most, which bounds the schedule that every task gets.
 QUEUES = 1 << 16
 _SPECIAL = "<|endoftext|>"
+#: The fast encoder's pattern runs out of stack in white space of about a million characters.
+SPACE_BLOCK = 1 << 14
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -49,15 +51,22 @@ def _encoders(folder: str):
     return fast, Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
 
 
+def _needs_full(text: str) -> bool:
+    """Whether a text spells out the special token, or has a whole block of white space."""
+    return _SPECIAL in text or any(
+        text[i: i + SPACE_BLOCK].isspace()
+        for i in range(0, len(text) - SPACE_BLOCK + 1, SPACE_BLOCK))
+
+
 def token_ids(text: str | None, folder: str) -> np.ndarray:
     """Ids of a text and the end-of-document id; null counts as empty.
 
-    Both encoders hold the same vocabulary.  Only texts that spell out the special token need the
-    full tokenizer, which gives that token its own id.
+    Both encoders hold the same vocabulary.  Only the full tokenizer gives the special token its own
+    id and reads very long white space.
     """
     fast, full = _encoders(folder)
     text = text or ""
-    ids = (full.encode(text, add_special_tokens=False).ids if _SPECIAL in text
+    ids = (full.encode(text, add_special_tokens=False).ids if _needs_full(text)
            else fast.encode_ordinary(text))
     return np.array([*ids, END_OF_DOCUMENT], np.uint16)
 
