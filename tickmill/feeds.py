@@ -105,12 +105,6 @@ def load_feeds(feed_config: DataFrame) -> dict[str, Feed]:
     return {r["feed"]: _feed_from_row(r) for r in feed_config.collect()}
 
 
-_LOADED: dict[tuple[str, str], dict[str, Feed]] = {}
-
-
 def feeds_from(spark: SparkSession, tables: str) -> dict[str, Feed]:
-    """Feed definitions of a table folder, read once per application."""
-    key = (spark.sparkContext.applicationId, tables.rstrip("/"))
-    if key not in _LOADED:
-        _LOADED[key] = load_feeds(spark.read.parquet(f"{tables.rstrip('/')}/feed_config.parquet"))
-    return dict(_LOADED[key])
+    """Feed definitions of a table folder."""
+    return load_feeds(spark.read.parquet(f"{tables.rstrip('/')}/feed_config.parquet"))

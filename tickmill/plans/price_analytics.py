@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -231,18 +231,20 @@ def unified_quotes(spark: SparkSession, tables: str) -> DataFrame:
     return out
 
 
+def ticker_in(name: Column) -> Column:
+    """The text between the last `(` and the closing `)` of a display name, or null."""
+    after = F.substring_index(name, "(", -1)
+    return F.when(name.endswith(")") & name.contains("(") & (F.length(after) > 1),
+                  after.substr(F.lit(1), F.length(after) - 1))
+
+
 def stock_name_ticker(spark: SparkSession, tables: str) -> DataFrame:
     """The ticker inside each stored stock display name, e.g. `Name Corp. (TICK)`, with usage."""
     rows = _stocks(spark, tables).where(F.col("stock").isNotNull())
-    after = F.substring_index("stock", "(", -1)
-    inner = F.expr("substring(substring_index(stock, '(', -1), 1, "
-                   "length(substring_index(stock, '(', -1)) - 1)")
-    ticker = F.when(F.col("stock").endswith(")") & F.col("stock").contains("(") &
-                    (F.length(after) > 1), inner)
     return (rows.groupBy("stock")
             .agg(F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"),
                  F.max("date").alias("last_date"))
-            .select("stock", ticker.alias("ticker"), "rows", "first_date", "last_date"))
+            .select("stock", ticker_in(F.col("stock")).alias("ticker"), "rows", "first_date", "last_date"))
 
 
 def symbol_coverage(spark: SparkSession, tables: str) -> DataFrame:
