@@ -181,8 +181,8 @@ def keep_first(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> Data
     prints = marked.select("doc_id", F.col("dedup_print").alias("print"), "dedup_row")
     grouped = materialise(prints.join(fingerprint_groups(prints, radius), "print")
                           .select("root", "doc_id", "dedup_row"), "grouped")
-    first = grouped.groupBy("root").agg(F.min(row)["dedup_row"].alias("first_row"))
+    first = grouped.groupBy("root").agg(F.min(row)["dedup_row"].alias("dedup_row"))
+    # Joined by row and not by group, so a group of very many copies is spread over all tasks.
     # The copies are the smaller part, and written: if few, they are broadcast.
-    copies = materialise(grouped.join(first, "root").where("dedup_row != first_row")
-                         .select("dedup_row"), "copies")
+    copies = materialise(grouped.select("dedup_row").join(first, "dedup_row", "left_anti"), "copies")
     return marked.join(copies, "dedup_row", "left_anti").select(*docs.columns)
