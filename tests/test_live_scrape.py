@@ -7,7 +7,7 @@ import json
 
 from tickmill.feeds import feeds_from
 from tickmill.plans import crawl_jobs
-from tickmill.plans.live_scrape import live_scrape_to_topic
+from tickmill.plans.live_scrape import live_scrape_to_topic, scrape_polls, web_fetcher
 
 PAGES = ("fetch_id long, list_id long, pos int, poll_ts timestamp, url string, fetched_at timestamp, "
          "http_status int, html string")
@@ -51,3 +51,18 @@ def test_first_tries_agree_with_the_archive_replay(spark, sf0001):
     replayed = crawl_jobs.coin_poll_messages(spark, sf0001).select("list_id", "poll_ts", "pos")
     live = got.where("feed = 'coin'").select("list_id", "poll_ts", "pos")
     assert live.count() > 0 and live.exceptAll(replayed).count() == 0
+
+
+def test_polls_answered_by_a_given_function(spark, sf0001):
+    coin = feeds_from(spark, sf0001)["coin"]
+    css = next(f.css_class for f in coin.fields if f.name == "current_price")
+
+    def get(url):
+        return (200, f'<i class="{css}">$5</i>', None) if url.endswith("/up") else (None, None, "timed out")
+
+    at = dt.datetime(2026, 2, 3)
+    rows = [(1, at, 0, "up", "x/up", 1), (2, at, 0, "up", "x/up", 2), (2, at, 1, "down", "x/down", 2)]
+    requests = spark.createDataFrame(
+        rows, "list_id long, poll_ts timestamp, pos int, symbol string, url string, n_symbols int")
+    got = scrape_polls(requests, coin, web_fetcher(get)(coin)).collect()
+    assert [(r.list_id, r.attempt, r.coin_name, r.current_price) for r in got] == [(1, 1, "up", 5.0)]

@@ -20,6 +20,7 @@ from tickmill.plans.schedule_jobs import scheduled_requests
 from tickmill.plans.table_jobs import work_dir
 from tickmill.session import shared_dir, use_utc
 from tickmill.sources.catalog import TableFolder
+from tickmill.sources.pages import fetch_pages, http_fetch
 from tickmill.sources.topics import publish_to_export
 
 Fetcher = Callable[[Feed], Callable[[DataFrame, int], DataFrame]]
@@ -54,6 +55,24 @@ def archive_fetcher(pages: DataFrame) -> Fetcher:
     return of_feed
 
 
+def web_fetcher(get: Callable[[str], tuple] = http_fetch) -> Fetcher:
+    """Answers requests from the web; `get` fetches one URL and gives up after a time limit."""
+    def of_feed(feed: Feed):
+        selectors = F.array(*[F.lit(f.css_class) for f in feed.fields])
+
+        def fetch(requests: DataFrame, attempt: int) -> DataFrame:
+            read = fetch_pages(requests, get).select(
+                *requests.columns, class_texts(F.when(usable(), F.col("html")), selectors).alias("texts"))
+            # Written, so that no page is fetched twice.
+            path = work_dir(requests.sparkSession, f"{feed.name}-answers")
+            read.write.parquet(path)
+            return requests.sparkSession.read.schema(read.schema).parquet(path)
+
+        return fetch
+
+    return of_feed
+
+
 def scrape_polls(requests: DataFrame, feed: Feed,
                  fetch: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
     """Records of the polls that succeed, with the attempt that did.
@@ -81,7 +100,7 @@ def live_scrape_to_topic(spark: SparkSession, tables: str, fetcher: Fetcher | No
                          topics: str | None = None) -> DataFrame:
     """Run all scheduled polls and return the published records.
 
-    Pages come from the crawl archive unless a `fetcher` is given.  Each successful poll becomes one
+    Pages come from the crawl archive unless a `fetcher` is given (`web_fetcher()` for the web).  Each successful poll becomes one
     message of its feed's topic in the export `topics`; publishing again adds to it.
     """
     use_utc(spark)
