@@ -150,6 +150,28 @@ def test_random_strings_are_found_and_long_words_are_not(spark):
     assert found == {1: [(4, 36, "random")], 2: [], 3: []}
 
 
+def trained_on_digests(spark) -> np.ndarray:
+    """Ratios learned from texts whose only secrets are hex digests."""
+    rng = random.Random(6)
+    parts = ["inter", "national", "configur", "ation", "manage", "ment", "custom", "develop", "record"]
+    # The digests are made up for the test.
+    docs = [(i, f"{''.join(rng.choices(parts, k=3))} {''.join(rng.choices(parts, k=4))} "
+                f"token={rng.getrandbits(160):040x}", "a") for i in range(2000)]
+    samples = secret_scan.labelled_strings(spark.createDataFrame(docs, DOCS))
+    return secret_scan.likelihood_ratios(secret_scan.transition_counts(samples))
+
+
+def test_keys_of_any_alphabet_are_found_where_texts_hold_only_digests(spark):
+    ratios, rng = trained_on_digests(spark), random.Random(8)
+    for alphabet in (secret_scan.ALPHABET[:62], *secret_scan.KEY_ALPHABETS):
+        # The keys are made up for the test.
+        keys = ["".join(rng.choices(alphabet, k=24)) for _ in range(200)]
+        assert sum(bool(secret_scan.find_secrets(k, ratios, 15.0)) for k in keys) >= 190, alphabet
+    for plain in ("-" * 20, "=" * 70, "+------+------+------+", "a" * 30, "40802508217876254537",
+                  "international_configuration_record"):
+        assert secret_scan.find_secrets(plain, ratios, 15.0) == [], plain
+
+
 def test_without_samples_only_known_formats_are_found(spark):
     none = spark.createDataFrame([], "text string, label int")
     ratios = secret_scan.likelihood_ratios(secret_scan.transition_counts(none))

@@ -1,12 +1,14 @@
 """Secrets in texts: known key formats, plus strings that look random to character Markov models.
 
-Two first-order character models are trained from labelled samples, one on random strings and one
-on ordinary identifiers.  A long run of key-like characters is a secret when the random model
-explains it much better: the log-likelihood ratio of the two models is the evidence, in nats.
+First-order character models are trained from labelled samples: one on ordinary words, names and
+numbers, and one on random strings of each alphabet that keys are written in.  A long run of key-like
+characters is a secret when a random model explains it much better than the ordinary one: their
+log-likelihood ratio is the evidence, in nats.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -28,7 +30,10 @@ KINDS = ("assign", "access", "hex", "random")
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-IDENTIFIER = re.compile(r"[A-Za-z0-9_]{12,}")
+ORDINARY = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+#: What keys are written in; samples of the first are labelled 1, of the second 2 and so on.
+KEY_ALPHABETS = (ALPHABET, "0123456789abcdef", "0123456789ABCDEF",
+                 "0123456789abcdefghijklmnopqrstuvwxyz", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _CODES = np.full(128, -1)
 _CODES[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 
@@ -57,69 +62,92 @@ def _codes(token: str) -> np.ndarray:
 def transition_counts(samples: DataFrame) -> np.ndarray:
     """Character pairs counted per label over labelled samples: an array [label, from, to].
 
-    `samples` has a text column and a label column (1 random, 0 ordinary).  Each task adds up its
-    own pairs, so what reaches the driver has a fixed size.  Characters outside the alphabet and
-    null samples are skipped.
+    `samples` has a text column and a label column (0 ordinary, from 1 random in the alphabets of
+    KEY_ALPHABETS).  Each task adds up its own pairs, so what reaches the driver has a fixed size.
+    Characters outside the alphabet and null samples are skipped.
     """
-    n = len(ALPHABET)
+    n, labels = len(ALPHABET), len(KEY_ALPHABETS) + 1
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(2 * n * n, np.int64)
+        total = np.zeros(labels * n * n, np.int64)
         for batch in batches:
             for text, label in zip(batch.text, batch.label):
-                if text and label in (0, 1):
+                if text and 0 <= label < labels:
                     codes = _codes(text.encode("ascii", "ignore").decode())
                     codes = codes[codes >= 0]
                     total += np.bincount(int(label) * n * n + codes[:-1] * n + codes[1:],
-                                         minlength=2 * n * n)
+                                         minlength=labels * n * n)
         at = np.flatnonzero(total)
         yield pd.DataFrame({"at": at, "n": total[at]})
 
-    out = np.zeros(2 * n * n)
+    out = np.zeros(labels * n * n)
     for row in (samples.select("text", "label").mapInPandas(count, "at long, n long")
                 .groupBy("at").agg(F.sum("n").alias("n")).collect()):
         out[row["at"]] = row["n"]
-    return out.reshape(2, n, n)
+    return out.reshape(labels, n, n)
 
 
-def likelihood_ratios(counts: np.ndarray) -> np.ndarray:
-    """log P(next | current, random) - log P(next | current, ordinary).
+def likelihood_ratios(counts: np.ndarray, odd: float = 0.05) -> np.ndarray:
+    """log P(next | current, random) - log P(next | current, ordinary), for each random label.
 
-    Pairs seen rarely fall back on how common the next character is in the label's samples.
-    Without samples both models are uniform and every ratio is zero, so nothing is reported.
+    Pairs seen rarely fall back on how common the next character is in the label's samples.  A share
+    `odd` of an ordinary string's characters may be any, since names are joined by hyphens, slashes
+    and digits in more ways than samples show; so a single pair is never strong evidence.
+    Without samples all models are uniform and every ratio is zero, so nothing is reported.
     """
     n = counts.shape[1]
     single = counts.sum(axis=1, keepdims=True) + 1.0
     single /= single.sum(axis=2, keepdims=True)
-    logs = np.log((counts + n * single) / (counts.sum(axis=2, keepdims=True) + n))
-    return logs[1] - logs[0]
+    found = (counts + n * single) / (counts.sum(axis=2, keepdims=True) + n)
+    return np.log(found[1:]) - np.log((1 - odd) * found[0] + odd / n)
+
+
+def made_strings() -> list[tuple[str, int]]:
+    """Labelled samples that don't depend on the texts, the same in every run.
+
+    Random strings are labelled by their alphabet.  Numbers are label 0, as few texts hold enough
+    long ones to show that any digit may follow another.
+    """
+    chance = random.Random(0)
+    return ([("".join(chance.choices(alphabet, k=64)), label)
+             for label, alphabet in enumerate(KEY_ALPHABETS, start=1) for _ in range(2000)]
+            + [("".join(chance.choices("0123456789", k=16)), 0) for _ in range(200)])
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
-    """Samples found in the texts themselves: values of known formats, and other identifiers.
+    """Random strings, and what is ordinary in the texts themselves.
 
-    Values of known secrets are label 1.  Identifiers of 12 and more characters that no known
-    secret touches are label 0.
+    Runs of 12 and more key-like characters that no known secret touches are label 0.  Known secrets
+    are no samples of random strings: most are hex digests, and other keys look different.
     """
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, labels = [], []
+            texts = []
             for text in batch.text:
                 if not text:
                     continue
-                spans, at = known_secrets(text), 0
-                for start, end, kind in spans:
-                    texts.append(re.split(r"[\"'\x20:=]", text[start:end])[-1])
-                    labels.append(1)
-                for start, end, _ in [*spans, (len(text), len(text), "")]:
+                at = 0
+                for start, end, _ in [*known_secrets(text), (len(text), len(text), "")]:
                     if start > at:
-                        found = IDENTIFIER.findall(text, at, start)
-                        texts += found
-                        labels += [0] * len(found)
+                        texts += ORDINARY.findall(text, at, start)
                     at = max(at, end)
-            yield pd.DataFrame({"text": texts, "label": labels}).astype({"label": "int32"})
+            yield pd.DataFrame({"text": texts, "label": 0}).astype({"text": "object", "label": "int32"})
 
-    return docs.select("text").mapInPandas(find, "text string, label int")
+    schema = "text string, label int"
+    return (docs.select("text").mapInPandas(find, schema)
+            .union(docs.sparkSession.createDataFrame(made_strings(), schema)))
+
+
+def evidence_of(run: str, ratios: np.ndarray) -> float:
+    """Nats by which the best random model explains a run better.
+
+    Counted over all pairs of characters and over the different ones, and the lower of both holds:
+    a ruler of many hyphens repeats one pair, which is no sign of chance.
+    """
+    codes = _codes(run)
+    pairs = codes[:-1] * len(ALPHABET) + codes[1:]
+    table = ratios.reshape(-1, len(ALPHABET) ** 2)
+    return np.minimum(table[:, pairs].sum(axis=1), table[:, np.unique(pairs)].sum(axis=1)).max()
 
 
 def find_secrets(text: str | None, ratios: np.ndarray, evidence: float) -> list[Span]:
@@ -133,8 +161,7 @@ def find_secrets(text: str | None, ratios: np.ndarray, evidence: float) -> list[
         before = bisect_left(starts, m.end())
         if before and reach[before - 1] > m.start():  # touches a known secret
             continue
-        codes = _codes(m[0])
-        if ratios[codes[:-1], codes[1:]].sum() >= evidence:
+        if evidence_of(m[0], ratios) >= evidence:
             spans.append((*m.span(), "random"))
     return ordered(spans)
 
