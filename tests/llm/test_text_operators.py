@@ -172,6 +172,16 @@ def test_keys_of_any_alphabet_are_found_where_texts_hold_only_digests(spark):
         assert secret_scan.find_secrets(plain, ratios, 15.0) == [], plain
 
 
+def test_short_keys_are_found_and_short_words_and_numbers_are_not(spark):
+    ratios, rng = trained_on_digests(spark), random.Random(9)
+    # The keys are made up for the test.
+    keys = ["".join(rng.choices(secret_scan.ALPHABET[:62], k=16)) for _ in range(200)]
+    assert sum(bool(secret_scan.find_secrets(f"see {k}.", ratios, 15.0)) for k in keys) >= 180
+    numbers = ["".join(rng.choices("0123456789", k=k)) for k in range(12, 20) for _ in range(50)]
+    for plain in (*numbers, "internationalrecord", "custom_record", "managementation", "-" * 12):
+        assert secret_scan.find_secrets(plain, ratios, 15.0) == [], plain
+
+
 def test_without_samples_only_known_formats_are_found(spark):
     none = spark.createDataFrame([], "text string, label int")
     ratios = secret_scan.likelihood_ratios(secret_scan.transition_counts(none))

@@ -29,8 +29,8 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "random")
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-ORDINARY = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+#: What the models learn from and judge; shorter runs hold too little evidence to tell.
+RUN = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 #: What keys are written in; samples of the first are labelled 1, of the second 2 and so on.
 KEY_ALPHABETS = (ALPHABET, "0123456789abcdef", "0123456789ABCDEF",
                  "0123456789abcdefghijklmnopqrstuvwxyz", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -129,7 +129,7 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
                 at = 0
                 for start, end, _ in [*known_secrets(text), (len(text), len(text), "")]:
                     if start > at:
-                        texts += ORDINARY.findall(text, at, start)
+                        texts += RUN.findall(text, at, start)
                     at = max(at, end)
             yield pd.DataFrame({"text": texts, "label": 0}).astype({"text": "object", "label": "int32"})
 
