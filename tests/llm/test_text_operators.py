@@ -13,6 +13,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickmill.llm import packing, personal_data, quality, secret_scan, sharding, top_k
 
@@ -237,6 +238,17 @@ def test_repeated_entities_get_one_label(spark):
     assert masked[2].startswith("call <phone> today") and "or <linked> but not 77" in masked[2]
 
 
+def test_copies_of_one_text_do_not_fill_the_sample(spark):
+    rng = random.Random(12)
+    texts = [f"+1 202 {5550000 + i} {words(rng, 5)} " + f"202{5550000 + i} {rng.randrange(99)} " * (i % 4)
+             for i in range(60)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], DOCS)
+    first = docs.orderBy(F.xxhash64("text")).first()
+    copies = spark.createDataFrame([tuple(first)] * 100, DOCS)
+    alone, among = (personal_data.train(d, max_docs=40) for d in (docs, docs.union(copies)))
+    assert np.allclose([*alone.token, alone.near, alone.skip], [*among.token, among.near, among.skip])
+
+
 def test_personal_data_of_an_empty_table(spark):
     weights = personal_data.train(spark.createDataFrame([], DOCS))
     assert personal_data.find_personal("a@b.example.org 55", weights, 0.9) == [(0, 15, "email")]

@@ -204,8 +204,8 @@ def find_personal(text: str | None, weights: Weights, belief: float) -> list[Spa
 def train(docs: DataFrame, max_docs: int = 4000) -> Weights:
     """Learn the field's weights from documents, with the known formats as labels.
 
-    At most `max_docs` documents with digits or an @ are used, those whose texts hash lowest; each
-    sends only its token features and edges to the driver.
+    At most `max_docs` different texts with digits or an @ are used, those that hash lowest, so many
+    copies of one text count once.  Each sends only its token features and edges to the driver.
     """
     @F.pandas_udf("struct<features:array<double>,known:array<boolean>,near:array<int>,skip:array<int>>")
     def fields(texts: pd.Series) -> pd.DataFrame:
@@ -215,9 +215,13 @@ def train(docs: DataFrame, max_docs: int = 4000) -> Weights:
                              "near": [f.near.ravel() for f in made],
                              "skip": [f.skip.ravel() for f in made]})
 
-    sample = (docs.where(F.col("text").rlike("[0-9@]")).select("text")
-              .orderBy(F.xxhash64("text")).limit(max_docs))
-    rows = sample.select(fields("text").alias("f")).select("f.*").toPandas()
+    texts = docs.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("hash"))
+    # The hashes are told apart first, so that only the sample's texts are shuffled.
+    highest = (texts.select("hash").distinct().orderBy("hash").limit(max_docs)
+               .agg(F.max("hash")).first()[0])
+    sample = texts.where(F.col("hash") <= F.lit(highest)).distinct()
+    rows = (sample.select("hash", fields("text").alias("f")).select("hash", "f.*").toPandas()
+            .sort_values("hash"))
     return fit([Field([], np.array(r.features, float).reshape(-1, FEATURES),
                       np.array(r.known, bool), np.array(r.near, int).reshape(-1, 2),
                       np.array(r.skip, int).reshape(-1, 2)) for r in rows.itertuples()])
