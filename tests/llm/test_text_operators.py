@@ -238,6 +238,17 @@ def test_repeated_entities_get_one_label(spark):
     assert masked[2].startswith("call <phone> today") and "or <linked> but not 77" in masked[2]
 
 
+@pytest.mark.parametrize("place", [0, 10, 20])
+def test_a_known_number_reaches_all_its_repeats(place):
+    # Plain numbers are a little more likely not to be personal.
+    weights = personal_data.Weights(np.array([-0.5] + [0.0] * (personal_data.FEATURES - 1)), 0.0, 1.5)
+    parts = ["2025550123"] * 20
+    parts.insert(place, "+1 202 5550123")
+    text = " and then ".join([*parts, "3035550199", "3035550199"])
+    kinds = [(k, text[a:b]) for a, b, k in personal_data.find_personal(text, weights, 0.9)]
+    assert sorted(kinds) == [("linked", "2025550123")] * 20 + [("phone", "+1 202 5550123")]
+
+
 def test_copies_of_one_text_do_not_fill_the_sample(spark):
     rng = random.Random(12)
     texts = [f"+1 202 {5550000 + i} {words(rng, 5)} " + f"202{5550000 + i} {rng.randrange(99)} " * (i % 4)

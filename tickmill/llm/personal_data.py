@@ -102,11 +102,12 @@ def _keys(token: str, digits: str) -> list[str]:
     return keys + ([f"#{digits[-7:]}"] if len(digits) >= 7 else [])
 
 
-def build_field(text: str, known: list[Span]) -> Field:
+def build_field(text: str, known: list[Span], anchored: bool = True) -> Field:
     """Entities are the known spans and the remaining tokens with digits or an @.
 
-    Each key links its consecutive occurrences, so a document has few edges however often
-    something is repeated.
+    Each key links its consecutive occurrences, and if `anchored` also every occurrence to the first
+    in a known format, so that what is known reaches all repeats.  A document has at most two edges
+    per token and key however often something is repeated.
     """
     pieces = [(start, end, True) for start, end, _ in known]
     at, reach = 0, []
@@ -119,7 +120,8 @@ def build_field(text: str, known: list[Span]) -> Field:
                        for m in TOKEN.finditer(text[start:end])]
     pieces.sort()
     features, near, skip, last = [], [], [], {}
-    for i, (start, end, _) in enumerate(pieces):
+    anchors, keyed = {}, []
+    for i, (start, end, fixed) in enumerate(pieces):
         token = text[start:end]
         digits = _NOT_DIGIT.sub("", token)
         features.append(_features(token, digits))
@@ -128,7 +130,16 @@ def build_field(text: str, known: list[Span]) -> Field:
         for key in _keys(token, digits):
             if key in last and last[key] != i:
                 skip.append((last[key], i))
+            keyed.append((key, i, last.get(key)))
             last[key] = i
+            if fixed:
+                anchors.setdefault(key, i)
+    if anchored:
+        # The neighbours of an anchor are linked to it already.
+        after = {(key, before): i for key, i, before in keyed}
+        skip += [(anchors[key], i) for key, i, before in keyed
+                 if key in anchors and not pieces[i][2]
+                 and anchors[key] not in (before, after.get((key, i)))]
     return Field([p[:2] for p in pieces], np.array(features, float).reshape(-1, FEATURES),
                  np.array([p[2] for p in pieces], bool), np.array(near, int).reshape(-1, 2),
                  np.array(skip, int).reshape(-1, 2))
@@ -209,7 +220,9 @@ def train(docs: DataFrame, max_docs: int = 4000) -> Weights:
     """
     @F.pandas_udf("struct<features:array<double>,known:array<boolean>,near:array<int>,skip:array<int>>")
     def fields(texts: pd.Series) -> pd.DataFrame:
-        made = [build_field(t, known_formats(t)) for t in texts]
+        # Without anchors: repeats in other forms are labelled not personal here, and many links to
+        # them would teach the field that repeats disagree.
+        made = [build_field(t, known_formats(t), anchored=False) for t in texts]
         return pd.DataFrame({"features": [f.features.ravel() for f in made],
                              "known": [f.known for f in made],
                              "near": [f.near.ravel() for f in made],
