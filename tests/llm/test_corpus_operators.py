@@ -232,6 +232,15 @@ def test_rules_and_link_graph(spark):
         (10, "notbad.example", "/", None, "allow"), (10, "notbad.example", "/", None, "allow")]
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    hosts = ["bad.example", *(f"h{i}.example" for i in range(20))]
+    rows = [(i, f"http://{host}/", f'<a href="http://{hosts[max(0, i - 1)]}/">x</a>')
+            for i, host in enumerate(hosts)]
+    out = url_trust.judge_urls(
+        spark.createDataFrame(rows, "page_id long, url string, html string"), RULES)
+    assert {r.page_id for r in out.collect() if r.verdict == "block"} == set(range(21))
+
+
 def test_spread_equals_power_iteration(spark):
     rng = np.random.default_rng(3)
     links = {(int(a), int(b)) for a, b in rng.integers(0, 12, (40, 2)) if a != b}
@@ -242,10 +251,10 @@ def test_spread_equals_power_iteration(spark):
     start = np.zeros(12)
     start[[0, 5]] = 0.15, 0.3
     score = start
-    for _ in range(12):
+    for _ in range(300):
         passed = np.zeros(12)
         for a, b in links:
             passed[b] += 0.85 * score[a] / sum(x == a for x, _ in links)
         score = start + passed
-    got = {int(r.host): r.score for r in url_trust.spread(frame, seeds).collect()}
+    got = {int(r.host): r.score for r in url_trust.spread(frame, seeds, tolerance=1e-10).collect()}
     assert all(abs(got.get(i, 0) - s) < 1e-9 for i, s in enumerate(score))

@@ -68,26 +68,31 @@ def host_links(pages: DataFrame) -> DataFrame:
             .where((F.col("source") != "") & (F.col("source") != F.col("target"))).distinct())
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 12,
+def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
            cut_every: int = 6) -> DataFrame:
     """Personalised PageRank of several walks at once: walk, host and score.
 
     `links` has walk, source and target; `seeds` has walk, host and weight.  In every round a host
     passes `damping` of its score on to its targets in equal parts, and seeds get the rest.  Scores
-    of hosts without links end there.  After `rounds` rounds damping ** rounds of the score is
-    still under way (0.14 with the defaults), far from the seeds where it matters least.
+    of hosts without links end there.  Scores only grow from round to round; the walk ends once
+    `cut_every` rounds reach no new host and raise no host's score by more than the share
+    `tolerance`, so hosts far from every seed are settled as well as near ones.
     """
     out = links.groupBy("walk", "source").agg(F.count("*").alias("targets"))
     flow = materialise(links.join(out, ["walk", "source"]), "host-links")
     start = seeds.select("walk", "host", ((1 - damping) * F.col("weight")).alias("score"))
-    scores = start
-    for turn in range(1, rounds + 1):
-        passed = (flow.join(scores.withColumnRenamed("host", "source"), ["walk", "source"])
-                  .select("walk", F.col("target").alias("host"),
-                          (damping * F.col("score") / F.col("targets")).alias("score")))
-        scores = passed.union(start).groupBy("walk", "host").agg(F.sum("score").alias("score"))
-        if turn % cut_every == 0:
-            scores = materialise(scores, "host-scores")
+    scores, moving = start, True
+    while moving:
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(cut_every):
+            passed = (flow.join(scores.withColumnRenamed("host", "source"), ["walk", "source"])
+                      .select("walk", F.col("target").alias("host"),
+                              (damping * F.col("score") / F.col("targets")).alias("score")))
+            scores = passed.union(start).groupBy("walk", "host").agg(F.sum("score").alias("score"))
+        scores = materialise(scores, "host-scores")
+        moving = not (scores.join(before, ["walk", "host"], "left")
+                      .where(F.col("before").isNull()
+                             | (F.col("score") > F.col("before") * (1 + tolerance))).isEmpty())
     return scores
 
 
