@@ -318,6 +318,19 @@ def test_windows_hold_the_target_mixture(spark, tokenizers):
     assert len(mixed) > 5 and (abs(mixed / 1024 - 0.5) < 0.01).all()
 
 
+def test_sources_with_equal_hashes_keep_their_own_shares(spark, tokenizers):
+    few, many = (spark.range(3000).select(F.concat(F.lit("s"), "id").alias("name"))
+                 .groupBy(F.pmod(F.xxhash64("name"), F.lit(packing.QUEUES)))
+                 .agg(F.sort_array(F.collect_list("name")).alias("names"))
+                 .where(F.size("names") > 1).first()["names"][:2])
+    rng = random.Random(7)
+    docs = [(i, words(rng, 90), many if i % 4 else few) for i in range(400)]
+    out = packing.pack(spark.createDataFrame(docs, DOCS), tokenizers, size=256, window_sequences=4,
+                       shares={few: 0.5, many: 0.5}).toPandas()
+    sent = out[out.doc_id % 4 == 0].groupby(out.sequence_id // 4).length.sum()
+    assert (abs(sent.iloc[:6] / 1024 - 0.5) < 0.01).all()
+
+
 @pytest.mark.parametrize("text", [" " * 2_000_000, "a" + "\n \t" * 500_000 + "b", "x" * 300_000])
 def test_token_ids_of_very_long_runs(tokenizers, text):
     from tokenizers import Tokenizer

@@ -17,7 +17,7 @@ import functools
 import os
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +31,8 @@ from tickmill.llm.common import materialise
 END_OF_DOCUMENT = 1
 #: Allowances are whole numbers of 1/SCALE tokens.
 SCALE = 1 << 16
-#: Sources hash into so many queues at most, which bounds the schedule that every task gets.
+#: Sources without a target share hash into so many queues at most, which bounds the schedule that
+#: every task gets.  Sources with one have queues of their own, numbered from here.
 QUEUES = 1 << 16
 _SPECIAL = "<|endoftext|>"
 #: The fast encoder's pattern runs out of stack in white space of about a million characters.
@@ -71,9 +72,11 @@ def token_ids(text: str | None, folder: str) -> np.ndarray:
     return np.array([*ids, END_OF_DOCUMENT], np.uint16)
 
 
-def encode_queues(docs: DataFrame, source: str, folder: str) -> DataFrame:
+def encode_queues(docs: DataFrame, source: str, folder: str, named: Sequence[str] = ()) -> DataFrame:
     """doc_id, ids (16-bit, little-endian), n, and the document's place in its queue.
 
+    Sources in `named` have queues of their own, from QUEUES on in the order given.
+
     `part` is the task that encoded the document and `at` counts the tokens which that task had
     put into the same queue before.
     """
@@ -89,8 +92,9 @@ def encode_queues(docs: DataFrame, source: str, folder: str) -> DataFrame:
             yield pd.DataFrame({"part": part, "at": at, "n": [len(x) for x in ids],
                                 "ids": [x.tobytes() for x in ids]})
 
-    queue = F.pmod(F.xxhash64(source), F.lit(QUEUES)).cast("int").alias("queue")
-    encoded = docs.select("doc_id", "text", queue).select(
+    own = [F.when(F.col(source).eqNullSafe(F.lit(name)), F.lit(i)) for i, name in enumerate(named, QUEUES)]
+    queue = F.coalesce(*own, F.pmod(F.xxhash64(source), F.lit(QUEUES)).cast("int"))
+    encoded = docs.select("doc_id", "text", queue.alias("queue")).select(
         "doc_id", "queue", encode("text", "queue").alias("e"))
     return materialise(encoded.select("doc_id", "queue", "e.*"), "token-ids")
 
@@ -175,8 +179,8 @@ def pack(docs: DataFrame, folder: str, size: int = 2048, window_sequences: int =
     Once a queue is empty the others go on in their proportions.  Null texts are just the
     end-of-document id, a null source is a source of its own, repeated rows are packed again.
     """
-    spark = docs.sparkSession
-    encoded = encode_queues(docs, source, folder)
+    shares = shares or {}
+    encoded = encode_queues(docs, source, folder, list(shares))
     parts = encoded.groupBy("queue", "part").agg(F.sum("n").alias("tokens"))
     before = F.sum("tokens").over(Window.partitionBy("queue").orderBy("part")
                                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -185,10 +189,7 @@ def pack(docs: DataFrame, folder: str, size: int = 2048, window_sequences: int =
                                       .alias("part_start")), "queue-starts")
     lengths = {r["queue"]: r["tokens"]
                for r in encoded.groupBy("queue").agg(F.sum("n").alias("tokens")).collect()}
-    names = spark.createDataFrame([(k, float(v)) for k, v in (shares or {}).items()],
-                                  "source string, share double")
-    targets = {r[0]: r[1] for r in names.select(
-        F.pmod(F.xxhash64("source"), F.lit(QUEUES)).cast("int"), "share").collect()}
+    targets = dict(enumerate(map(float, shares.values()), QUEUES))
     schedule = Schedule.plan(lengths, targets, size * window_sequences)
     total = sum(lengths.values())
 
