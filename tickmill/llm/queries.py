@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmill.llm import (contamination, near_dedup, packing, personal_data, quality, secret_scan,
-                          sharding, suffix_dedup, top_k, url_trust)
+from tickmill.llm import (contamination, merkle, near_dedup, packing, personal_data, quality, secret_scan,
+                          sharding, suffix_dedup, top_k, toxicity, turn_trie,
+                          url_trust)
 from tickmill.llm.common import read_table
 
 #: What the crawl's owner decided by hand; all other pages are judged by the hosts' links.
@@ -107,9 +109,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     return top_k.search_top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k)
 
 
-def held_out(doc_id: str = "doc_id"):
-    """Documents kept out of training: a third, by the checksum of the id's text."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
+def held_out(parts: int = 3, part: int = 1, doc_id: str = "doc_id"):
+    """Documents kept out of training: one part of several, by the checksum of the id's text."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % parts == part, F.lit(False))
 
 
 def quality_model(docs: DataFrame, spark: SparkSession, tables_dir: str) -> quality.AdditiveModel:
@@ -125,3 +127,58 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (docs.select("doc_id", held_out().alias("held_out"),
                         quality.quality_score(model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, with the mark of those the model never saw labelled."""
+    docs = read_table(spark, tables_dir, "documents")
+    unseen = held_out(5, 0)
+    labels = read_table(spark, tables_dir, "labels").where(~unseen)
+    model = toxicity.train(docs, labels.select("doc_id", F.col("toxic").alias("label")))
+    return (docs.select("doc_id", unseen.alias("held_out"),
+                        toxicity.toxicity_score(model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def branched_conversations(turns: DataFrame) -> DataFrame:
+    """Conversations that start like the first of their five.
+
+    Conversation c takes its first turns from conversation c - c % 5, as many as the checksum of its
+    number says (0 to 8), and continues with its own turns after them.
+    """
+    taken = (F.crc32(F.col("conv_id").cast("string")) % 9).cast("int")
+    firsts = turns.where(F.col("conv_id") % 5 == 0).select(
+        F.col("conv_id").alias("first_id"), F.slice("turns", 1, 8).alias("first_turns"))
+    own = F.slice("turns", taken + 1, F.greatest(F.size("turns"), F.lit(1)))
+    start = F.slice("first_turns", F.lit(1), taken)
+    return (turns.join(firsts, F.col("conv_id") - F.col("conv_id") % 5 == F.col("first_id"), "left")
+            .select("conv_id", F.when(F.col("first_id").isNull(), own)
+                    .otherwise(F.concat(start, own)).alias("turns")))
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prefix trie of all conversations, rebuilt so that they branch off from each other."""
+    turns = turn_trie.turn_sequences(read_table(spark, tables_dir, "conversations"))
+    return turn_trie.prefix_trie(branched_conversations(turns))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leaf, subroot, root and proof of every document, and which of them fail after tampering.
+
+    A fifth of the documents, by the checksum of their id, are checked with their text in lower case:
+    the root that follows from them differs as soon as a single letter did.
+    """
+    def leaf(text):
+        return merkle.row_hash(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaves = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "source", leaf(F.col("text")).alias("leaf"),
+        F.when(tampered, leaf(lowered)).alias("tampered_leaf"))
+    proven = merkle.proven_rows(leaves, "source", "doc_id", "leaf")
+    siblings = F.array_join(F.transform("steps", lambda s: F.concat(s["left"], s["right"])), "")
+    return (proven.select(
+        "doc_id", "leaf", "subroot", "root", merkle.sha256_text(siblings).alias("proof_sha256"),
+        merkle.folded(F.coalesce("tampered_leaf", "leaf"), F.col("steps")).alias("folded_root"))
+        .withColumn("verified", F.col("folded_root") == F.col("root")))
