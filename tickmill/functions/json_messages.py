@@ -99,6 +99,21 @@ def element_text(variant: Column | str) -> Column:
             .otherwise(_restored(F.to_json(v))))
 
 
+def holds_one_object(element: Column | str) -> Column:
+    """Whether an element's text is a single JSON object, with nothing after it."""
+    e = _col(element)
+    # Without inner braces nothing can follow the object; other texts must be one array element.
+    flat = e.rlike(r"^\s*\{[^{}]*\}\s*$")
+    alone = F.size(split_elements(F.concat(F.lit("["), e, F.lit("]")))) == 1
+    return F.coalesce(flat | (e.rlike(r"^\s*\{") & alone), F.lit(False))
+
+
+def object_keys(element: Column | str) -> Column:
+    """Keys of an element that is one JSON object, repeated ones included; else null."""
+    e = _col(element)
+    return F.when(holds_one_object(e), F.map_keys(F.from_json(e, "map<string,string>")))
+
+
 def parse_record(element: Column | str, schema: StructType) -> Column:
     """Parse one element against a record schema, permissively.
 
@@ -110,12 +125,12 @@ def parse_record(element: Column | str, schema: StructType) -> Column:
     nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def unmarked(record: Column) -> Column:
-        return F.struct(*[(F.translate(record[f.name], _MARK, "") if f.dataType == StringType()
+        return F.struct(*[(_restored(record[f.name]) if f.dataType == StringType()
                            else record[f.name]).alias(f.name) for f in schema.fields])
 
     strict = F.transform(F.array(F.from_json(_marked(e), schema)), unmarked)[0]
-    return (F.when(~e.rlike(r"^\s*\{"), nulls).when(_has_words(e), strict)
-            .when(e.isNotNull(), F.from_json(e, schema)).otherwise(nulls))
+    return (F.when(~holds_one_object(e), nulls).when(_has_words(e), strict)
+            .otherwise(F.from_json(e, schema)))
 
 
 def encode_records(records: Column | str) -> Column:

@@ -67,14 +67,15 @@ def explode_fields(parsed: DataFrame, feeds: dict[str, Feed], keep: list[str]) -
                     F.col("z.spec.cleaner").alias("cleaner"), F.col("z.text").alias("text")))
 
 
-def with_field_texts(pages: DataFrame, feeds: dict[str, Feed], html: str = "html") -> DataFrame:
+def with_field_texts(pages: DataFrame, feeds: dict[str, Feed], html: str = "html",
+                     scripts: bool = True) -> DataFrame:
     """Add `feed` and `texts`: raw text of each of the feed's fields, one parse per page.
 
     The parse runs where the pages are read, and `html` is dropped right after it, so page
     bodies never travel through a shuffle.
     """
     with_feed = pages.withColumn("feed", feed_of_url(F.col("url"), feeds))
-    texts = class_texts(F.col(html), selectors_of(F.col("feed"), feeds))
+    texts = class_texts(F.col(html), selectors_of(F.col("feed"), feeds), scripts)
     return (with_feed.where(F.col("feed").isNotNull()).withColumn("texts", texts).drop(html))
 
 
@@ -105,7 +106,8 @@ def latest_fetch(pages: DataFrame) -> DataFrame:
             .select(*REQUEST, "f.*", "usable", "attempts"))
 
 
-def parsed_usable_pages(pages: DataFrame, feeds: dict[str, Feed]) -> DataFrame:
+def parsed_usable_pages(pages: DataFrame, feeds: dict[str, Feed],
+                        scripts: bool = True) -> DataFrame:
     """The usable page each request uses, with its field texts: REQUEST, fetch_id, url, feed, texts.
 
     Every usable fetch is parsed where it is read; the choice (latest `fetched_at`, ties to the
@@ -113,7 +115,7 @@ def parsed_usable_pages(pages: DataFrame, feeds: dict[str, Feed]) -> DataFrame:
     Retried or repeated fetches of a request cost one extra parse each.
     """
     fetched = pages.where(usable()).select(*REQUEST, "fetch_id", "url", "fetched_at", "html")
-    parsed = with_field_texts(fetched, feeds)
+    parsed = with_field_texts(fetched, feeds, scripts=scripts)
     rank = F.struct(F.col("fetched_at"), F.col("fetch_id"))
     return (parsed.groupBy(*REQUEST)
             .agg(F.max_by(F.struct("fetch_id", "url", "feed", "texts"), rank).alias("p"))
@@ -125,7 +127,7 @@ def scrape_records(watchlists: DataFrame, pages: DataFrame, feed: Feed,
     """Records of every complete poll of the feed's watchlists found in the crawl archive.
 
     A poll is complete when every position of its list has a usable page whose fields all clean
-    to a value; one failed position suppresses the whole poll.  Returns list_id, poll_ts, pos,
+    to a value; one failed position suppresses the whole poll.  Script code is not read.  Returns list_id, poll_ts, pos,
     the record name and the numeric fields as double, as read from the pages.
     """
     lists = (watchlists.where(F.col("feed") == feed.name)
@@ -134,7 +136,7 @@ def scrape_records(watchlists: DataFrame, pages: DataFrame, feed: Feed,
     feed_pages = pages
     if feed.in_session_hours():
         feed_pages = feed_pages.where(feed_session("poll_ts", feed))
-    parsed = parsed_usable_pages(feed_pages, {feed.name: feed})
+    parsed = parsed_usable_pages(feed_pages, {feed.name: feed}, scripts=False)
     values = parsed.select(*REQUEST, *cleaned_fields(feed))
     name_key = feed.record_name_key
     valid = F.lit(True)

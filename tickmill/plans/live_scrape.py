@@ -38,7 +38,8 @@ def archive_fetcher(pages: DataFrame) -> Fetcher:
         selectors = F.array(*[F.lit(f.css_class) for f in feed.fields])
         read = (pages.where(F.col("url").startswith(feed.base_url))
                 .select(*REQUEST, "fetched_at", "fetch_id",
-                        class_texts(F.when(usable(), F.col("html")), selectors).alias("texts"))
+                        class_texts(F.when(usable(), F.col("html")), selectors, scripts=False)
+                        .alias("texts"))
                 .dropDuplicates(["fetch_id"]))
         # A request has as many fetches as it was retried.
         answers = (read.groupBy(*REQUEST)
@@ -62,7 +63,8 @@ def web_fetcher(get: Callable[[str], tuple] = http_fetch) -> Fetcher:
 
         def fetch(requests: DataFrame, attempt: int) -> DataFrame:
             read = fetch_pages(requests, get).select(
-                *requests.columns, class_texts(F.when(usable(), F.col("html")), selectors).alias("texts"))
+                *requests.columns, class_texts(F.when(usable(), F.col("html")), selectors, scripts=False)
+                .alias("texts"))
             # Written, so that no page is fetched twice.
             path = work_dir(requests.sparkSession, f"{feed.name}-answers")
             read.write.parquet(path)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmill.feeds import Feed, feeds_from
-from tickmill.functions.json_messages import (element_kind, element_text, parse_record,
-                                              payload_text, split_elements, split_variants)
+from tickmill.functions.json_messages import (element_kind, element_text, object_keys,
+                                              parse_record, payload_text, split_elements,
+                                              split_variants)
 from tickmill.operators.ids import MESSAGE_BLOCK, assign_serial_ids
 from tickmill.operators.ingest import ingest
 from tickmill.operators.sequence import next_in_order, running_max_before
@@ -96,7 +97,7 @@ def classify_messages(envelopes: DataFrame, feeds: dict[str, Feed]) -> DataFrame
     def parser(schema):
         return lambda e: parse_record(e, schema)
 
-    parsed = split.select("*", F.transform(parts, lambda e: F.json_object_keys(e)).alias("_keys"),
+    parsed = split.select("*", F.transform(parts, lambda e: object_keys(e)).alias("_keys"),
                           *[F.transform(parts, parser(f.record_schema())).alias(f"_rec_{f.name}")
                             for f in feeds.values()])
     by_topic = None
@@ -139,7 +140,7 @@ def misrouted_messages(spark: SparkSession, tables: str) -> DataFrame:
     for feed in feeds.values():
         other_name, keys = _other_feed_keys(feeds, feed)
         foreign = F.size(F.filter(parts, lambda e: F.arrays_overlap(
-            F.coalesce(F.json_object_keys(e), F.array().cast("array<string>")),
+            F.coalesce(object_keys(e), F.array().cast("array<string>")),
             F.array(*[F.lit(k) for k in keys]))))
         part = (msgs.where(F.col("topic") == feed.topic)
                 .select("topic", "partition", "offset", "timestamp",
