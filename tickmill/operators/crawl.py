@@ -157,8 +157,8 @@ def scrape_records(watchlists: DataFrame, pages: DataFrame, feed: Feed,
             .select("list_id", "poll_ts", "pos", name_key, *feed.number_fields))
 
 
-def pack_polls(records: DataFrame, feed: Feed) -> DataFrame:
-    """One message per poll: the records as a JSON array in list order, stamped with poll_ts.
+def pack_polls(records: DataFrame, feed: Feed, stamp: str = "poll_ts") -> DataFrame:
+    """One message per poll: the records as a JSON array in list order, with a poll's latest `stamp`.
 
     A poll holds one record per watchlist position, so each group is bounded by the list length.
     """
@@ -167,7 +167,7 @@ def pack_polls(records: DataFrame, feed: Feed) -> DataFrame:
     record = F.struct(*[F.col(k) for k in feed.record_keys])
     packed = (records.groupBy("list_id", "poll_ts")
               .agg(F.array_sort(F.collect_list(F.struct(F.col("pos"), record.alias("r"))))
-                   .alias("items")))
+                   .alias("items"), F.max(stamp).alias("timestamp")))
     return packed.select("list_id", "poll_ts",
                          encode_records(F.transform("items", lambda x: x["r"])).alias("value"),
-                         F.col("poll_ts").alias("timestamp"))
+                         "timestamp")

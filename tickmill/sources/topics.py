@@ -46,20 +46,25 @@ def read_topic_export(spark: SparkSession, path: str, topic: str | None = None,
     return distinct_messages(df) if distinct else df
 
 
+def stream_parquet(spark: SparkSession, path: str, schema: StructType,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream Parquet rows; `path` is a folder, whose new files arrive later, or a single file."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if path.endswith(".parquet") and not _is_dir(path):
+        folder, name = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
 def stream_topic_export(spark: SparkSession, path: str, topic: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a Parquet topic export; `path` is a folder of files or a single file.
 
     New files in the folder arrive as new micro-batches, like new offsets of a topic.
     """
-    reader = spark.readStream.schema(ENVELOPE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not _is_dir(path):
-        folder, name = path.rsplit("/", 1)
-        df = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        df = reader.parquet(path)
+    df = stream_parquet(spark, path, ENVELOPE, max_files_per_trigger)
     if topic is not None:
         df = df.where(F.col("topic") == topic)
     return df
@@ -103,22 +108,43 @@ def publish_to_export(messages: DataFrame, path: str, topic: str) -> None:
     partition 0, after the topic's highest offset there.  They are numbered by minute, and inside
     a minute by a hash of the message, so no task gets all messages of a busy time.
     """
-    from tickmill.operators.ids import dense_numbering
+    _enveloped(messages, topic, _last_offset(messages.sparkSession, path, topic)) \
+        .write.mode("append").parquet(path)
+
+
+def publish_batch_to_export(messages: DataFrame, path: str, topic: str, batch_id: int) -> None:
+    """Publish a stream's micro-batch to an export of its own, so that a replay publishes nothing new.
+
+    Offsets continue after those of earlier batches.  A replayed batch writes the same messages under the
+    same offsets again, which readers of an export count once.
+    """
+    earlier = F.col("batch") < batch_id
+    _enveloped(messages, topic, _last_offset(messages.sparkSession, path, topic, earlier)) \
+        .write.mode("append").parquet(f"{path}/batch={batch_id}")
+
+
+def _last_offset(spark: SparkSession, path: str, topic: str, where=True) -> int | None:
     from tickmill.sources.price_tables import read_if_present
 
-    stored = read_if_present(messages.sparkSession, path)
-    last = None if stored is None else stored.where(
-        (F.col("topic") == topic) & (F.col("partition") == 0)).agg(F.max("offset")).first()[0]
+    stored = read_if_present(spark, path)
+    return None if stored is None else stored.where(
+        F.lit(where) & (F.col("topic") == topic) & (F.col("partition") == 0)).agg(
+        F.max("offset")).first()[0]
+
+
+def _enveloped(messages: DataFrame, topic: str, last: int | None) -> DataFrame:
+    """Messages in the broker's envelope, with the offsets that follow `last`."""
+    from tickmill.operators.ids import dense_numbering
+
     minute = F.floor(F.unix_seconds(F.col("timestamp").cast("timestamp")) / 60)
     numbered = dense_numbering(messages.select("value", "timestamp"),
                                [minute, F.pmod(F.xxhash64("value"), F.lit(64))],
                                ["timestamp", "value"], start=-1 if last is None else last,
                                name="offset")
-    (numbered.select(F.lit(None).cast("binary").alias("key"), "value",
-                     F.lit(topic).alias("topic"), F.lit(0).alias("partition"), "offset",
-                     F.col("timestamp").cast("timestamp").alias("timestamp"),
-                     F.lit(0).alias("timestampType"))
-     .write.mode("append").parquet(path))
+    return numbered.select(F.lit(None).cast("binary").alias("key"), "value",
+                           F.lit(topic).alias("topic"), F.lit(0).alias("partition"), "offset",
+                           F.col("timestamp").cast("timestamp").alias("timestamp"),
+                           F.lit(0).alias("timestampType"))
 
 
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
