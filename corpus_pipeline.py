@@ -34,8 +34,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without 10 consecutive words of any benchmark item."""
-    found = contamination.contaminated_words(docs, read_table(spark, sf_dir, "benchmark"), 10)
-    return found.where(F.size("hit_words") == 0).select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    found = contamination.contaminated_words(rows, read_table(spark, sf_dir, "benchmark"), 10)
+    return found.where(F.size("hit_words") == 0).select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

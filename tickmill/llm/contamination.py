@@ -97,23 +97,26 @@ def meeting_offsets(terms: DataFrame, index: DataFrame, window_words: int) -> Da
 
 
 def _covered(words: Column, terms: Column, offset: Column, window_words: int) -> Column:
-    """Document positions inside an occurrence of a window of `terms` laid at `offset`.
+    """Document positions inside occurrences of windows of `terms` laid at `offset`.
 
-    Walks the item once, keeping the length of the current run of equal words; when a run reaches
-    a window's length its words are covered, and each further equal word is too.
+    Walks the item once, keeping the length of the current run of equal words.  Runs of a window's
+    length and more are covered; each becomes its positions when it ends.
     """
     need = F.least(F.lit(window_words), F.size(terms))
-    start = F.struct(F.lit(0).alias("run"), F.array().cast("array<int>").alias("hit"))
+    start = F.struct(F.lit(0).alias("run"), F.array().cast("array<array<int>>").alias("hit"))
+
+    def ended(state: Column, at: Column) -> Column:
+        return F.when(state["run"] >= need, F.concat(
+            state["hit"], F.array(F.sequence(at - state["run"], at - 1)))).otherwise(state["hit"])
 
     def step(state: Column, place: Column) -> Column:
         at = offset + place
         equal = (at >= 0) & (at < F.size(words)) & (F.get(words, at) == F.get(terms, place))
-        run = F.when(equal, state["run"] + 1).otherwise(0)
-        hit = (F.when(run == need, F.concat(state["hit"], F.sequence(at - need + 1, at)))
-               .when(run > need, F.concat(state["hit"], F.array(at))).otherwise(state["hit"]))
-        return F.struct(run.alias("run"), hit.alias("hit"))
+        return F.struct(F.when(equal, state["run"] + 1).otherwise(0).alias("run"),
+                        F.when(equal, state["hit"]).otherwise(ended(state, at)).alias("hit"))
 
-    return F.aggregate(F.sequence(F.lit(0), F.size(terms) - 1), start, step, lambda s: s["hit"])
+    return F.flatten(F.aggregate(F.sequence(F.lit(0), F.size(terms) - 1), start, step,
+                                 lambda s: ended(s, offset + F.size(terms))))
 
 
 def contaminated_words(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:
@@ -123,6 +126,7 @@ def contaminated_words(docs: DataFrame, items: DataFrame, window_words: int = 10
     `window_words` consecutive benchmark words, hit_items the items with such windows.  An item of
     fewer words is one window; items and documents without words match nothing.  Documents are
     joined by doc_id and then compared with their own text, so repeated and null ids are safe.
+    Other columns stay as they are, but those of the three names are replaced.
     """
     terms = benchmark_terms(items)
     index = build_index(docs, terms)
@@ -130,23 +134,27 @@ def contaminated_words(docs: DataFrame, items: DataFrame, window_words: int = 10
     whole = terms.groupBy("item", "item_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("place", "term"))), lambda t: t["term"])
         .alias("terms"))
-    places = (offsets.join(whole, "item").groupBy(F.col("doc_id").alias("found_id"))
-              .agg(F.collect_list(F.struct("item_id", "offset", "terms")).alias("places")))
-    words = F.transform(split_words("text"), lower_ascii)
+    # An item's words travel once to each document, however often it is found there.
+    places = (offsets.groupBy("doc_id", "item").agg(F.collect_list("offset").alias("offsets"))
+              .join(whole, "item").groupBy(F.col("doc_id").alias("found_id"))
+              .agg(F.collect_list(F.struct("item_id", "offsets", "terms")).alias("places")))
+    added = ["n_words", "hit_words", "hit_items"]
+    rows = docs.select(F.struct(*[c for c in docs.columns if c not in added]).alias("doc"))
+    text = F.col("doc.text")
     none = F.array().cast("array<struct<item:bigint,hit:array<int>>>")
-    compared = F.transform("places", lambda p: F.struct(
-        p["item_id"].alias("item"),
-        _covered(F.col("words"), p["terms"], p["offset"], window_words).alias("hit")))
-    return (docs.join(places, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
-            .withColumn("n_words", F.size(split_words("text")).cast("long"))
-            .withColumn("words", F.when(F.col("places").isNotNull(), words))
+    compared = F.transform("places", lambda p: F.struct(p["item_id"].alias("item"), F.array_distinct(
+        F.flatten(F.transform(p["offsets"], lambda offset: _covered(
+            F.col("words"), p["terms"], offset, window_words)))).alias("hit")))
+    return (rows.join(places, F.col("doc.doc_id").eqNullSafe(F.col("found_id")), "left")
+            .withColumn("n_words", F.size(split_words(text)).cast("long"))
+            .withColumn("words", F.when(F.col("places").isNotNull(),
+                                        F.transform(split_words(text), lower_ascii)))
             # Generated, so that a filter on the result doesn't compare the words once more.
             .select("*", F.inline(F.array(F.struct(
                 F.when(F.col("places").isNull(), none)
                 .otherwise(F.filter(compared, lambda f: F.size(f["hit"]) > 0)).alias("found")))))
-            .withColumn("hit_words", F.array_distinct(F.flatten(F.col("found.hit"))))
-            .withColumn("hit_items", F.array_distinct(F.col("found.item")))
-            .drop("found_id", "places", "words", "found"))
+            .select("doc.*", "n_words", F.array_distinct(F.flatten(F.col("found.hit"))).alias("hit_words"),
+                    F.array_distinct(F.col("found.item")).alias("hit_items")))
 
 
 def near_matches(docs: DataFrame, items: DataFrame, window_words: int = 10,

@@ -1,9 +1,10 @@
 """Training sequences with a controlled mixture of sources, packed without padding.
 
 Documents queue up by source.  Deficit round-robin serves the queues: every turn a queue may send
-its share of a window's tokens, and what is left of that allowance (a fraction of a token, or more
-once a neighbour runs dry) carries over to the next turn.  So each window holds the target
-proportions, over all partitions.  The stream of turns is then cut into sequences.
+its share of a window's tokens.  It saves this allowance up until it is worth a whole stretch of tokens,
+so small sources send documents and not crumbs, and what is left carries over to the next turn.  So
+windows hold the target proportions, give or take a stretch per source, over all partitions.  The
+stream of turns is then cut into sequences.
 
 The service of a queue after any number of turns is a product rounded down, so every document
 knows its place from its position in its queue alone: tasks need only the queues' lengths and
@@ -106,9 +107,17 @@ class Schedule:
     queues: np.ndarray
     lengths: np.ndarray
     allowance: np.ndarray
+    stretch: int = 1
+
+    def __post_init__(self) -> None:
+        # Queues start with different savings, which spreads what small ones send over all turns.
+        chance = self.queues * 0x9E3779B1 % (1 << 32)
+        self.saved = self.stretch - 1 - (chance * np.minimum(self.stretch, self.lengths) >> 32)
+        self.full = -(-self.lengths * SCALE // self.allowance)
 
     @classmethod
-    def plan(cls, lengths: Mapping[int, int], shares: Mapping[int, float], window: int) -> Schedule:
+    def plan(cls, lengths: Mapping[int, int], shares: Mapping[int, float], window: int,
+             stretch: int = 1) -> Schedule:
         """`shares` are target proportions; queues without one are served by their length."""
         queues = np.array(sorted(lengths), np.int64)
         size = np.array([lengths[q] for q in queues.tolist()], np.int64)
@@ -118,27 +127,28 @@ class Schedule:
             wanted = np.array([shares.get(q, 0.0) for q in queues.tolist()])
             rest = max(0.0, 1 - wanted.sum())
             share = np.where(given, wanted, share * rest / max(share[~given].sum(), 1e-12))
-        return cls(queues, size, np.maximum(1, np.round(share * window * SCALE)).astype(np.int64))
+        return cls(queues, size, np.maximum(1, np.round(share * window * SCALE)).astype(np.int64), stretch)
 
     def served(self, turns: np.ndarray) -> np.ndarray:
         """Tokens each queue has sent before each turn: an array [turn, queue]."""
-        full = -(-self.lengths * SCALE // self.allowance)
-        return np.minimum(self.lengths,
-                          np.minimum(turns[:, None], full[None, :]) * self.allowance // SCALE)
+        turns = turns[:, None]
+        allowed = np.minimum(turns, self.full) * self.allowance // SCALE + self.saved
+        return np.where(turns >= self.full, self.lengths,
+                        np.minimum(self.lengths, allowed // self.stretch * self.stretch))
 
     def pieces(self, queue: int, start: int, length: int) -> Iterator[tuple[int, int, int]]:
         """(first token, tokens, place in the stream) of a stretch of a queue, turn by turn."""
         q = int(np.searchsorted(self.queues, queue))
-        pace = int(self.allowance[q])
-        first, last = (-(-(t + 1) * SCALE // pace) - 1 for t in (start, start + length - 1))
-        turns = np.arange(first, last + 2)
-        served = self.served(turns)
-        before = served.sum(axis=1)[:-1] + np.diff(served, axis=0)[:, :q].sum(axis=1)
-        for sent, until, place in zip(served[:-1, q].tolist(), served[1:, q].tolist(),
-                                      before.tolist()):
-            a, b = max(sent, start), min(until, start + length)
-            if a < b:
-                yield a - start, b - a, place + a - sent
+        at = start
+        while at < start + length:
+            # The turn in which the allowance reaches the end of this token's stretch.
+            enough = (at // self.stretch + 1) * self.stretch - int(self.saved[q])
+            turn = min(-(-enough * SCALE // int(self.allowance[q])), int(self.full[q])) - 1
+            before, after = self.served(np.array([turn, turn + 1]))
+            place = int(before.sum() + (after - before)[:q].sum()) + at - int(before[q])
+            end = min(int(after[q]), start + length)
+            yield at - start, end - at, place
+            at = end
 
 
 def sequence_cuts(place: int, length: int, total: int, size: int) -> Iterator[tuple[int, int, int]]:
@@ -176,7 +186,7 @@ def pack(docs: DataFrame, folder: str, size: int = 2048, window_sequences: int =
     little-endian 32-bit numbers), doc_tokens, sequence_id and offset.  Every token lies in one
     piece.  Windows of `window_sequences` sequences hold the target `shares` of the sources; sources
     without one share the rest by their length, so by default the mixture is the corpus's own.
-    Once a queue is empty the others go on in their proportions.  Null texts are just the
+    Sources send at least a sequence's worth of tokens at a time.  Once a queue is empty the others go on in their proportions.  Null texts are just the
     end-of-document id, a null source is a source of its own, repeated rows are packed again.
     """
     shares = shares or {}
@@ -190,7 +200,7 @@ def pack(docs: DataFrame, folder: str, size: int = 2048, window_sequences: int =
     lengths = {r["queue"]: r["tokens"]
                for r in encoded.groupBy("queue").agg(F.sum("n").alias("tokens")).collect()}
     targets = dict(enumerate(map(float, shares.values()), QUEUES))
-    schedule = Schedule.plan(lengths, targets, size * window_sequences)
+    schedule = Schedule.plan(lengths, targets, size * window_sequences, size)
     total = sum(lengths.values())
 
     def cut(queue: int, start: int, ids: bytes) -> list[dict[str, int]]:

@@ -63,7 +63,7 @@ def known_formats(text: str) -> list[Span]:
         spans += mail_addresses(text)
     if text.count(".") > 2:
         spans += [(*m.span(), "ip") for m in IP.finditer(text)
-                  if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+                  if all(len(n := p.lstrip("0")) < 4 and int(n or "0") < 256 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 14:
             digits = _NOT_DIGIT.sub("", m[0])

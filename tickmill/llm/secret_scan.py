@@ -34,6 +34,9 @@ RUN = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 #: What keys are written in; samples of the first are labelled 1, of the second 2 and so on.
 KEY_ALPHABETS = (ALPHABET, "0123456789abcdef", "0123456789ABCDEF",
                  "0123456789abcdefghijklmnopqrstuvwxyz", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+#: Character pairs that one text can add to the ordinary model, so that a blob of base64 can't make
+#: random strings ordinary.
+TEXT_PAIRS = 256
 _CODES = np.full(128, -1)
 _CODES[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 
@@ -62,26 +65,27 @@ def _codes(token: str) -> np.ndarray:
 def transition_counts(samples: DataFrame) -> np.ndarray:
     """Character pairs counted per label over labelled samples: an array [label, from, to].
 
-    `samples` has a text column and a label column (0 ordinary, from 1 random in the alphabets of
-    KEY_ALPHABETS).  Each task adds up its own pairs, so what reaches the driver has a fixed size.
+    `samples` has a text column, a label column (0 ordinary, from 1 random in the alphabets of
+    KEY_ALPHABETS) and maybe a weight column, what each of the sample's pairs counts.  Each task adds up its own pairs, so what reaches the driver has a fixed size.
     Characters outside the alphabet and null samples are skipped.
     """
     n, labels = len(ALPHABET), len(KEY_ALPHABETS) + 1
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(labels * n * n, np.int64)
+        total = np.zeros(labels * n * n)
         for batch in batches:
-            for text, label in zip(batch.text, batch.label):
+            for text, label, weight in zip(batch.text, batch.label, batch.weight):
                 if text and 0 <= label < labels:
                     codes = _codes(text.encode("ascii", "ignore").decode())
                     codes = codes[codes >= 0]
-                    total += np.bincount(int(label) * n * n + codes[:-1] * n + codes[1:],
-                                         minlength=labels * n * n)
+                    total += weight * np.bincount(int(label) * n * n + codes[:-1] * n + codes[1:],
+                                                  minlength=labels * n * n)
         at = np.flatnonzero(total)
         yield pd.DataFrame({"at": at, "n": total[at]})
 
     out = np.zeros(labels * n * n)
-    for row in (samples.select("text", "label").mapInPandas(count, "at long, n long")
+    weight = F.col("weight") if "weight" in samples.columns else F.lit(1.0)
+    for row in (samples.select("text", "label", weight.alias("weight")).mapInPandas(count, "at long, n double")
                 .groupBy("at").agg(F.sum("n").alias("n")).collect()):
         out[row["at"]] = row["n"]
     return out.reshape(labels, n, n)
@@ -102,38 +106,41 @@ def likelihood_ratios(counts: np.ndarray, odd: float = 0.05) -> np.ndarray:
     return np.log(found[1:]) - np.log((1 - odd) * found[0] + odd / n)
 
 
-def made_strings() -> list[tuple[str, int]]:
+def made_strings() -> list[tuple[str, int, float]]:
     """Labelled samples that don't depend on the texts, the same in every run.
 
     Random strings are labelled by their alphabet.  Numbers are label 0, as few texts hold enough
     long ones to show that any digit may follow another.
     """
     chance = random.Random(0)
-    return ([("".join(chance.choices(alphabet, k=64)), label)
+    return ([("".join(chance.choices(alphabet, k=64)), label, 1.0)
              for label, alphabet in enumerate(KEY_ALPHABETS, start=1) for _ in range(2000)]
-            + [("".join(chance.choices("0123456789", k=16)), 0) for _ in range(200)])
+            + [("".join(chance.choices("0123456789", k=16)), 0, 1.0) for _ in range(200)])
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
     """Random strings, and what is ordinary in the texts themselves.
 
-    Runs of 12 and more key-like characters that no known secret touches are label 0.  Known secrets
+    Runs of 12 and more key-like characters that no known secret touches are label 0.  All runs of a text
+    together count for at most TEXT_PAIRS pairs.  Known secrets
     are no samples of random strings: most are hex digests, and other keys look different.
     """
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = []
+            texts, weights = [], []
             for text in batch.text:
                 if not text:
                     continue
-                at = 0
+                at, before = 0, len(texts)
                 for start, end, _ in [*known_secrets(text), (len(text), len(text), "")]:
                     if start > at:
                         texts += RUN.findall(text, at, start)
                     at = max(at, end)
-            yield pd.DataFrame({"text": texts, "label": 0}).astype({"text": "object", "label": "int32"})
+                pairs = sum(len(run) - 1 for run in texts[before:])
+                weights += [min(1.0, TEXT_PAIRS / max(1, pairs))] * (len(texts) - before)
+            yield pd.DataFrame({"text": pd.Series(texts, dtype="object"), "label": 0, "weight": weights})
 
-    schema = "text string, label int"
+    schema = "text string, label int, weight double"
     return (docs.select("text").mapInPandas(find, schema)
             .union(docs.sparkSession.createDataFrame(made_strings(), schema)))
 
