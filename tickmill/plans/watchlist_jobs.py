@@ -76,18 +76,23 @@ def _roster(symbols: Column) -> Column:
     return F.when(~F.exists(symbols, lambda s: s.isNull()), F.sha2(F.to_json(symbols), 256))
 
 
-def _delivered_rosters(messages: DataFrame, feed: Feed) -> DataFrame:
-    """How many messages brought each list of symbols in each five minutes."""
+def _messages_by_roster(messages: DataFrame, feed: Feed) -> DataFrame:
+    """feed, roster and timestamp of every message of the feed's topic that names a whole list."""
     schema = feed.record_schema()
     names = F.transform(split_elements(payload_text("value")),
                         lambda e: parse_record(e, schema)[feed.record_name_key])
     return (messages.where(F.col("topic") == feed.topic)
-            .select(F.lit(feed.name).alias("feed"),
-                    floor_to_minutes("timestamp", DELIVERY_MINUTES).alias("poll_ts"),
-                    names.alias("names"))
-            .withColumn("roster", _roster(F.transform("names", lambda n: _symbol(feed, n))))
-            .where(F.col("roster").isNotNull())
-            .groupBy("feed", "roster", "poll_ts").agg(F.count("*").alias("messages")))
+            .select(F.lit(feed.name).alias("feed"), "timestamp", names.alias("names"))
+            .select("feed", _roster(F.transform("names", lambda n: _symbol(feed, n))).alias("roster"),
+                    "timestamp")
+            .where(F.col("roster").isNotNull()))
+
+
+def _delivered_rosters(messages: DataFrame, feed: Feed) -> DataFrame:
+    """How many messages brought each list of symbols in each five minutes."""
+    return (_messages_by_roster(messages, feed)
+            .groupBy("feed", "roster", floor_to_minutes("timestamp", DELIVERY_MINUTES).alias("poll_ts"))
+            .agg(F.count("*").alias("messages")))
 
 
 def poll_delivery_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -118,3 +123,64 @@ def poll_delivery_report(spark: SparkSession, tables: str) -> DataFrame:
             .groupBy("list_id", "day")
             .agg(F.sum("scheduled").alias("scheduled"), F.sum("delivered").alias("delivered"),
                  F.sum("repeated").alias("repeated"), F.max("missed").alias("longest_outage")))
+
+
+def _left_over(events: DataFrame, order: list[Column], takes: Column, name: str) -> DataFrame:
+    """Add `name`: whether a taking event (`takes`) finds nothing to take among the events before it.
+
+    Takers minus the others, counted along the order, reach a new height exactly where a taker goes without.
+    """
+    so_far = Window.partitionBy("list_id").orderBy(*order)
+    up_to = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    counted = events.withColumn("height", F.sum(F.when(takes, 1).otherwise(-1)).over(up_to))
+    return (counted.withColumn(name, takes & (F.col("height") > F.greatest(
+        F.lit(0), F.coalesce(F.max("height").over(before), F.lit(0))))).drop("height"))
+
+
+def align_messages(polls: DataFrame, messages: DataFrame) -> DataFrame:
+    """Give each message to the poll it came from: list_id, poll_ts and message_ts (null without one).
+
+    `polls` has list_id and poll_ts, `messages` list_id and timestamp, each without repeats.  No
+    message comes before its poll, and earlier messages belong to earlier polls.  Of all such pairings this
+    is the one with the most pairs, and then with the least time between polls and messages.
+
+    It takes the earliest messages that can have a poll, and the latest polls that can have a message.  There
+    are equally many, and the first of one belong to the first of the other.  So three passes in order of
+    time replace the search.  A list has few hundred polls a day, which bounds its window by the time span.
+    """
+    events = (polls.select("list_id", F.col("poll_ts").alias("at"), F.lit(False).alias("sent"))
+              .unionByName(messages.select("list_id", F.col("timestamp").alias("at"),
+                                           F.lit(True).alias("sent"))))
+    sent = F.col("sent")
+    marked = _left_over(events, [F.col("at"), sent], sent, "no_poll")
+    marked = _left_over(marked, [F.desc("at"), F.desc("sent")], ~sent, "no_message")
+    paired = ~F.col("no_poll") & ~F.col("no_message")
+    # Events that are left over get negative numbers of their own.
+    nth = F.row_number().over(Window.partitionBy("list_id", "sent", paired).orderBy("at"))
+    return (marked.withColumn("nth", F.when(paired, nth).otherwise(-nth)).where(~F.col("no_poll"))
+            .groupBy("list_id", "nth")
+            .agg(F.min(F.when(~sent, F.col("at"))).alias("poll_ts"),
+                 F.min(F.when(sent, F.col("at"))).alias("message_ts"))
+            .select("list_id", "poll_ts", "message_ts"))
+
+
+def poll_durations(spark: SparkSession, tables: str) -> DataFrame:
+    """How long every scheduled poll took until its message, also when that was over five minutes.
+
+    A poll without a message has nulls.  Messages sent twice count once, and lists with equal symbols share
+    their messages.
+    """
+    use_utc(spark)
+    feeds = feeds_from(spark, tables)
+    folder = TableFolder(spark, tables)
+    lists = folder.read("watchlists").where(F.size("symbols") > 0)
+    envelopes = read_topic_export(spark, folder.path("topic_messages"))
+    sent = reduce(DataFrame.unionByName,
+                  [_messages_by_roster(envelopes, feed) for feed in feeds.values()]).distinct()
+    rosters = lists.select("list_id", "feed", _roster(F.col("symbols")).alias("roster"))
+    polls = poll_grid_of(lists, feeds).select("list_id", "poll_ts")
+    seconds = (F.unix_micros("message_ts") - F.unix_micros("poll_ts")) / 1e6
+    return (align_messages(polls, rosters.join(sent, ["feed", "roster"]).select("list_id", "timestamp"))
+            .select("list_id", "poll_ts", "message_ts", seconds.alias("seconds"),
+                    (seconds >= 60 * DELIVERY_MINUTES).alias("overrun")))

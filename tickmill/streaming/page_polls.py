@@ -11,10 +11,12 @@ replayed archive gives the same polls as the live pages did.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from collections.abc import Iterator
 from functools import reduce
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
@@ -33,6 +35,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _CLOCK = "at timestamp"
 NO_LIST = -1
 
+# Ship this module's code to Python workers, so executors need not install it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class OpenPolls(StatefulProcessor):
     """Keeps the first valid page per position of a poll, and gives them out when its time is over."""
