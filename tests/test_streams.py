@@ -286,14 +286,21 @@ def test_compaction_keeps_rows_and_ids(spark, tables, export):
     table = _staged_runs(lambda topic: table_jobs.stream_feed_to_table(
         spark, tables, "coin", root=root, topic_path=topic, max_files_per_trigger=1), export)
     before = spark_rows(table.read())
-    ledger_before = spark_rows(table.loaded())
+
+    def loaded_messages():
+        return spark_rows(table.loaded().select("source", "part", F.explode(F.sequence("first", "last"))
+                                                .alias("seq")))
+
+    ledger_before = loaded_messages()
     appended = [c for c in table.commits() if c["kind"] == "append" and c["rows"]]
     assert len(appended) >= 2
     assert table.compact() is not None
     assert spark_rows(table.read()) == before
-    # The batch ledgers are now one folder holding the same message identities.
+    # The batch ledgers are now one folder holding the same messages.
     assert len(table._ledger_entries()) == 1
-    assert spark_rows(table.loaded()) == ledger_before
+    assert loaded_messages() == ledger_before
+    # Few offsets of a topic are missing, so few ranges hold all of its messages.
+    assert table.loaded().count() < len(ledger_before) / 5
     reopened = table_jobs.price_tables(spark, tables, root)["coin"]
     assert spark_rows(reopened.read()) == before
     assert reopened.compact() is None

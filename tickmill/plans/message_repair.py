@@ -12,6 +12,7 @@ from tickmill.functions.cut_json import repaired_arrays
 from tickmill.functions.json_messages import payload_text, split_elements
 from tickmill.operators.ingest import conform_to_table, ingest
 from tickmill.operators.loading import ORDER_COLUMNS
+from tickmill.operators.offset_ranges import outside_ranges
 from tickmill.plans.table_jobs import for_each_feed, price_tables, work_dir
 from tickmill.session import use_utc
 from tickmill.sources.catalog import TableFolder
@@ -49,8 +50,7 @@ def cut_message_recovery(spark: SparkSession, tables: str, root: str | None = No
                           & (F.abs(price) != float("inf")))
         source = f"cut:{feed.topic}"
         known = table.loaded().where(F.col("source") == source)
-        fresh = good.join(known, (good["partition"] == known["part"]) & (good["offset"] == known["seq"]),
-                          "left_anti")
+        fresh = outside_ranges(good, known, {"partition": "part"}, "offset")
         table.append(conform_to_table(fresh, feed, extra=ORDER_COLUMNS), segment, lambda staged: staged.select(
             F.lit(source).alias("source"), F.col("partition").alias("part"),
             F.col("offset").alias("seq")).distinct())

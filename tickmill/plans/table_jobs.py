@@ -20,6 +20,7 @@ from tickmill.functions.numbers import repair_decimal_price
 from tickmill.operators.crawl import scrape_records
 from tickmill.operators.ingest import conform_to_table
 from tickmill.operators.loading import load_messages
+from tickmill.operators.offset_ranges import outside_ranges
 from tickmill.plans.topic_jobs import classify_messages
 from tickmill.session import shared_dir, use_utc
 from tickmill.sources.catalog import TableFolder
@@ -199,9 +200,8 @@ def backfill_from_crawl(spark: SparkSession, tables: str, root: str) -> DataFram
         records = scrape_records(folder.read("watchlists"), folder.read("quote_pages"), feed, feeds)
         source = f"crawl:{feed.name}"
         loaded = table.loaded().where(F.col("source") == source)
-        fresh = records.join(loaded, (records["list_id"] == loaded["part"]) &
-                             (_poll_seq(records["poll_ts"]) == loaded["seq"]), "left_anti")
-        fresh = fresh.withColumn("poll_seq", _poll_seq(F.col("poll_ts")))
+        fresh = outside_ranges(records.withColumn("poll_seq", _poll_seq(F.col("poll_ts"))), loaded,
+                               {"list_id": "part"}, "poll_seq")
         rows = fresh.select("list_id", "poll_seq", "pos",
                             F.col(feed.record_name_key).alias(feed.name_field),
                             *[F.col(k).alias(feed.column_for(k)) for k in feed.number_fields],

@@ -7,9 +7,13 @@ session time zone, so jobs pin it to UTC before building plans.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,8 +24,7 @@ DEFAULT_CONF = {
     # Checkpoints that cut lineage inside a job are removed once nothing references them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming de-duplication and aggregation state can be large; keep it on disk.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    STATE_STORE: ROCKSDB,
 }
 
 
@@ -42,6 +45,17 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, the only store for state of one's own."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def keep_last_of_repeated_keys(spark: SparkSession) -> SparkSession:
     """Read JSON objects that repeat a key with its last value instead of rejecting them."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -4,7 +4,7 @@ A table lives in a folder as Parquet *segments*, one per write, plus small side
 
 * `<table>.commits/`: one row per committed write (segment, folder, rows, id range, kind,
   sequence).  A write is part of the table only once its commit row exists.
-* `<table>.loaded/`: the identities of the messages a write loaded, so that a later batch
+* `<table>.loaded/`: which messages a write loaded, as ranges of offsets, so that a later batch
   replay or a restarted stream skips messages already in the table.
 * `<table>.<output>/`: extra outputs committed together with the rows (a quarantine).
 
@@ -30,6 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tickmill.feeds import Feed
 from tickmill.operators.ids import MESSAGE_BLOCK, assign_serial_ids
+from tickmill.operators.offset_ranges import merged_ranges
 
 COMMIT_SCHEMA = StructType([
     StructField("segment", StringType()),
@@ -43,11 +44,12 @@ COMMIT_SCHEMA = StructType([
     StructField("outputs", StringType()),  # side outputs written, comma-separated
     StructField("replaces", StringType()),  # segments a compaction rewrote, comma-separated
 ])
-# Identity of a loaded message: topic (or another source name), partition, offset.
+# Loaded messages: topic (or another source name), partition, and a range of offsets.
 LEDGER_SCHEMA = StructType([
     StructField("source", StringType()),
     StructField("part", LongType()),
-    StructField("seq", LongType()),
+    StructField("first", LongType()),
+    StructField("last", LongType()),
 ])
 BASE_SEGMENT = "base"
 
@@ -220,16 +222,17 @@ class PriceTable:
                 and "loaded" in (c["outputs"] or "").split(",")]
 
     def loaded(self, between: tuple[int | None, int | None] | None = None) -> DataFrame:
-        """Identities of messages loaded by committed writes.
+        """Ranges of messages loaded by committed writes.
 
-        `between` (lowest and highest seq) restricts the read; the filter reaches the Parquet
+        `between` (lowest and highest offset) restricts the read; the filter reaches the Parquet
         scan, whose statistics skip files outside it.
         """
         folders = [folder for _, folder in self._ledger_entries()]
         if not folders:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(*folders)
-        return ledger if between is None else ledger.where(F.col("seq").between(*between))
+        return ledger if between is None else ledger.where(
+            (F.col("last") >= between[0]) & (F.col("first") <= between[1]))
 
     def live_appends(self) -> int:
         """Live segments written by appends (not yet compacted)."""
@@ -244,8 +247,8 @@ class PriceTable:
         `rows` carries the table columns except `id`, plus the three ordering columns that fix
         the id order.  The rows are first staged as Parquet under the table folder, so whatever
         produced them (parsing, scraping) runs once, however many passes numbering takes.
-        `ledger` is a DataFrame of loaded message identities, or a function building it from the
-        staged rows.  A segment that is already committed is skipped (a replayed batch is written
+        `ledger` is a DataFrame of loaded messages (source, part and seq), or a function building it
+        from the staged rows.  A segment that is already committed is skipped (a replayed batch is written
         at most once); otherwise this attempt writes its own folders and commits them.  With
         `origin`, the new ids and those input columns go to the `origin` output.  `block` is the
         span of the second ordering column whose rows one task numbers.  Returns the number of
@@ -270,7 +273,9 @@ class PriceTable:
         with_ids.select(*cols).write.parquet(path)
         if ledger is not None:
             loaded = ledger(staged) if callable(ledger) else ledger
-            loaded.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields]) \
+            seq = F.col("seq").cast("long")
+            merged_ranges(loaded.select("source", F.col("part").cast("long").alias("part"),
+                                        seq.alias("first"), seq.alias("last")), ["source", "part"]) \
                 .write.parquet(f"{self.ledger_dir}/{folder}")
             written.append("loaded")
         for name, df in (outputs or {}).items():
@@ -291,7 +296,7 @@ class PriceTable:
         Streams leave one small folder per micro-batch, for rows and for the ledger of loaded
         messages; compaction keeps reads and the per-batch ledger lookup from listing and
         opening thousands of them.  Rows and ids are unchanged; the ledgers of the rewritten
-        segments are merged into one ledger sorted by (source, part, seq), so range lookups skip
+        segments are merged into one ledger sorted by (source, part, first), so range lookups skip
         most of its files.  Side outputs (quarantine, origin) stay where they are.  The old
         folders stay on disk but are no longer read.  Returns the new segment, or None when
         fewer than two segments qualify.
@@ -322,8 +327,8 @@ class PriceTable:
         ledgers = [folder for seg, folder in self._ledger_entries() if seg in set(replaced)]
         outputs = []
         if ledgers:
-            (self.spark.read.schema(LEDGER_SCHEMA).parquet(*ledgers)
-             .orderBy("source", "part", "seq")
+            (merged_ranges(self.spark.read.schema(LEDGER_SCHEMA).parquet(*ledgers), ["source", "part"])
+             .orderBy("source", "part", "first")
              .write.parquet(f"{self.ledger_dir}/{folder}"))
             outputs.append("loaded")
         self._commit(segment, folder, "compact", int(stats["n"]), stats["lo"], stats["hi"],

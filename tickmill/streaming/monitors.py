@@ -17,8 +17,8 @@ Two shapes of stateful job are used:
   batch follows the batch, not the history.  Inside the loaded days the walk runs in hour
   blocks, so one busy coin's day is still spread over many tasks.
 
-Exported copies of a message (same topic, partition and offset) are dropped with streaming
-de-duplication on the message identity.
+Exported copies of a message (same topic, partition and offset) are dropped; the state for it holds
+ranges of offsets and not single messages.
 """
 
 from __future__ import annotations
@@ -37,8 +37,9 @@ from tickmill.functions.calendar import floor_to_minutes
 from tickmill.functions.json_messages import payload_text, split_elements
 from tickmill.operators.ingest import ingest
 from tickmill.operators.sequence import previous_in_order
+from tickmill.session import keyed_state
 from tickmill.sources.price_tables import read_if_present
-from tickmill.sources.topics import MESSAGE_ID
+from tickmill.streaming.seen_offsets import distinct_stream
 
 _TYPES = {"string": StringType(), "double": DoubleType(), "int": IntegerType(),
           "bigint": LongType(), "timestamp": TimestampType(), "binary": BinaryType()}
@@ -126,12 +127,8 @@ def _start(df: DataFrame, name: str, checkpoint: str, write, trigger: dict | Non
               .option("checkpointLocation", checkpoint))
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
-
-
-def distinct_stream(envelopes: DataFrame) -> DataFrame:
-    """Drop exported copies of a message (same topic, partition and offset) from a stream."""
-    return envelopes.dropDuplicates(MESSAGE_ID)
+    with keyed_state(df.sparkSession):
+        return writer.start()
 
 
 def priced_rows(envelopes: DataFrame, feed: Feed) -> DataFrame:

@@ -24,13 +24,12 @@ from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 from tickmill.feeds import Feed
 from tickmill.functions.calendar import feed_session
 from tickmill.operators.crawl import cleaned_fields, pack_polls, usable, with_field_texts
+from tickmill.session import keyed_state
 from tickmill.sources.price_tables import read_if_present
 from tickmill.sources.topics import publish_batch_to_export, stream_parquet
 
 POLL = ["list_id", "poll_ts"]
 _PAGE = "pos int, fetched_at timestamp, fetch_id long, name string, numbers array<double>"
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Moments that move the stream's time on without a page, and the list they carry as keys can't be null.
 _CLOCK = "at timestamp"
 NO_LIST = -1
@@ -133,12 +132,8 @@ class PollAssembly:
         writer = (decided.writeStream.queryName("page-polls").outputMode("append")
                   .foreachBatch(self._write)
                   .option("checkpointLocation", f"{self.root}/checkpoint"))
-        store = self.spark.conf.get(_STORE)
-        self.spark.conf.set(_STORE, _ROCKSDB)  # the only store with timers
-        try:
+        with keyed_state(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            self.spark.conf.set(_STORE, store)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         """Store the decided polls, then publish the complete ones; a replay changes nothing."""
