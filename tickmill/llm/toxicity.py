@@ -5,8 +5,8 @@ the logarithm of how much more often it occurs in toxic than in clean labelled t
 with the clearest difference become the features of a text: present ones have the value of their
 ratio, absent ones zero.  A logistic regression then learns how much each of them counts.
 
-Ratios come from all labelled texts and are counted in Spark.  Only the regression is fitted on the
-driver, on a bounded number of texts that each are a fixed number of bits.
+The model learns from a bounded number of labelled texts.  Their n-grams are counted in Spark; for the
+regression, each text is a fixed number of bits.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickmill.llm.common import materialise
+
 #: Characters per n-gram.
 LENGTHS = (4, 5, 6, 7)
 _BETWEEN_WORDS = re.compile(r"[\W_]+")
@@ -111,15 +113,16 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def fit_weights(bits: np.ndarray, labels: np.ndarray, ratios: np.ndarray, epochs: int = 30,
+def fit_weights(bits: np.ndarray, labels: np.ndarray, ratios: np.ndarray, epochs: int = 20,
                 batch: int = 256, rate: float = 0.1, shrink: float = 1e-2) -> tuple[np.ndarray, float]:
     """Logistic regression over packed rows of present n-grams, each scaled by its ratio.
 
     Gives the weight of every n-gram (its ratio included) and the base.  Both labels count
     alike however rare one of them is.
     """
-    w, base = np.zeros(len(ratios)), 0.0
-    seen, seen_base = np.full(len(ratios), 1e-8), 1e-8
+    ratios = ratios.astype(np.float32)
+    w, base = np.zeros(len(ratios), np.float32), 0.0
+    seen, seen_base = np.full(len(ratios), 1e-8, np.float32), 1e-8
     share = np.clip(labels.mean(), 1e-9, 1 - 1e-9)
     importance = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share))
     order = np.random.default_rng(0)
@@ -129,7 +132,7 @@ def fit_weights(bits: np.ndarray, labels: np.ndarray, ratios: np.ndarray, epochs
             rows = shuffled[start:start + batch]
             x = np.unpackbits(bits[rows], axis=1, count=len(ratios)) * ratios
             p = 1 / (1 + np.exp(-np.clip(x @ w + base, -30, 30)))
-            error = (p - labels[rows]) * importance[rows]
+            error = ((p - labels[rows]) * importance[rows]).astype(np.float32)
             step, step_base = error @ x / len(rows) + shrink * w, error.mean()
             seen += step ** 2
             seen_base += step_base ** 2
@@ -139,18 +142,19 @@ def fit_weights(bits: np.ndarray, labels: np.ndarray, ratios: np.ndarray, epochs
 
 
 def train(docs: DataFrame, labels: DataFrame, features: int = 4096,
-          max_rows: int = 10_000, least_evidence: float = 15.0) -> ToxicityModel:
+          max_rows: int = 16_000, least_evidence: float = 15.0) -> ToxicityModel:
     """Learn from labelled documents: `labels` has doc_id and label (1 for toxic, else 0).
 
-    n-gram ratios come from every labelled text; `least_evidence` is the chi-squared value below
-    which a difference counts as chance.  The regression takes at most `max_rows` texts,
-    those whose ids hash lowest, as `features` bits each.  Other labels and null ids are left out; a
-    document labelled twice counts with its higher label, and one that occurs twice counts twice.
+    At most `max_rows` labels are used, those whose ids hash lowest, so learning takes as long for any
+    number of labelled documents.  `least_evidence` is the chi-squared value below which a difference
+    between toxic and clean texts counts as chance.  Other labels and null ids are left out; a document
+    labelled twice counts with its higher label, and one that occurs twice counts twice.
     With one label only, or none, every text gets that label's smoothed share.
     """
     known = (labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-             .groupBy("doc_id").agg(F.max("label").cast("int").alias("label")))
-    texts = docs.select("doc_id", "text").join(known, "doc_id")
+             .groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    texts = materialise(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), "labelled")
     of_label = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     toxic, clean = of_label.get(1, 0), of_label.get(0, 0)
     if not toxic or not clean:
@@ -171,8 +175,8 @@ def train(docs: DataFrame, labels: DataFrame, features: int = 4096,
     def present_bits(batch: pd.Series) -> pd.Series:
         return batch.map(lambda text: np.packbits(model.present(text)).tobytes())
 
-    rows = (texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-            .select(present_bits("text").alias("bits"), "label").toPandas())
+    rows = (texts.select("doc_id", present_bits("text").alias("bits"), "label")
+            .orderBy(F.xxhash64("doc_id"), "bits").limit(max_rows).toPandas())
     bits = np.frombuffer(b"".join(rows.bits), np.uint8).reshape(len(rows), -1)
     model.weights, model.base = fit_weights(bits, rows.label.to_numpy(float), best.ratio.to_numpy())
     return model
