@@ -114,6 +114,16 @@ def object_keys(element: Column | str) -> Column:
     return F.when(holds_one_object(e), F.map_keys(F.from_json(e, "map<string,string>")))
 
 
+def record_variant(element: Column | str) -> Column:
+    """An element that is one JSON object, or a string holding one, as a variant; else null.
+
+    `element_kind` tells the types of its values, bare NaN and infinities being numbers.  Repeated keys need a
+    session that keeps the last.
+    """
+    e = _col(element)
+    return F.from_json(F.when(holds_one_object(e), _marked(e)), "variant")
+
+
 def parse_record(element: Column | str, schema: StructType) -> Column:
     """Parse one element against a record schema, permissively.
 

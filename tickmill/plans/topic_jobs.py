@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tickmill.feeds import Feed, feeds_from
 from tickmill.functions.json_messages import (element_kind, element_text, object_keys,
-                                              parse_record, payload_text, split_elements,
+                                              parse_record, payload_text, record_variant, split_elements,
                                               split_variants)
 from tickmill.operators.ids import MESSAGE_BLOCK, assign_serial_ids
 from tickmill.operators.ingest import ingest
@@ -67,6 +68,31 @@ def message_elements(spark: SparkSession, tables: str) -> DataFrame:
                            element_kind("v").alias("kind"), element_text("v").alias("element"))
 
 
+def record_shape_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Per topic and day, every key and value type that poll records carry, and where each came first.
+
+    `is_new` marks what no record of an earlier day had, such as a renamed key or a price that turned into
+    text.
+    """
+    use_utc(spark)
+    keep_last_of_repeated_keys(spark)
+    elements = _messages(spark, tables).select(
+        "topic", F.to_date("timestamp").alias("day"), F.struct("timestamp", "partition", "offset").alias("at"),
+        F.explode(split_elements(payload_text("value"))).alias("element"))
+    records = elements.select("topic", "day", "at", record_variant("element").alias("record")).where(
+        F.col("record").isNotNull())
+    fields = records.lateralJoin(spark.tvf.variant_explode(F.col("record").outer()))
+    shapes = (fields.groupBy("topic", "day", "key", element_kind("value").alias("type"))
+              .agg(F.count("*").alias("records"), F.min("at").alias("first")))
+    daily = records.groupBy("topic", "day").agg(F.count("*").alias("of_records"))
+    # One row per day and shape is left here.
+    ever = F.min("day").over(Window.partitionBy("topic", "key", "type"))
+    return (shapes.withColumn("is_new", F.col("day") == ever).join(daily, ["topic", "day"])
+            .select("topic", "day", "key", "type", "records", "of_records",
+                    F.col("first.partition").alias("first_partition"),
+                    F.col("first.offset").alias("first_offset"), "is_new"))
+
+
 def _other_feed_keys(feeds: dict[str, Feed], feed: Feed) -> tuple[str, list[str]]:
     """The other feed's name and the record keys it has that this feed's records lack."""
     other = next(f for f in feeds.values() if f.name != feed.name)
