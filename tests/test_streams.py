@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tickmill.feeds import feeds_from
 from tickmill.operators.loading import load_messages
 from tickmill.plans import stream_jobs, table_jobs
+from tickmill.sources.topics import ENVELOPE
 from tickmill.sources.price_tables import PriceTable
 from tickmill.sources.topics import read_topic_export, stream_topic_export
 from tickmill.streaming.table_stream import await_all, start_table_stream
@@ -359,3 +360,37 @@ def test_changelog_snapshots_keep_the_newest_version(spark):
     log._newest(4).write.parquet(f"{log.snapshot_dir}/orphan")
     assert log._latest_snapshot()["upto"] == 3
     assert sorted(tuple(r) for r in log.read().collect()) == sorted(newest.items())
+
+
+def test_feed_outages_after_a_restart_and_late_messages(spark, tables, messages, export):
+    """Alerts equal a plain count, and a late message withdraws one."""
+    from collections import Counter
+
+    from tickmill.plans import schedule_jobs
+    grid, sent = {}, Counter()
+    lists = {r.list_id for r in spark.read.parquet(f"{tables}/watchlists.parquet").collect() if r.symbols}
+    for r in schedule_jobs.poll_grid(spark, tables).collect():
+        if r.list_id in lists:
+            grid.setdefault(r.poll_ts, set()).add(r.feed)
+    for topic, _, _, at in {(m.topic, m.partition, m.offset, m.timestamp) for m in messages.itertuples()}:
+        sent[topic[:-len("_quotes")], at.floor("5min").tz_localize(None).to_pydatetime()] += 1
+    expected = []
+    for tick, due in grid.items():
+        quiet = [f for f in ("coin", "stock") if not sent[f, tick]]
+        if len(due) == 2 and len(quiet) == 1:
+            expected.append((tick, quiet[0], max(sent["coin", tick], sent["stock", tick])))
+    root, topic = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+
+    def run():
+        return {tuple(r) for r in stream_jobs.stream_feed_outages(
+            spark, tables, root=root, topic_path=topic, max_files_per_trigger=1).collect()}
+
+    _write_chunks(topic, _split(export, 2)[:1])
+    run()
+    _write_chunks(topic, _split(export, 2)[1:], 1)
+    assert run() == set(expected)
+    # A late coin message, made up for the test, withdraws one alert.
+    tick = next(tick for tick, silent, _ in expected if silent == "coin")
+    late = [(None, b"[]", "coin_quotes", 99, 0, tick, 0)]
+    spark.createDataFrame(late, ENVELOPE).write.mode("append").parquet(topic)
+    assert run() == {alert for alert in expected if alert[0] != tick}

@@ -8,8 +8,10 @@ returns the result table as it stands after the stream has caught up.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickmill.feeds import feeds_from
+from tickmill.plans.schedule_jobs import poll_grid_of
 from tickmill.plans.table_jobs import work_dir
 from tickmill.session import use_utc
 from tickmill.sources.catalog import TableFolder
@@ -109,3 +111,24 @@ def stream_gap_alerts(spark: SparkSession, tables: str, root: str | None = None,
     return _run(spark, monitors.start_gap_alerts(src, coin, f"{root}/state",
                                                  f"{root}/checkpoint",
                                                  trigger=trigger or CATCH_UP), root)
+
+
+def stream_feed_outages(spark: SparkSession, tables: str, root: str | None = None,
+                        topic_path: str | None = None, trigger: dict | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Polls due for both feeds at which only one delivered: the silent feed and the other's messages."""
+    use_utc(spark)
+    root = root or work_dir(spark, "feed-outages")
+    feeds = feeds_from(spark, tables)
+    pair = [feeds["coin"], feeds["stock"]]
+    lists = TableFolder(spark, tables).read("watchlists").where(F.size("symbols") > 0)
+    # One row per tick, stored because every micro-batch looks its ticks up.
+    ticks = (poll_grid_of(lists, feeds).groupBy("poll_ts").agg(F.count_distinct("feed").alias("feeds"))
+             .where(F.col("feeds") == len(pair)).select("poll_ts"))
+    ticks.write.mode("append").parquet(f"{root}/common-ticks")
+    src = (_source(spark, tables, None, topic_path, max_files_per_trigger)
+           .where(F.col("topic").isin([f.topic for f in pair])))
+    alerts = _run(spark, monitors.start_feed_outages(
+        src, pair, spark.read.schema(ticks.schema).parquet(f"{root}/common-ticks"), f"{root}/result",
+        f"{root}/checkpoint", trigger or CATCH_UP), root)
+    return alerts.where(F.col("silent_feed").isNotNull())

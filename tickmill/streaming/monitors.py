@@ -219,6 +219,33 @@ def start_poll_counts(envelopes: DataFrame, path: str, checkpoint: str,
     return _start(counted, "poll-counts", checkpoint, log.write_batch, trigger), log
 
 
+OUTAGE_SCHEMA = _schema("poll_ts timestamp, silent_feed string, messages bigint")
+
+
+def start_feed_outages(envelopes: DataFrame, feeds: list[Feed], common_ticks: DataFrame, path: str,
+                       checkpoint: str, trigger: dict | None = None, minutes: int = 5
+                       ) -> tuple[StreamingQuery, Changelog]:
+    """Alerts for ticks of `common_ticks` (poll_ts) at which one of two feeds is silent.
+
+    Both topics are counted per tick in one stream.  An alert is a version of its tick: a late message
+    of the silent feed writes a version without `silent_feed`, which withdraws the alert.
+    """
+    spark = envelopes.sparkSession
+    one, other = feeds
+    counts = [F.count_if(F.col("topic") == f.topic) for f in feeds]
+    per_tick = (distinct_stream(envelopes)
+                .groupBy(floor_to_minutes("timestamp", minutes).alias("poll_ts"))
+                .agg(counts[0].alias("one"), counts[1].alias("other")))
+    silent = F.when(F.col("one") == 0, F.lit(one.name)).when(F.col("other") == 0, F.lit(other.name))
+    log = Changelog(spark, path, ["poll_ts"], OUTAGE_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log.write_batch(batch.join(common_ticks, "poll_ts", "left_semi").select(
+            "poll_ts", silent.alias("silent_feed"), F.greatest("one", "other").alias("messages")), batch_id)
+
+    return _start(per_tick, "feed-outages", checkpoint, write, trigger), log
+
+
 # -- order-dependent alerts -------------------------------------------------------------------
 
 def _day(col: str = "date"):
