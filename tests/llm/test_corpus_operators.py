@@ -79,6 +79,24 @@ def test_links_connect_all_within_the_radius(spark, tile_rows):
     assert len(set(zip(got, expected))) == len(set(got)) == len(set(expected))
 
 
+@pytest.mark.parametrize("radius, bits", [(4, 0), (4, 7), (4, 12), (4, 13), (4, 20), (4, 27), (4, 32),
+                                          (1, 30), (0, 16)])
+def test_close_fingerprints_share_a_tile(radius, bits):
+    rng = random.Random(bits)
+    sets = near_dedup.tile_keys(radius, bits)
+    assert all(bits <= sum(width for _, width in chosen) < bits + len(chosen) + 1 for chosen in sets)
+    for _ in range(2000):
+        changed = sum(1 << at for at in rng.sample(range(64), radius))
+        assert any(all(not changed >> shift & (1 << width) - 1 for shift, width in chosen)
+                   for chosen in sets)
+
+
+def test_links_in_tiles_of_several_bands(spark, monkeypatch):
+    keys = near_dedup.tile_keys
+    monkeypatch.setattr(near_dedup, "tile_keys", lambda radius, bits: keys(radius, 20))
+    test_links_connect_all_within_the_radius(spark, 8)
+
+
 def test_keep_first_of_each_group(spark):
     rng = random.Random(8)
     a, b = sentence(rng, 50), sentence(rng, 50)

@@ -6,12 +6,15 @@ fingerprints are dealt into tiles, and numpy compares whole tiles by exclusive-o
 skipping pairs of tiles whose population counts differ by more than the radius.
 
 Two fingerprints within radius r agree on at least one of r+1 bit bands, so fingerprints meet in
-tiles that share the leading bits of a band; longer prefixes keep tiles small as tables grow.  A
-crowded tile key is split into blocks, and every pair of its blocks meets in a task of its own.
+tiles that share the bits of a band.  Larger tables use more and narrower bands, and tiles that
+share several of them, which keeps tiles small whatever the number of fingerprints.  A crowded
+tile key is split into blocks, and every pair of its blocks meets in a task of its own.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -24,6 +27,8 @@ from tickmill.llm.components import connected_components
 BITS = 64
 #: Fingerprints compared with each other at a time: the matrix of distances stays in the cache.
 TILE = 512
+#: The sizes of at most so many tiles (a few MB) are broadcast; more are joined by shuffling.
+BROADCAST_TILES = 1 << 18
 
 
 def simhash(text: str | None, shingle_words: int, seed: int = 42) -> int:
@@ -60,20 +65,16 @@ def fingerprint(text: str, shingle_words: int) -> Column:
     return prints(F.col(text))
 
 
-def _forest(links: list[np.ndarray], size: int) -> np.ndarray:
-    """The smallest member each of `size` points can reach over links (rows of index pairs)."""
-    root = np.arange(size)
-    if links:
-        a, b = np.concatenate(links, axis=1)
-        while True:
-            ra, rb = root[a], root[b]
-            apart = ra != rb
-            if not apart.any():
-                break
-            np.minimum.at(root, np.maximum(ra, rb)[apart], np.minimum(ra, rb)[apart])
-            while (root[root] != root).any():
-                root = root[root]
-    return root
+def _hang(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of each pair (a, b) of points; `root` holds every point's smallest fellow."""
+    while True:
+        ra, rb = root[a], root[b]
+        apart = ra != rb
+        if not apart.any():
+            return
+        np.minimum.at(root, np.maximum(ra, rb)[apart], np.minimum(ra, rb)[apart])
+        while (root[root] != root).any():
+            root[:] = root[root]
 
 
 def compare_tiles(left: np.ndarray, right: np.ndarray | None, radius: int) -> np.ndarray:
@@ -81,7 +82,8 @@ def compare_tiles(left: np.ndarray, right: np.ndarray | None, radius: int) -> np
 
     Compares `left` with `right`, or with itself when `right` is None.  What is returned is a
     spanning forest of the links found: as connected as all of them, and never more rows than
-    fingerprints.
+    fingerprints.  Links are merged into it tile by tile, so a group of close fingerprints never
+    lies in memory as all its pairs.
     """
     def by_weight(prints: np.ndarray, offset: int) -> list[tuple[np.ndarray, np.ndarray, int, int]]:
         weight = np.bitwise_count(prints).astype(np.int64)
@@ -91,39 +93,58 @@ def compare_tiles(left: np.ndarray, right: np.ndarray | None, radius: int) -> np
 
     first = by_weight(left, 0)
     second = first if right is None else by_weight(right, len(left))
-    found = []
+    prints = left if right is None else np.concatenate([left, right])
+    root = np.arange(len(prints))
     for i, (x, at_x, low_x, high_x) in enumerate(first):
         for y, at_y, low_y, high_y in (second[i:] if right is None else second):
             if low_y - high_x > radius or low_x - high_y > radius:
                 continue
             a, b = np.nonzero(np.bitwise_count(x[:, None] ^ y[None, :]) <= radius)
-            pair = np.stack([at_x[a], at_y[b]])
-            found.append(pair[:, pair[0] != pair[1]])
-    prints = left if right is None else np.concatenate([left, right])
-    root = _forest(found, len(prints))
+            _hang(root, at_x[a], at_y[b])
     at = np.flatnonzero(root != np.arange(len(root)))
     return np.stack([prints[at], prints[root[at]]], axis=1)
 
 
+def tile_keys(radius: int, bits: int) -> list[list[tuple[int, int]]]:
+    """Sets of bit bands (shift, width) that number about 2^bits tiles each.
+
+    Of n bands, fingerprints within the radius agree on all but `radius` at least, so they share the
+    key of at least one set of n - radius bands.  The fewest bands that give enough bits are used,
+    as they make the fewest sets.
+    """
+    if bits <= 0:
+        return [[]]
+    bands = next(n for n in range(radius + 1, BITS + 1)
+                 if (n - radius) * (BITS // n) >= bits or n == 2 * radius + 1)
+    agree, width = bands - radius, BITS // bands
+    width = min(width, -(-bits // agree))
+    return [[(band * (BITS // bands), width) for band in chosen]
+            for chosen in combinations(range(bands), agree)]
+
+
 def fingerprint_links(prints: DataFrame, radius: int, tile_rows: int = 2048) -> DataFrame:
     """Links (a, b) that connect distinct fingerprints (column `print`) within `radius` bits.
 
     `tile_rows` is the number of fingerprints that a tile key should gather on average.
     """
-    bands = radius + 1
-    width = BITS // bands
     count = prints.count()
-    prefix = max(0, min(width, (max(1, count // tile_rows)).bit_length() - 1))
-    if not prefix:
-        bands = 1
-    keys = [F.shiftrightunsigned("print", i * width).bitwiseAND(F.lit((1 << prefix) - 1))
-            .bitwiseOR(F.lit(i << width)) for i in range(bands)]
-    keyed = prints.select("print", F.explode(F.array(*keys)).alias("tile"))
-    # At most bands x 2^width keys, whatever the number of fingerprints.
+    sets = tile_keys(radius, max(1, count // tile_rows).bit_length() - 1)
+    prefix = sum(width for _, width in sets[0])
+
+    def key(number: int, chosen: list[tuple[int, int]]) -> Column:
+        value = F.lit(number).cast("long")
+        for shift, width in chosen:
+            band = F.shiftrightunsigned("print", shift).bitwiseAND(F.lit((1 << width) - 1))
+            value = F.shiftleft(value, width).bitwiseOR(band)
+        return value
+
+    keyed = prints.select("print", F.explode(F.array(*[key(*s) for s in enumerate(sets)])).alias("tile"))
     per_key = keyed.groupBy("tile").agg(F.count("*").alias("rows"))
     block_rows = max(tile_rows, count >> prefix) * 3 // 2
     sized = per_key.select("tile", F.ceil(F.col("rows") / block_rows).cast("int").alias("blocks"))
-    blocked = (keyed.join(F.broadcast(sized), "tile")
+    if len(sets) << prefix <= BROADCAST_TILES:
+        sized = F.broadcast(sized)
+    blocked = (keyed.join(sized, "tile")
                .withColumn("own", F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select("print", "tile", F.least("own", "other").alias("block_a"),
