@@ -210,13 +210,44 @@ def test_contamination_without_items(spark):
     assert [(r.n_words, r.hit_words, r.hit_items) for r in row.collect()] == [(3, [], [])]
 
 
-def test_near_matches_allow_added_words(spark):
+def slow_near(text: str | None, item: str, size: int, slop: int) -> bool:
+    """Whether a window of the item stands in order in a slightly longer stretch of the text."""
+    words, terms = benchmark_words(text), benchmark_words(item)
+    need = min(size, len(terms))
+    length = need + need * slop // size
+    for at in range(len(words) if need else 0):
+        for start in range(len(terms) - need + 1):
+            stretch = iter(words[at:at + length])
+            if all(term in stretch for term in terms[start:start + need]):
+                return True
+    return False
+
+
+def test_near_matches_equal_brute_force(spark):
     rng = random.Random(5)
-    item = sentence(rng, 12).split()
-    loose = item[:6] + ["zz", "zzz"] + item[6:]
-    docs = spark.createDataFrame([(1, " ".join(loose)), (2, sentence(rng, 40))], DOCS)
-    items = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
-    assert {r.doc_id for r in contamination.near_matches(docs, items, 10, 3).collect()} == {1}
+    items = [(i, sentence(rng, n)) for i, n in enumerate([12, 30, 4, 7, 2, 1, 15, 0])]
+    rows = [(100, " ".join(["so"] * 30)), (101, None), (102, "")]
+    for doc_id in range(90):
+        words = sentence(rng, 15).split()
+        for word in rng.choice(items)[1].split():
+            words += [word] + ["new"] * (rng.random() < 0.2) + ["other"] * (rng.random() < 0.1)
+        rows.append((doc_id, " ".join(words)))
+    items.append((9, "so so so so so so so so so so so"))
+    found = contamination.contaminated_words(spark.createDataFrame(rows, DOCS), spark.createDataFrame(
+        items, "item_id long, text string"), 10, slop=3).collect()
+    expected = {doc_id: {i for i, item in items if slow_near(text, item, 10, 3)} for doc_id, text in rows}
+    assert {r.doc_id: set(r.near_items) for r in found} == expected
+    assert all(set(r.hit_items) <= set(r.near_items) for r in found)
+    assert sum(len(r.near_items) > len(r.hit_items) for r in found) > 5
+
+
+def test_a_passage_with_a_word_added_in_every_window(spark):
+    passage = [f"w{i}" for i in range(40)]
+    longer = " ".join(word + " also" * (i % 8 == 4) for i, word in enumerate(passage))
+    docs = spark.createDataFrame([(1, f"before {longer} after"), (2, "w1 w5 w9 and w30")], DOCS)
+    items = spark.createDataFrame([(5, " ".join(passage))], "item_id long, text string")
+    rows = contamination.contaminated_words(docs, items, 10, slop=3).orderBy("doc_id").collect()
+    assert [(r.hit_words, r.near_items) for r in rows] == [([], [5]), ([], [])]
 
 
 # ---------------------------------------------------------------- URL trust

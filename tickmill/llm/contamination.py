@@ -4,7 +4,9 @@ The index stores a posting (term, document, position) for every document word th
 benchmark.  Each benchmark window of consecutive words is looked up by its rarest terms: their
 posting lists, shifted by the terms' places in the benchmark item, must meet at the same offset of
 the same document.  Documents where they meet are compared word by word at that offset, which
-gives exact phrase matches.  Everything is built from Spark's own functions.
+gives exact phrase matches.  For proximity matches the lists may meet a few words apart, and the
+window's words are then looked for in order around that place.  Everything is built from Spark's own
+functions.
 """
 
 from __future__ import annotations
@@ -76,24 +78,25 @@ def rare_pairs(terms: DataFrame, index: DataFrame, window_words: int) -> DataFra
             .distinct())
 
 
-def meeting_offsets(terms: DataFrame, index: DataFrame, window_words: int) -> DataFrame:
-    """doc_id, item and offset where the rarest terms of some window meet.
+def shifted_postings(terms: DataFrame, index: DataFrame, pairs: DataFrame) -> DataFrame:
+    """doc_id, item, place and offset of every occurrence of a term that some pair looks up.
 
     The offset is the document position of the item's first word; it may be negative when a
     document starts inside the item.
     """
-    pairs = materialise(rare_pairs(terms, index, window_words), "rare-terms")
     places = pairs.select("item", F.explode(F.array("first", "second")).alias("place")).distinct()
     wanted = terms.join(places, ["item", "place"]).select("term", "item", "place")
-    # Posting lists shifted to the item's start; lists that meet share (doc_id, item, offset).
-    shifted = index.join(wanted, "term").select(
-        "doc_id", "item", (F.col("position") - F.col("place")).alias("offset"), "place")
-    met = (shifted.groupBy("doc_id", "item", "offset")
-           .agg(F.collect_set("place").alias("places")))
+    return index.join(wanted, "term").select(
+        "doc_id", "item", "place", (F.col("position") - F.col("place")).alias("offset"))
+
+
+def meetings(postings: DataFrame, pairs: DataFrame, at: str) -> DataFrame:
+    """doc_id, item and `at` where both terms of some pair have postings with that value of `at`."""
+    met = postings.groupBy("doc_id", "item", at).agg(F.collect_set("place").alias("places"))
     by_item = pairs.groupBy("item").agg(F.collect_list(F.struct("first", "second")).alias("pairs"))
     found = F.exists("pairs", lambda p: F.array_contains("places", p["first"])
                      & F.array_contains("places", p["second"]))
-    return met.join(by_item, "item").where(found).select("doc_id", "item", "offset")
+    return met.join(by_item, "item").where(found).select("doc_id", "item", at)
 
 
 def _covered(words: Column, terms: Column, offset: Column, window_words: int) -> Column:
@@ -119,63 +122,82 @@ def _covered(words: Column, terms: Column, offset: Column, window_words: int) ->
                                  lambda s: ended(s, offset + F.size(terms))))
 
 
-def contaminated_words(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:
-    """Adds n_words, hit_words and hit_items to every document (doc_id, text).
+def _stands_near(words: Column, terms: Column, cell: Column, window_words: int, slop: int) -> Column:
+    """Whether a window of `terms` stands in order in `words` around a cell of offsets.
+
+    Up to `slop` other words may stand among those of a whole window, and in proportion fewer among
+    those of an item that is shorter than a window.
+    """
+    need = F.least(F.lit(window_words), F.size(terms))
+    length = need + F.floor(need * slop / window_words).cast("int")
+    # Postings of the cell lie up to `slop` words behind the window's start, and in two steps.
+    low, high = (cell - 1) * (slop + 1) - slop, (cell + 1) * (slop + 1) - 1
+
+    def follows(start: Column, at: Column) -> Column:
+        matched = F.aggregate(F.slice(words, at + 1, length), F.lit(0), lambda n, word: n + F.when(
+            (n < need) & (word == F.get(terms, start + n)), 1).otherwise(0))
+        return F.when(F.get(words, at) == F.get(terms, start), matched == need).otherwise(False)
+
+    return F.exists(F.sequence(F.lit(0), F.size(terms) - need), lambda start: F.exists(
+        F.sequence(F.greatest(F.lit(0), low + start), F.greatest(F.lit(0), high + start)),
+        lambda at: follows(start, at)))
+
+
+def contaminated_words(docs: DataFrame, items: DataFrame, window_words: int = 10,
+                       slop: int | None = None) -> DataFrame:
+    """Adds n_words, hit_words, hit_items and, with a `slop`, near_items to documents (doc_id, text).
 
     n_words counts the words, hit_words lists the positions inside any occurrence of a window of
-    `window_words` consecutive benchmark words, hit_items the items with such windows.  An item of
-    fewer words is one window; items and documents without words match nothing.  Documents are
-    joined by doc_id and then compared with their own text, so repeated and null ids are safe.
-    Other columns stay as they are, but those of the three names are replaced.
+    `window_words` consecutive benchmark words, hit_items the items with such windows.  near_items
+    lists the items with a window whose words stand in the document in order with at most `slop`
+    other words among them; exact windows are included.  An item of fewer words is one window; items
+    and documents without words match nothing.  Documents are joined by doc_id and then compared with
+    their own text, so repeated and null ids are safe.  Other columns stay as they are, but those of
+    the added names are replaced.
     """
     terms = benchmark_terms(items)
     index = build_index(docs, terms)
-    offsets = meeting_offsets(terms, index, window_words)
+    pairs = materialise(rare_pairs(terms, index, window_words), "rare-terms")
+    postings = shifted_postings(terms, index, pairs)
+    if slop is None:
+        met = meetings(postings, pairs, "offset").withColumn("cell", F.lit(None).cast("int"))
+    else:
+        postings = materialise(postings, "shifted-postings")
+        # Offsets up to `slop` apart share one of two neighbouring cells.
+        cell = F.floor(F.col("offset") / (slop + 1)).cast("int")
+        near = meetings(postings.withColumn("cell", F.explode(F.array(cell, cell + 1))), pairs, "cell")
+        met = meetings(postings, pairs, "offset").unionByName(near, allowMissingColumns=True)
     whole = terms.groupBy("item", "item_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("place", "term"))), lambda t: t["term"])
         .alias("terms"))
     # An item's words travel once to each document, however often it is found there.
-    places = (offsets.groupBy("doc_id", "item").agg(F.collect_list("offset").alias("offsets"))
+    places = (met.groupBy("doc_id", "item").agg(F.collect_list("offset").alias("offsets"),
+                                                F.collect_list("cell").alias("cells"))
               .join(whole, "item").groupBy(F.col("doc_id").alias("found_id"))
-              .agg(F.collect_list(F.struct("item_id", "offsets", "terms")).alias("places")))
-    added = ["n_words", "hit_words", "hit_items"]
+              .agg(F.collect_list(F.struct("item_id", "offsets", "cells", "terms")).alias("places")))
+    added = ["n_words", "hit_words", "hit_items"] + ["near_items"] * (slop is not None)
     rows = docs.select(F.struct(*[c for c in docs.columns if c not in added]).alias("doc"))
     text = F.col("doc.text")
-    none = F.array().cast("array<struct<item:bigint,hit:array<int>>>")
-    compared = F.transform("places", lambda p: F.struct(p["item_id"].alias("item"), F.array_distinct(
-        F.flatten(F.transform(p["offsets"], lambda offset: _covered(
-            F.col("words"), p["terms"], offset, window_words)))).alias("hit")))
+
+    def compared(place: Column) -> Column:
+        hit = F.array_distinct(F.flatten(F.transform(place["offsets"], lambda offset: _covered(
+            F.col("words"), place["terms"], offset, window_words))))
+        near = F.lit(False) if slop is None else F.exists(place["cells"], lambda cell: _stands_near(
+            F.col("words"), place["terms"], cell, window_words, slop))
+        return F.struct(place["item_id"].alias("item"), hit.alias("hit"), near.alias("near"))
+
+    found = F.coalesce(F.transform("places", compared), F.array().cast(
+        f"array<struct<item:{items.schema['item_id'].dataType.simpleString()},hit:array<int>,near:boolean>>"))
+    hits = F.filter("found.found", lambda f: F.size(f["hit"]) > 0)
+    near_items = F.transform(F.filter("found.found", lambda f: f["near"] | (F.size(f["hit"]) > 0)),
+                             lambda f: f["item"])
     return (rows.join(places, F.col("doc.doc_id").eqNullSafe(F.col("found_id")), "left")
             .withColumn("n_words", F.size(split_words(text)).cast("long"))
             .withColumn("words", F.when(F.col("places").isNotNull(),
                                         F.transform(split_words(text), lower_ascii)))
             # Generated, so that a filter on the result doesn't compare the words once more.
-            .select("*", F.inline(F.array(F.struct(
-                F.when(F.col("places").isNull(), none)
-                .otherwise(F.filter(compared, lambda f: F.size(f["hit"]) > 0)).alias("found")))))
-            .select("doc.*", "n_words", F.array_distinct(F.flatten(F.col("found.hit"))).alias("hit_words"),
-                    F.array_distinct(F.col("found.item")).alias("hit_items")))
-
-
-def near_matches(docs: DataFrame, items: DataFrame, window_words: int = 10,
-                 slop: int = 5) -> DataFrame:
-    """doc_id, item_id and offset where a window's two rarest terms stand nearly right.
-
-    Their distance in the document may differ by up to `slop` words from that in the item, so
-    passages with words added or left out are found too.  Exact offsets are included.
-    """
-    terms = benchmark_terms(items)
-    index = build_index(docs, terms)
-    pairs = rare_pairs(terms, index, window_words)
-
-    def listed(place: str) -> DataFrame:
-        return (pairs.join(terms.withColumnRenamed("place", place), ["item", place])
-                .join(index, "term").select("doc_id", "item", "item_id", "first", "second",
-                                            (F.col("position") - F.col(place)).alias(f"at_{place}")))
-
-    cell = F.floor(F.col("at_first") / (slop + 1))
-    left = listed("first").withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1)))
-    right = listed("second").withColumn("cell", F.floor(F.col("at_second") / (slop + 1)))
-    return (left.join(right, ["doc_id", "item", "item_id", "first", "second", "cell"])
-            .where(F.abs(F.col("at_first") - F.col("at_second")) <= slop)
-            .select("doc_id", "item_id", F.col("at_first").alias("offset")).distinct())
+            .select("*", F.explode(F.array(F.struct(found.alias("found")))).alias("found"))
+            .select("doc.*", "n_words",
+                    F.array_distinct(F.flatten(F.transform(hits, lambda f: f["hit"]))).alias("hit_words"),
+                    F.array_distinct(F.transform(hits, lambda f: f["item"])).alias("hit_items"),
+                    *[F.array_distinct(near_items).alias("near_items")] * (slop is not None)))

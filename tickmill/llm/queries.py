@@ -81,16 +81,23 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of every document lie in passages of 10 and more benchmark words."""
+    """How many words of every document lie in passages of 10 and more benchmark words.
+
+    near_items lists the items of which 10 consecutive words stand in the document in order, with at
+    most 3 others among them: passages that a word or two were added to.
+    """
     found = contamination.contaminated_words(
         read_table(spark, tables_dir, "documents").select("doc_id", "text"),
-        read_table(spark, tables_dir, "benchmark"), 10)
-    ids = F.array_sort(F.transform("hit_items", lambda i: i.cast("string")))
+        read_table(spark, tables_dir, "benchmark"), 10, slop=3)
+
+    def joined(items: str):
+        return F.array_join(F.array_sort(F.transform(items, lambda i: i.cast("string"))), ",")
+
     return found.select(
         "doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"),
         F.size("hit_items").cast("long").alias("n_items"),
-        F.sha2(F.array_join(ids, ",").cast("binary"), 256).alias("items_sha256"),
-        (F.size("hit_words") > 0).alias("contaminated"))
+        F.sha2(joined("hit_items").cast("binary"), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"), joined("near_items").alias("near_items"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
