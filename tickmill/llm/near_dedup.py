@@ -194,16 +194,17 @@ def keep_first(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> Data
     """One row of every group of near-duplicates, with all its columns: the smallest doc_id.
 
     Of several rows with that doc_id one stays; a row without doc_id stays only in a group that
-    has no other rows.
+    has no other rows.  Other columns may have any names.
     """
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "dedup_row")
-    marked = materialise(docs.select("*", fingerprint("text", shingle_words).alias("dedup_print"),
+    marked = materialise(docs.select(F.struct("*").alias("doc"),
+                                     fingerprint("text", shingle_words).alias("print"),
                                      F.monotonically_increasing_id().alias("dedup_row")), "marked")
-    prints = marked.select("doc_id", F.col("dedup_print").alias("print"), "dedup_row")
+    prints = marked.select("doc.doc_id", "print", "dedup_row")
     grouped = materialise(prints.join(fingerprint_groups(prints, radius), "print")
                           .select("root", "doc_id", "dedup_row"), "grouped")
     first = grouped.groupBy("root").agg(F.min(row)["dedup_row"].alias("dedup_row"))
     # Joined by row and not by group, so a group of very many copies is spread over all tasks.
     # The copies are the smaller part, and written: if few, they are broadcast.
     copies = materialise(grouped.select("dedup_row").join(first, "dedup_row", "left_anti"), "copies")
-    return marked.join(copies, "dedup_row", "left_anti").select(*docs.columns)
+    return marked.join(copies, "dedup_row", "left_anti").select("doc.*")
