@@ -99,3 +99,18 @@ def test_a_replayed_batch_publishes_nothing_new(spark, sf0001, scratch):
     assembly._write(batch.withColumn("poll_ts", batch.poll_ts + dt.timedelta(minutes=5)), 1)
     assert assembly.published().count() == 2
     assert sorted(m.offset for m in read_topic_export(spark, assembly.topics).collect()) == [0, 1]
+
+
+def test_open_polls_are_kept_as_rows_of_an_aggregation(spark, sf0001, scratch):
+    """Polls would each cost several calls of a Python worker if they kept a state of their own."""
+    feeds = {"coin": feeds_from(spark, sf0001)["coin"]}
+    lists = spark.createDataFrame([(i, "coin", s) for i, s in LISTS.items()],
+                                  "list_id long, feed string, symbols array<string>")
+    rows = made_up_pages(feeds["coin"].base_url)
+    spark.createDataFrame(rows, PAGES).write.parquet(f"{scratch}/pages")
+    pages = stream_parquet(spark, f"{scratch}/pages", spark.read.parquet(f"{scratch}/pages").schema)
+    query = PollAssembly(spark, lists, feeds, f"{scratch}/polls", "2 hours").start(pages, {"availableNow": True})
+    query.awaitTermination()
+    state = query.lastProgress["stateOperators"][0]
+    assert state["operatorName"] == "stateStoreSave"
+    assert state["numRowsTotal"] == len({(r[1], r[2], r[4]) for r in rows})

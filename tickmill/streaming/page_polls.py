@@ -1,25 +1,21 @@
 """Polls assembled from single pages, which arrive one by one, late, repeated and in any order.
 
-The state holds, for every open poll, the first valid page of each watchlist position.  A timer per poll
-runs out when the next poll is due.  Then the poll is decided once and for all: with a valid page for
+The state holds, for every open poll, the first valid page of each watchlist position.  A poll's time is over
+when the next poll is due.  Then the poll is decided once and for all: with a valid page for
 every position it is published, otherwise it is given up, and its state is dropped.
 
-Time is what the stream has seen (a watermark over fetch times), not the clock of the machine, so a
+Time is what the stream has seen (a watermark over the polls), not the clock of the machine, so a
 replayed archive gives the same polls as the live pages did.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import sys
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tickmill.feeds import Feed
 from tickmill.functions.calendar import feed_session
@@ -34,44 +30,6 @@ _PAGE = "pos int, fetched_at timestamp, fetch_id long, name string, numbers arra
 _CLOCK = "at timestamp"
 NO_LIST = -1
 
-# Ship this module's code to Python workers, so executors need not install it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-class OpenPolls(StatefulProcessor):
-    """Keeps the first valid page per position of a poll, and gives them out when its time is over."""
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.taken = handle.getListState("taken", _PAGE)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        if key[0] == NO_LIST:
-            return iter(())
-        first = {page[0]: page for page in self.taken.get()}
-        due = None
-        for batch in rows:
-            for row in batch.itertuples(index=False):
-                due = row.due
-                if not row.valid:
-                    continue
-                page = (int(row.pos), row.fetched_at.to_pydatetime(), int(row.fetch_id), row.name,
-                        [float(x) for x in row.numbers])
-                first[page[0]] = min(first.get(page[0], page), page, key=lambda p: (p[1], p[2]))
-        if first:
-            self.taken.put(list(first.values()))
-        self.handle.registerTimer(int(due.timestamp() * 1000))
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        names = [field.split()[0] for field in _PAGE.split(", ")]
-        pages = [dict(zip(names, page)) for page in self.taken.get()]
-        self.taken.clear()
-        yield pd.DataFrame({"list_id": [key[0]], "poll_ts": [key[1]], "pages": [pages]})
-
-    def close(self) -> None:
-        pass
-
 
 def valid_pages(pages: DataFrame, lists: DataFrame, feed: Feed) -> DataFrame:
     """Every fetch for a position of the feed's lists: name, numbers, whether valid, and its poll's end.
@@ -105,7 +63,8 @@ class PollAssembly:
     def __init__(self, spark: SparkSession, lists: DataFrame, feeds: dict[str, Feed], root: str,
                  lateness: str = "10 minutes"):
         self.spark, self.lists, self.feeds, self.root = spark, lists, feeds, root.rstrip("/")
-        self.lateness = lateness
+        # Polls are dated by their end.  A poll that starts `lateness` after another's end decides the other.
+        self.lateness = f"{lateness} {max([feed.poll_minutes for feed in feeds.values()], default=0)} minutes"
         self.topics = f"{self.root}/topics"
 
     def advance(self, until: dt.datetime) -> None:
@@ -121,16 +80,14 @@ class PollAssembly:
         clock = stream_parquet(self.spark, f"{self.root}/clock", self.spark.createDataFrame([], _CLOCK).schema)
         read = reduce(DataFrame.unionByName,
                       [valid_pages(pages, self.lists, feed) for feed in self.feeds.values()])
-        # Pages fetched too late count until their poll's end, so they can't open a decided poll again.
-        timed = (read.withColumn("at", F.least("fetched_at", "due"))
-                 .unionByName(clock.select(F.lit(NO_LIST).cast("long").alias("list_id"),
-                                           F.col("at").alias("poll_ts"), "at"), allowMissingColumns=True)
-                 .withWatermark("at", self.lateness))
-        decided = timed.groupBy(*POLL).transformWithStateInPandas(
-            OpenPolls(), f"list_id long, poll_ts timestamp, pages array<struct<{_fields(_PAGE)}>>",
-            "Append", "EventTime")
+        timed = (read.unionByName(clock.select(F.lit(NO_LIST).cast("long").alias("list_id"),
+                                               F.col("at").alias("poll_ts"), F.col("at").alias("due")),
+                                  allowMissingColumns=True)
+                 .withWatermark("due", self.lateness))
+        page = F.when(F.col("valid"), F.struct("fetched_at", "fetch_id", "name", "numbers"))
+        decided = timed.groupBy(*POLL, "pos", "due").agg(F.min(page).alias("page"))
         writer = (decided.writeStream.queryName("page-polls").outputMode("append")
-                  .foreachBatch(self._write)
+                  .foreachBatch(lambda batch, batch_id: self._write(_whole_polls(batch), batch_id))
                   .option("checkpointLocation", f"{self.root}/checkpoint"))
         with keyed_state(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -173,5 +130,12 @@ class PollAssembly:
         return self._decided(self._stored()).where(F.size("missing") > 0).select(*POLL, "feed", "missing")
 
 
+def _whole_polls(positions: DataFrame) -> DataFrame:
+    """Decided polls with their taken pages, from one row per position; a poll holds one list at most."""
+    page = F.when(F.col("page").isNotNull(), F.struct("pos", "page.*"))
+    return (positions.where(F.col("list_id") != NO_LIST).groupBy(*POLL)
+            .agg(F.sort_array(F.collect_list(page)).alias("pages")))
+
+
 def _fields(ddl: str) -> str:
     return ", ".join(field.replace(" ", ":", 1) for field in ddl.split(", "))
