@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import re
 import sys
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
 
-from tickmill.functions.html_text import NUMBER_TEXT, _ClassTextParser, class_matches
+from tickmill.functions.html_text import NUMBER_TEXT, PageElements, class_matches
 
 # Ship this module's code to Python workers, so executors need not install it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -20,35 +20,26 @@ _DIGITS = re.compile(r"\d+")
 _HELD = 100_000
 
 
-class _PlaceParser(_ClassTextParser):
-    """Collects the text of every element, its class and its place."""
+class _PlacedElements(PageElements):
+    """Notes the place of every element: the tags around it, its number among its kind, the text before."""
 
-    def __init__(self):
-        super().__init__([], scripts=False)
-        self.pending = 1  # never done before the page ends
-        self.classes: list[str | None] = []
-        self.places: list[tuple[str, int, str]] = []
-        self.siblings: Counter = Counter()
-        self.tag = self.before = ""
+    def __init__(self, scripts: bool = False):
+        super().__init__(scripts)
+        self.places: list[tuple[list[str], int, int]] = []
+        self.siblings: dict[tuple[int, str], int] = {}
 
-    def handle_starttag(self, tag, attrs):
-        self.tag = tag
-        super().handle_starttag(tag, attrs)
+    def place(self, tag):
+        key = (self.open[-1] if self.open else -1, tag)
+        nth = self.siblings[key] = self.siblings.get(key, 0) + 1
+        self.places.append(([*self.open_tags[-3:], tag], nth, len(self.pieces)))
 
-    def _match(self, attrs) -> list[int]:
-        parent = self.stack[-1][1][0] if self.stack else -1
-        self.siblings[parent, self.tag] += 1
-        path = "/".join([tag for tag, _ in self.stack[-3:]] + [self.tag])
-        self.places.append((path, self.siblings[parent, self.tag], self.before))
-        self.classes.append(self._class_attr(attrs))
-        self.texts.append(None)
-        self.pending += 1
-        return [len(self.texts) - 1]
-
-    def handle_data(self, data):
-        super().handle_data(data)
-        if data.strip() and self.cdata_elem is None:
-            self.before = _DIGITS.sub("0", data.strip()[-30:])
+    def before(self, piece: int) -> str:
+        """The end of the last text before a piece, its numbers written as 0."""
+        while piece:
+            piece -= 1
+            if piece not in self.code and (text := self.pieces[piece].strip()):
+                return _DIGITS.sub("0", text[-30:])
+        return ""
 
 
 def placed_numbers(html: str, selector: str) -> tuple[bool, list[tuple[bool, str, list[str]]]]:
@@ -56,54 +47,50 @@ def placed_numbers(html: str, selector: str) -> tuple[bool, list[tuple[bool, str
 
     Each comes with whether it is the first with that class, its text, and marks of its place.
     """
-    parser = _PlaceParser()
-    parser.feed(html)
-    parser.close()
-    chosen = next((i for i, c in enumerate(parser.classes) if class_matches(c, selector)), None)
+    page = _PlacedElements()
+    page.read(html)
+    chosen = next((i for i, c in enumerate(page.classes) if c is not None and class_matches(c, selector)), None)
+    whole, match = page.text, NUMBER_TEXT.fullmatch
     numbers: list[tuple[bool, str, list[str]]] = []
-    for i, (parts, (path, nth, before)) in enumerate(zip(parser.texts, parser.places)):
-        text = "".join(parts or ())
-        if NUMBER_TEXT.fullmatch(text) and _DIGITS.search(text):
+    for i, (start, end) in enumerate(zip(page.starts, page.ends)):
+        end = len(whole) if end is None else end
+        if end > start and match(whole, start, end) and _DIGITS.search(whole, start, end):
+            tags, nth, piece = page.places[i]
+            path, text = "/".join(tags), whole[start:end]
             numbers.append((i == chosen, text, [
-                f"path {path}", f"place {path} {nth}", f"after {before}", f"number {len(numbers)}",
-                f"dollar {'$' in text}"]))
+                f"path {path}", f"place {path} {nth}", f"after {page.before(piece)}",
+                f"number {len(numbers)}", f"dollar {'$' in text}"]))
     return chosen is not None, numbers
 
 
-def count_marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """feed, mark, prices and others: on readable pages, how often a price and another number has a mark.
+def read_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Numbers on pages without the selector's class, and counts of marks on readable pages.
 
-    The mark `all` counts every number.
+    Rows of the first kind have fetch_id, feed, nth, text and marks; a page without numbers has one without
+    text.  The others have feed, mark, prices and others: how often a price and another number has the
+    mark.  The mark `all` counts every number.
     """
+    columns = ["fetch_id", "feed", "nth", "text", "marks", "mark", "prices", "others"]
     held: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0])
 
     def counted() -> pd.DataFrame:
-        return pd.DataFrame([(*key, *n) for key, n in held.items()],
-                            columns=["feed", "mark", "prices", "others"])
+        return pd.DataFrame([(None, feed, None, None, None, mark, *n) for (feed, mark), n in held.items()],
+                            columns=columns)
 
     for batch in batches:
-        for feed, selector, html in zip(batch.feed, batch.selector, batch.html):
-            _, numbers = placed_numbers(html, selector)
-            if any(is_price for is_price, _, _ in numbers):
+        lost = []
+        for fetch_id, feed, selector, html in zip(batch.fetch_id, batch.feed, batch.selector, batch.html):
+            found, numbers = placed_numbers(html, selector)
+            if not found:
+                lost += [(fetch_id, feed, i, text, marks, None, None, None) for i, (_, text, marks)
+                         in enumerate(numbers or [(False, None, [])])]
+            elif any(is_price for is_price, _, _ in numbers):
                 for is_price, _, marks in numbers:
                     for mark in ["all", *marks]:
                         held[feed, mark][not is_price] += 1
+        if lost:
+            yield pd.DataFrame(lost, columns=columns)
         if len(held) > _HELD:
             yield counted()
             held.clear()
     yield counted()
-
-
-def lost_page_numbers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """fetch_id, feed, nth, text and marks of the numbers on pages without the selector's class.
-
-    A page without numbers has one row without text.
-    """
-    for batch in batches:
-        rows = []
-        for fetch_id, feed, selector, html in zip(batch.fetch_id, batch.feed, batch.selector, batch.html):
-            found, numbers = placed_numbers(html, selector)
-            if not found:
-                rows += [(fetch_id, feed, i, text, marks) for i, (_, text, marks)
-                         in enumerate(numbers or [(False, None, [])])]
-        yield pd.DataFrame(rows, columns=["fetch_id", "feed", "nth", "text", "marks"])

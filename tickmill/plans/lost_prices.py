@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickmill.feeds import feeds_from
 from tickmill.functions.numbers import clean_field
-from tickmill.functions.page_places import count_marks, lost_page_numbers
+from tickmill.functions.page_places import read_places
 from tickmill.operators.crawl import feed_of_url, usable
 from tickmill.plans.selector_recovery import _per_feed
 from tickmill.session import shared_dir, use_utc
@@ -41,11 +41,12 @@ def lost_page_prices(spark: SparkSession, tables: str) -> DataFrame:
              .select("fetch_id", "html", feed_of_url(F.col("url"), feeds).alias("feed"))
              .where(F.col("feed").isNotNull())
              .withColumn("selector", _per_feed(feeds, lambda f: F.lit(f.css_class))))
-    counts = (pages.select("feed", "selector", "html")
-              .mapInPandas(count_marks, "feed string, mark string, prices long, others long")
-              .groupBy("feed", "mark").agg(F.sum("prices").alias("prices"), F.sum("others").alias("others")))
-    lost = (pages.mapInPandas(lost_page_numbers, "fetch_id long, feed string, nth int, text string, "
-                                                 "marks array<string>")
+    # Every page is read once, for its marks or its numbers.
+    read = pages.mapInPandas(read_places, "fetch_id long, feed string, nth int, text string, marks array<string>, "
+                                          "mark string, prices long, others long").checkpoint()
+    counts = (read.where(F.col("mark").isNotNull()).groupBy("feed", "mark")
+              .agg(F.sum("prices").alias("prices"), F.sum("others").alias("others")))
+    lost = (read.where(F.col("mark").isNull()).select("fetch_id", "feed", "nth", "text", "marks")
             .dropDuplicates(["fetch_id", "nth"]).checkpoint())
     price = _per_feed(feeds, lambda f: clean_field("text", f.cleaner))
     marks = lost.withColumn("price", price).where(F.col("price").isNotNull()).select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tickmill.feeds import PRICE_FIELD, Feed, feeds_from
-from tickmill.functions.html_text import class_numbers, class_texts
+from tickmill.functions.html_text import class_text_or_numbers
 from tickmill.functions.numbers import clean_field
 from tickmill.operators.crawl import feed_of_url, usable
 from tickmill.session import shared_dir, use_utc
@@ -69,13 +69,13 @@ def selector_recovery(spark: SparkSession, tables: str) -> DataFrame:
     use_utc(spark)
     shared_dir(spark)
     feeds = feeds_from(spark, tables)
-    text = class_texts("html", F.array(_per_feed(feeds, lambda f: F.lit(f.css_class))))[0]
+    read = class_text_or_numbers(F.col("html"), _per_feed(feeds, lambda f: F.lit(f.css_class)))
     pages = (TableFolder(spark, tables).read("quote_pages").where(usable())
              .select("fetch_id", "url", "fetched_at", "html",
                      feed_of_url(F.col("url"), feeds).alias("feed"))
-             .where(F.col("feed").isNotNull()).withColumn("text", text)
              # Only lost pages are read for all their classes; page bodies end here.
-             .withColumn("numbers", class_numbers(F.when(F.col("text").isNull(), F.col("html"))))
+             .where(F.col("feed").isNotNull()).withColumn("read", read)
+             .select("fetch_id", "url", "fetched_at", "feed", "read.*")
              .select("fetch_id", "url", "fetched_at", "feed", "numbers",
                      F.col("text").isNull().alias("lost"),
                      _per_feed(feeds, lambda f: clean_field("text", f.cleaner)).alias("price")))
