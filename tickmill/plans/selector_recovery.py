@@ -40,16 +40,16 @@ def with_nearest_price(pages: DataFrame) -> DataFrame:
         "*", at.alias("at"), F.to_date("fetched_at").alias("day"),
         F.when(has, F.struct(at.alias("t"), (-F.col("fetch_id")).alias("f"), "price")).alias("low"),
         F.when(has, F.struct(at.alias("t"), F.col("fetch_id").alias("f"), "price")).alias("high"))
-    day = Window.partitionBy("url", "day").orderBy("at")
-    days = Window.partitionBy("url").orderBy("day")
+    # Later rows are walked backwards: a frame that grows costs a step per row, one that shrinks a pass.
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    day, days = Window.partitionBy("url", "day"), Window.partitionBy("url")
+    before_it = (Window.unboundedPreceding, -1)
     others = (rows.groupBy("url", "day").agg(F.max("low").alias("low"), F.min("high").alias("high"))
               .select("url", "day",
-                      F.max("low").over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("prior"),
-                      F.min("high").over(days.rowsBetween(1, Window.unboundedFollowing)).alias("later")))
-    near = (rows.withColumn("before", F.max("low").over(
-                day.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-            .withColumn("after", F.min("high").over(
-                day.rangeBetween(Window.currentRow, Window.unboundedFollowing)))
+                      F.max("low").over(days.orderBy("day").rowsBetween(*before_it)).alias("prior"),
+                      F.min("high").over(days.orderBy(F.desc("day")).rowsBetween(*before_it)).alias("later")))
+    near = (rows.withColumn("before", F.max("low").over(day.orderBy("at").rangeBetween(*so_far)))
+            .withColumn("after", F.min("high").over(day.orderBy(F.desc("at")).rangeBetween(*so_far)))
             .where("lost").join(others, ["url", "day"])
             .withColumn("before", F.coalesce("before", "prior"))
             .withColumn("after", F.coalesce("after", "later")))
